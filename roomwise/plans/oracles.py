@@ -1,0 +1,3 @@
+"""DuckDB statements stating what some queries return, used to test the Spark jobs."""
+
+ORACLES: dict[str, str] = {}
