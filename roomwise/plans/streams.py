@@ -1 +1,93 @@
-"""Streaming jobs (placeholder while the streaming package is built)."""
+"""Streaming jobs over landed broker records under a base location.
+
+Each function starts the standing query with an ``availableNow`` trigger (process what
+has landed, then stop), waits for it, and returns the rows it wrote. Checkpoints and
+outputs live under the shared checkpoint location, so a restarted job resumes where the
+previous run stopped. Live deployments start the same queries from ``roomwise.plans.cli``
+with a continuous trigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roomwise import schemas as S
+from roomwise.operators import devices
+from roomwise.operators.export import json_object
+from roomwise.functions.timestamps import format_instant
+from roomwise.plans.jobs import trained_model
+from roomwise.session import scratch_dir, use_utc
+from roomwise.sources import store as minute_store
+from roomwise.sources.tables import read_table, room_registry
+from roomwise.sources.topics import read_landed_stream
+from roomwise.streaming import pipeline
+
+MESSAGES_FILE = "sensor_messages.parquet"
+
+
+def _stream(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return read_landed_stream(spark, base, MESSAGES_FILE)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_topics(spark: SparkSession, base: str) -> DataFrame:
+    """All messages decoded once each; quarantined messages written beside them."""
+    work = scratch_dir(spark, "ingest")
+    _run(pipeline.ingest(_stream(spark, base), room_registry(spark, base), f"{work}/decoded",
+                         f"{work}/quarantine", f"{work}/checkpoint"))
+    return pipeline.read_output(spark, f"{work}/decoded").select(*pipeline.DECODED_COLUMNS)
+
+
+def stream_fuse_room_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Fused rows emitted by the watermarked stream join."""
+    work = scratch_dir(spark, "fuse")
+    _run(pipeline.fuse(_stream(spark, base), f"{work}/fused", f"{work}/checkpoint"))
+    return spark.read.schema(S.FUSED).parquet(f"{work}/fused")
+
+
+def stream_score(spark: SparkSession, base: str) -> DataFrame:
+    """The fused stream scored by the saved model."""
+    _, fitted, _ = trained_model(spark, base)
+    work = scratch_dir(spark, "score")
+    fused = pipeline.fused_stream(_stream(spark, base))
+    _run(pipeline.score(fused, fitted, f"{work}/scored", f"{work}/rejects", f"{work}/checkpoint"))
+    return pipeline.read_output(spark, f"{work}/scored")
+
+
+def stream_score_and_store(spark: SparkSession, base: str) -> DataFrame:
+    """The live job from messages to the minute store; returns the store's content."""
+    _, fitted, _ = trained_model(spark, base)
+    work = scratch_dir(spark, "live")
+    _run(pipeline.score_and_store(_stream(spark, base), room_registry(spark, base), fitted,
+                                  f"{work}/feed_log", f"{work}/store", f"{work}/rejects", f"{work}/checkpoint"))
+    return minute_store.read_store(spark, f"{work}/store")
+
+
+def stream_complete_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Closed site-minutes with exactly four rooms, emitted once each."""
+    work = scratch_dir(spark, "complete")
+    fused = pipeline.fused_stream(_stream(spark, base))
+    _run(pipeline.complete_minutes(fused, room_registry(spark, base), f"{work}/minutes", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/minutes")
+
+
+def poll_light_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Fresh readings of the recorded device polls as light-topic messages (topic, room_id, value).
+
+    Each room-minute's first qualifying poll is forwarded once, in the light feed's body
+    format, ready to be appended to the light topic.
+    """
+    use_utc(spark)
+    fresh = devices.fresh_light_readings(read_table(spark, base, "light_polls"))
+    stamp = ("timestamp", format_instant(F.col("timestamp")), False)
+    measurement = json_object([stamp, ("light_level", F.col("light_level"), True)])
+    head = json_object([("room_id", F.col("room_id"), False)])
+    body = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"measurements":'), measurement, F.lit("}"))
+    return fresh.select(F.lit("light").alias("topic"), "room_id", "timestamp", "poll_id", body.alias("value"))
