@@ -246,3 +246,71 @@ def distinct_login_emails_approx(attempts: DataFrame, rsd: float = 0.01) -> Data
         F.count(F.lit(1)).alias("attempts"),
         F.approx_count_distinct(F.lower(strip_space(F.col("email"))), rsd).alias("emails"),
     )
+
+
+# DuckDB statements over the same tables (registered as views under their names), stating
+# what some of the jobs above return; the test suite compares the jobs with them.
+
+ACCOUNT_LISTING_SQL = """
+SELECT id, username, email, auth_provider, created_at FROM accounts
+"""
+
+FAILED_LOGINS_PER_EMAIL_SQL = """
+SELECT regexp_replace(email, '^\\s+|\\s+$', '', 'g') AS email,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE NOT credentials_ok) AS failed,
+       max(attempted_at) AS last_attempt_at
+FROM login_attempts WHERE email IS NOT NULL
+GROUP BY 1
+"""
+
+MATCH_RESET_REQUESTS_SQL = """
+SELECT r.request_id, a.id AS account_id
+FROM reset_requests r JOIN accounts a ON regexp_replace(r.email, '^\\s+|\\s+$', '', 'g') = a.email
+"""
+
+EMAIL_CASE_CLASHES_SQL = """
+SELECT lower(email) AS email_lower, count(*) AS n, list_sort(list(id)) AS ids
+FROM accounts GROUP BY 1 HAVING count(*) >= 2
+"""
+
+APPLY_VERIFICATIONS_SQL = """
+WITH ok AS (
+  SELECT user_id, min(used_at) AS first_use FROM verify_clicks
+  WHERE signature_ok AND used_at IS NOT NULL AND used_at >= issued_at
+    AND used_at - issued_at < INTERVAL 5 MINUTE
+  GROUP BY user_id)
+SELECT a.id, a.is_verified OR ok.first_use IS NOT NULL AS is_verified,
+       NOT a.is_verified AND ok.first_use IS NOT NULL AS verified_now,
+       CASE WHEN NOT a.is_verified AND ok.first_use IS NOT NULL THEN ok.first_use END AS verified_at
+FROM accounts a LEFT JOIN ok ON a.id = ok.user_id
+"""
+
+ACTIVE_SESSIONS_SQL = """
+WITH m AS (SELECT max("at") AS as_of FROM session_events),
+issued AS (
+  SELECT session_id, arg_max(user_id, ("at", event_id)) AS user_id, max("at") AS issued_at
+  FROM session_events, m WHERE kind = 'issued' AND "at" <= m.as_of GROUP BY session_id),
+gone AS (SELECT DISTINCT session_id FROM session_events, m WHERE kind = 'logout' AND "at" <= m.as_of)
+SELECT i.session_id, i.user_id, i.issued_at, i.issued_at + INTERVAL 1 DAY AS expires_at
+FROM issued i, m
+WHERE i.issued_at > m.as_of - INTERVAL 1 DAY AND i.session_id NOT IN (SELECT session_id FROM gone)
+"""
+
+RECONCILE_SOCIAL_LOGINS_SQL = """
+WITH j AS (
+  SELECT s.identity_id, s.provider, s.email, s.seen_at, a.id AS acc_id, a.auth_provider AS acc_provider
+  FROM social_logins s LEFT JOIN accounts a ON s.email = a.email),
+firsts AS (
+  SELECT email, arg_min(identity_id, (seen_at, identity_id)) AS first_id,
+         arg_min(provider, (seen_at, identity_id)) AS first_provider
+  FROM j WHERE acc_id IS NULL GROUP BY email)
+SELECT j.identity_id,
+       CASE WHEN j.acc_id IS NOT NULL AND j.provider = j.acc_provider THEN 'match'
+            WHEN j.acc_id IS NOT NULL THEN 'conflict'
+            WHEN j.identity_id = f.first_id THEN 'new'
+            WHEN j.provider = f.first_provider THEN 'match'
+            ELSE 'conflict' END AS outcome,
+       j.acc_id AS account_id
+FROM j LEFT JOIN firsts f ON j.email = f.email
+"""

@@ -160,3 +160,34 @@ def score_readings(model: RandomForestClassificationModel, readings: DataFrame)
     """Add ``is_occupied`` (class 1) to scorable fused readings; every input column is kept."""
     scored = predict(model, readings, S.FUSED_FEATURES)
     return scored.withColumn("is_occupied", F.col("predicted") == 1).drop("predicted")
+
+
+# DuckDB statements over the same tables stating what the checks above return.
+VALIDATE_TRAINING_ROWS_SQL = """
+SELECT *, CASE
+  WHEN Temperature IS NULL OR Humidity IS NULL OR Light IS NULL OR CO2 IS NULL OR HumidityRatio IS NULL
+    THEN 'missing_feature'
+  WHEN isnan(Temperature) OR isnan(Humidity) OR isnan(Light) OR isnan(CO2) OR isnan(HumidityRatio)
+    THEN 'nan_feature'
+  WHEN Occupancy IS NULL OR Occupancy NOT IN (0, 1) THEN 'bad_label'
+END AS reason
+FROM occupancy_training
+"""
+
+LIGHT_RULE_METRICS_SQL = """
+WITH v AS (
+  SELECT Occupancy AS label, CASE WHEN Light > 300 THEN 1 ELSE 0 END AS predicted
+  FROM occupancy_training
+  WHERE Temperature IS NOT NULL AND Humidity IS NOT NULL AND Light IS NOT NULL AND CO2 IS NOT NULL
+    AND HumidityRatio IS NOT NULL AND NOT (isnan(Temperature) OR isnan(Humidity) OR isnan(Light)
+    OR isnan(CO2) OR isnan(HumidityRatio)) AND Occupancy IN (0, 1)),
+c AS (
+  SELECT count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn FROM v)
+SELECT tp, fp, fn,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+FROM c
+"""

@@ -137,3 +137,11 @@ def active_rooms_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("room_id", rsd).alias("rooms"),
     )
+
+
+# DuckDB statement over the same tables stating what ``duplicate_deliveries`` returns.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, decode(value) AS value, count(*) AS copies,
+       min("timestamp") AS first_delivery, max("timestamp") AS last_delivery
+FROM sensor_messages GROUP BY topic, value HAVING count(*) > 1
+"""
