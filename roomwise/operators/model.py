@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 SEED = 42
 HELD_OUT_SHARE = 0.1
 NUM_TREES = 100
-MAX_DEPTH = 12
+MAX_DEPTH = 8  # depth 12 scored the same held-out F1 at three times the fitting time
 FEATURES_COL = "features"
 
 
