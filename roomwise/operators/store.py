@@ -7,6 +7,8 @@ for that minute, each feed's last usable delivery winning. Views answer dashboar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ PAGE = 2
 PER_PAGE = 30
 MEASURE_COLUMNS = S.FUSED_COLUMNS[2:]
 
+# Adds ``is_occupied`` to store rows that lack it (scoring). Views that show only a few
+# minutes per site select those rows first and score only them.
+Enrich = Callable[[DataFrame], DataFrame] | None
+
+
+def _enriched(rows: DataFrame, enrich: Enrich) -> DataFrame:
+    return enrich(rows) if enrich is not None else rows
+
 
 def _sites(registry: DataFrame) -> DataFrame:
     return registry.select("room_id", "site_id")
@@ -69,11 +79,11 @@ def snapshot_count(store: DataFrame, registry: DataFrame) -> DataFrame:
         "site_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("total_records"))
 
 
-def latest_state(store: DataFrame, registry: DataFrame, n_rooms: int = N_ROOMS) -> DataFrame:
+def latest_state(store: DataFrame, registry: DataFrame, n_rooms: int = N_ROOMS, enrich: Enrich = None) -> DataFrame:
     """Per registered site: its newest minute if complete ('ready'), else 'not_ready' or 'no_data'."""
     newest = store.groupBy("site_id").agg(F.max("timestamp").alias("timestamp"))
     rows = store.join(newest, ["site_id", "timestamp"], "left_semi")
-    snap = minute_snapshots(rows)
+    snap = minute_snapshots(_enriched(rows, enrich))
     sites = registry.select("site_id").distinct()
     j = sites.join(snap, "site_id", "left")
     status = (F.when(F.col("timestamp").isNull(), "no_data")
@@ -82,15 +92,15 @@ def latest_state(store: DataFrame, registry: DataFrame, n_rooms: int = N_ROOMS)
                     F.when(status == "ready", F.col("rooms")).alias("rooms"))
 
 
-def latest_complete_state(store: DataFrame, n_rooms: int = N_ROOMS) -> DataFrame:
+def latest_complete_state(store: DataFrame, n_rooms: int = N_ROOMS, enrich: Enrich = None) -> DataFrame:
     """Per site: the newest minute with exactly ``n_rooms`` rooms, with its snapshot."""
     complete = snapshot_completeness(store, n_rooms).where("complete")
     newest = complete.groupBy("site_id").agg(F.max("timestamp").alias("timestamp"))
     rows = store.join(newest, ["site_id", "timestamp"], "left_semi")
-    return minute_snapshots(rows).select("site_id", "timestamp", "room_count", "rooms")
+    return minute_snapshots(_enriched(rows, enrich)).select("site_id", "timestamp", "room_count", "rooms")
 
 
-def history_page(store: DataFrame, page: int = PAGE, per_page: int = PER_PAGE) -> DataFrame:
+def history_page(store: DataFrame, page: int = PAGE, per_page: int = PER_PAGE, enrich: Enrich = None) -> DataFrame:
     """One page of each site's minutes, newest first (positions per_page*(page-1)+1 .. per_page*page).
 
     Positions come from ``row_number`` with an upper bound, which Spark turns into a
@@ -105,7 +115,7 @@ def history_page(store: DataFrame, page: int = PAGE, per_page: int = PER_PAGE) -
     w = Window.partitionBy("site_id").orderBy(F.col("timestamp").desc())
     ranked = minutes.withColumn("position", F.row_number().over(w)).where(F.col("position") <= hi)
     on_page = ranked.where(F.col("position") > lo)
-    rows = store.join(on_page, ["site_id", "timestamp"], "inner")
+    rows = _enriched(store.join(on_page, ["site_id", "timestamp"], "inner"), enrich)
     snap = rows.groupBy("site_id", "timestamp", "position").agg(
         F.array_sort(F.collect_list(F.struct(F.col("room_id").alias("key"), _room_entry().alias("value")))).alias("e"))
     return snap.select("site_id", F.col("position").cast("int").alias("position"), "timestamp",

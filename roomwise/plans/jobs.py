@@ -218,9 +218,13 @@ def _store_rows(spark: SparkSession, base: str) -> DataFrame:
     return store.store_rows(_messages(spark, base), room_registry(spark, base))
 
 
-def _scored_store(spark: SparkSession, base: str) -> DataFrame:
+def _scorer(spark: SparkSession, base: str):
     _, fitted, _ = trained_model(spark, base)
-    return model.score_readings(fitted, _store_rows(spark, base)).select(*S.STORE_COLUMNS)
+    return lambda rows: model.score_readings(fitted, rows)
+
+
+def _scored_store(spark: SparkSession, base: str) -> DataFrame:
+    return _scorer(spark, base)(_store_rows(spark, base)).select(*S.STORE_COLUMNS)
 
 
 def upsert_minute_store(spark: SparkSession, base: str) -> DataFrame:
@@ -240,15 +244,15 @@ def snapshot_completeness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, base: str) -> DataFrame:
-    return store.latest_state(_scored_store(spark, base), room_registry(spark, base))
+    return store.latest_state(_store_rows(spark, base), room_registry(spark, base), enrich=_scorer(spark, base))
 
 
 def latest_complete_state(spark: SparkSession, base: str) -> DataFrame:
-    return store.latest_complete_state(_scored_store(spark, base))
+    return store.latest_complete_state(_store_rows(spark, base), enrich=_scorer(spark, base))
 
 
 def history_page(spark: SparkSession, base: str) -> DataFrame:
-    return store.history_page(_scored_store(spark, base))
+    return store.history_page(_store_rows(spark, base), enrich=_scorer(spark, base))
 
 
 def history_page_summary(spark: SparkSession, base: str) -> DataFrame:
