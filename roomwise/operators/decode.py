@@ -108,8 +108,39 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
         any_topic(is_corrupt).alias("corrupt"),
         any_topic(lambda j: is_unparsable(F.col("raw"), j)).alias("unparsable"),
     ]
-    return parsed.select(
+    out = parsed.select(
         "topic", "partition", "offset", "broker_ts", "raw", F.inline(F.array(F.struct(*fields))))
+    return _reject_quoted_specials(out, [m for t in topics for m in _JSON_MEASURES.get(t, [])])
+
+
+# Measures read from JSON numbers (temperature comes from CSV text instead).
+_JSON_MEASURES = {"co2": ["co2"], "humidity": ["humidity", "humidity_ratio"], "light": ["light_level"]}
+
+
+def _reject_quoted_specials(decoded: DataFrame, measures: list[str]) -> DataFrame:
+    """A quoted "NaN" or "Infinity" is text, not a number: null it and mark the row corrupt.
+
+    ``from_json`` reads those strings as doubles; the check only runs for rows whose value
+    is NaN or infinite, so ordinary rows never pay for it.
+    """
+    if not measures:
+        return decoded
+    quoted = {}
+    for m in measures:
+        special = F.isnan(F.col(m)) | (F.abs(F.col(m)) == F.lit(float("inf")))
+        quoted[m] = F.coalesce(special & F.col("raw").rlike(rf'"{m}"\s*:\s*"'), F.lit(False))
+    any_quoted = F.lit(False)
+    for q in quoted.values():
+        any_quoted = any_quoted | q
+    cols = []
+    for c in decoded.columns:
+        if c in quoted:
+            cols.append(F.when(~quoted[c], F.col(c)).alias(c))
+        elif c == "corrupt":
+            cols.append((F.col("corrupt") | any_quoted).alias("corrupt"))
+        else:
+            cols.append(F.col(c))
+    return decoded.select(*cols)
 
 
 def decode_feed(messages: DataFrame, feed: str) -> DataFrame:

@@ -31,6 +31,7 @@ def test_co2_types_and_corruption(spark):
         {"timestamp": "2024-01-01 10:00:00", "room_id": "", "co2": 1.0},
         {"timestamp": "2024-01-01T10:00:00Z", "room_id": "KITCHEN", "co2": 1.0},
         {"timestamp": "2024-01-01", "room_id": "kitchen", "co2": 1.0},
+        {**BASE, "co2": "NaN"},
     ])
     assert out[0].co2 == 712.4 and not out[0].corrupt
     assert out[1].co2 == 475.0 and not out[1].corrupt
@@ -45,6 +46,7 @@ def test_co2_types_and_corruption(spark):
     assert out[10].room_id == "" and out[10].timestamp == out[0].timestamp
     assert out[11].room_id == "KITCHEN" and out[11].timestamp == out[0].timestamp
     assert out[12].timestamp is None
+    assert out[13].co2 is None and out[13].corrupt
 
 
 def test_temperature_lines(spark):
