@@ -63,3 +63,20 @@ def export_device_feeds(fused: DataFrame) -> DataFrame:
         F.struct(F.lit("temperature").alias("feed"), temp.alias("body")),
     ).alias("msgs"))
     return rows.select("timestamp", "room_id", F.inline("msgs")).select("feed", "timestamp", "room_id", "body")
+
+
+def write_device_feeds(feeds: DataFrame, out: str) -> None:
+    """Write exported feeds: JSON feeds as text partitioned by feed and date, temperature as one
+    CSV file per minute with the thermostat header ``,timestamp,room_id,temperature``."""
+    json_feeds = feeds.where(F.col("feed") != "temperature").select(
+        F.col("body").alias("value"), "feed", F.to_date("timestamp").alias("date"))
+    json_feeds.write.mode("overwrite").partitionBy("feed", "date").text(f"{out}/json")
+    line = F.get_json_object(F.col("body"), "$.column1")
+    items = F.split(line, ",", -1)
+    temp = feeds.where(F.col("feed") == "temperature").select(
+        F.get(items, 0).alias(""), F.get(items, 1).alias("timestamp"), F.get(items, 2).alias("room_id"),
+        F.get(items, 3).alias("temperature"),
+        F.date_format(F.date_trunc("minute", "timestamp"), "yyyy-MM-dd'T'HH-mm").alias("minute"))
+    # One task per minute writes that minute's single file.
+    (temp.repartition("minute").sortWithinPartitions("minute", "").write.mode("overwrite")
+     .option("header", "true").option("emptyValue", "").partitionBy("minute").csv(f"{out}/temperature"))

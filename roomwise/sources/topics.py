@@ -37,3 +37,14 @@ def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
+
+
+def write_topic(values: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Append each ``value`` as one unkeyed message to a broker topic (Kafka connector)."""
+    (values.select("value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
+def append_messages(values: DataFrame, folder: str) -> None:
+    """Append each ``value`` as one line to a landing folder (replayable message log)."""
+    values.select("value").write.mode("append").text(folder)

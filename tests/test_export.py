@@ -46,3 +46,18 @@ def test_device_feeds_decode_back(spark):
     assert dec[("light", "bedroom")].light_level is None and not dec[("light", "bedroom")].corrupt
     assert dec[("temperature", "bedroom")].temperature_in_fahrenheit is None
     assert abs(dec[("co2", "bedroom")].co2 - 1.0 / 3.0) == 0.0
+
+
+def test_write_device_feeds(spark, tmp_path):
+    import glob
+
+    from roomwise.operators.export import write_device_feeds
+
+    fused = _fused(spark).where("room_id <> 'we\"ird,room'")
+    write_device_feeds(export_device_feeds(fused), str(tmp_path))
+    files = glob.glob(str(tmp_path / "temperature" / "minute=*" / "*.csv"))
+    assert len(files) == 1
+    with open(files[0]) as f:
+        lines = f.read().splitlines()
+    assert lines[0] == ",timestamp,room_id,temperature" and len(lines) == 4
+    assert spark.read.text(str(tmp_path / "json")).count() == 3 * fused.count()
