@@ -110,21 +110,21 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
     ]
     out = parsed.select(
         "topic", "partition", "offset", "broker_ts", "raw", F.inline(F.array(F.struct(*fields))))
-    return _reject_quoted_specials(out, [m for t in topics for m in _JSON_MEASURES.get(t, [])])
+    return _finalise(out, [m for t in topics for m in _JSON_MEASURES.get(t, [])])
 
 
 # Measures read from JSON numbers (temperature comes from CSV text instead).
 _JSON_MEASURES = {"co2": ["co2"], "humidity": ["humidity", "humidity_ratio"], "light": ["light_level"]}
 
 
-def _reject_quoted_specials(decoded: DataFrame, measures: list[str]) -> DataFrame:
-    """A quoted "NaN" or "Infinity" is text, not a number: null it and mark the row corrupt.
+def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
+    """Apply the two rules ``from_json`` alone does not give.
 
-    ``from_json`` reads those strings as doubles; the check only runs for rows whose value
-    is NaN or infinite, so ordinary rows never pay for it.
+    * A body that does not parse yields no fields at all (the parser keeps top-level
+      fields read before a failure inside a nested object).
+    * A quoted "NaN" or "Infinity" is text, not a number: it is nulled and marks the row
+      corrupt. The check only runs when the value is NaN or infinite.
     """
-    if not measures:
-        return decoded
     quoted = {}
     for m in measures:
         special = F.isnan(F.col(m)) | (F.abs(F.col(m)) == F.lit(float("inf")))
@@ -134,8 +134,9 @@ def _reject_quoted_specials(decoded: DataFrame, measures: list[str]) -> DataFram
         any_quoted = any_quoted | q
     cols = []
     for c in decoded.columns:
-        if c in quoted:
-            cols.append(F.when(~quoted[c], F.col(c)).alias(c))
+        if c in ("timestamp", "room_id", *S.ALL_MEASURES):
+            keep = ~F.col("unparsable") & ~quoted[c] if c in quoted else ~F.col("unparsable")
+            cols.append(F.when(keep, F.col(c)).alias(c))
         elif c == "corrupt":
             cols.append((F.col("corrupt") | any_quoted).alias("corrupt"))
         else:
@@ -152,3 +153,96 @@ def decode_feed(messages: DataFrame, feed: str) -> DataFrame:
 def keyed_readings(decoded: DataFrame) -> DataFrame:
     """Decoded rows that can take part in a join: both key fields non-null."""
     return decoded.where(F.col("timestamp").isNotNull() & F.col("room_id").isNotNull())
+
+
+# DuckDB statement of the decoding rules over ``sensor_messages`` (a view of the landed
+# records), used by the tests as an independent statement of what the decoders return.
+# It defines the CTE ``decoded`` with the columns of ``decode_messages``.
+_ISO_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$'"
+_DECIMAL_SQL = r"'^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$'"
+
+
+def _ts_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_matches({x}, {_ISO_SQL}) "
+            f"THEN TRY_CAST(replace(regexp_replace({x}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END")
+
+
+def _dec_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_matches({x}, {_DECIMAL_SQL}) "
+            f"THEN TRY_CAST(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+
+
+DECODED_MESSAGES_SQL = f"""
+WITH raw AS (
+  SELECT topic, "partition", "offset", "timestamp" AS broker_ts, decode(value) AS body
+  FROM sensor_messages WHERE topic IN ('co2', 'humidity', 'light', 'temperature')),
+valid AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body ELSE 'null' END AS j FROM raw),
+ok AS (
+  SELECT *, json_type(j) = 'OBJECT' AS is_obj FROM valid),
+typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(j, '$.timestamp') END AS k_ts,
+    CASE WHEN is_obj THEN json_type(j, '$.room_id') END AS k_room,
+    CASE WHEN is_obj THEN json_type(j, '$.co2') END AS k_co2,
+    CASE WHEN is_obj THEN json_type(j, '$.humidity') END AS k_hum,
+    CASE WHEN is_obj THEN json_type(j, '$.humidity_ratio') END AS k_ratio,
+    CASE WHEN is_obj THEN json_type(j, '$.measurements') END AS k_meas,
+    CASE WHEN is_obj AND json_type(j, '$.measurements') = 'OBJECT'
+         THEN json_type(j, '$.measurements.timestamp') END AS k_mts,
+    CASE WHEN is_obj AND json_type(j, '$.measurements') = 'OBJECT'
+         THEN json_type(j, '$.measurements.light_level') END AS k_level,
+    CASE WHEN is_obj THEN json_type(j, '$.column1') END AS k_col1
+  FROM ok),
+fields AS (
+  SELECT *,
+    CASE WHEN k_ts = 'VARCHAR' THEN json_extract_string(j, '$.timestamp') END AS s_ts,
+    CASE WHEN k_room = 'VARCHAR' THEN json_extract_string(j, '$.room_id') END AS s_room,
+    CASE WHEN k_mts = 'VARCHAR' THEN json_extract_string(j, '$.measurements.timestamp') END AS s_mts,
+    CASE WHEN k_col1 = 'VARCHAR' THEN json_extract_string(j, '$.column1') END AS s_col1,
+    CASE WHEN k_co2 IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract_string(j, '$.co2') AS DOUBLE) END AS n_co2,
+    CASE WHEN k_hum IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract_string(j, '$.humidity') AS DOUBLE) END AS n_hum,
+    CASE WHEN k_ratio IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract_string(j, '$.humidity_ratio') AS DOUBLE) END AS n_ratio,
+    CASE WHEN k_level IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract_string(j, '$.measurements.light_level') AS DOUBLE) END AS n_level
+  FROM typed),
+decoded AS (
+  SELECT topic, "partition", "offset", broker_ts, body AS raw,
+    {_ts_sql("CASE topic WHEN 'light' THEN s_mts WHEN 'temperature' THEN string_split(s_col1, ',')[2] ELSE s_ts END")} AS "timestamp",
+    CASE topic WHEN 'light' THEN s_room WHEN 'temperature' THEN string_split(s_col1, ',')[3] ELSE s_room END AS room_id,
+    CASE WHEN topic = 'co2' THEN n_co2 END AS co2,
+    CASE WHEN topic = 'humidity' THEN n_hum END AS humidity,
+    CASE WHEN topic = 'humidity' THEN n_ratio END AS humidity_ratio,
+    CASE WHEN topic = 'light' THEN n_level END AS light_level,
+    CASE WHEN topic = 'temperature' THEN {_dec_sql("string_split(s_col1, ',')[4]")} END AS temperature_in_fahrenheit,
+    CASE WHEN topic = 'temperature' THEN ({_dec_sql("string_split(s_col1, ',')[4]")} - 32.0) * 5.0 / 9.0 END AS temperature_in_celsius,
+    NOT is_obj OR (
+      (topic IN ('co2', 'humidity') AND coalesce(k_ts NOT IN ('VARCHAR', 'NULL'), false))
+      OR coalesce(k_room NOT IN ('VARCHAR', 'NULL'), false)
+      OR (topic = 'co2' AND coalesce(k_co2 NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false))
+      OR (topic = 'humidity' AND (coalesce(k_hum NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
+                                  OR coalesce(k_ratio NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)))
+      OR (topic = 'light' AND (coalesce(k_meas NOT IN ('OBJECT', 'NULL'), false)
+                               OR coalesce(k_mts NOT IN ('VARCHAR', 'NULL'), false)
+                               OR coalesce(k_level NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)))
+      OR (topic = 'temperature' AND coalesce(k_col1 NOT IN ('VARCHAR', 'NULL'), false))
+    ) AS corrupt,
+    NOT is_obj AS unparsable
+  FROM fields)
+"""
+
+DECODE_CO2_FEED_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", "timestamp", room_id, co2, corrupt FROM decoded WHERE topic = 'co2'
+"""
+
+DECODE_HUMIDITY_FEED_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", "timestamp", room_id, humidity, humidity_ratio, corrupt FROM decoded WHERE topic = 'humidity'
+"""
+
+DECODE_LIGHT_FEED_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", "timestamp", room_id, light_level, corrupt FROM decoded WHERE topic = 'light'
+"""
+
+DECODE_TEMPERATURE_FEED_SQL = DECODED_MESSAGES_SQL + """
+SELECT "partition", "offset", "timestamp", room_id, temperature_in_fahrenheit, temperature_in_celsius, corrupt
+FROM decoded WHERE topic = 'temperature'
+"""

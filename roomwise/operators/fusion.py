@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.operators.decode import decode_messages, keyed_readings
+from roomwise.operators.decode import DECODED_MESSAGES_SQL, decode_messages, keyed_readings
 
 
 def feed_readings(messages: DataFrame, feed: str) -> DataFrame:
@@ -111,3 +111,59 @@ def partial_room_minutes(messages: DataFrame) -> DataFrame:
     flags = [F.coalesce(F.col(f"has_{f}"), F.lit(False)) for f in S.FEEDS]
     return presence.select(*S.KEY, *[c.alias(f"has_{f}") for c, f in zip(flags, S.FEEDS)]).where(
         ~reduce(lambda a, b: a & b, [F.col(f"has_{f}") for f in S.FEEDS]))
+
+
+# DuckDB statements of the fusion results over ``sensor_messages``, built on the decoding
+# statement; the tests compare the jobs above with them.
+
+_KEYED_SQL = DECODED_MESSAGES_SQL + """,
+keyed AS (SELECT * FROM decoded WHERE "timestamp" IS NOT NULL AND room_id IS NOT NULL)
+"""
+
+
+def _join_sql(alias: str, topic: str) -> str:
+    return (f' JOIN keyed {alias} ON {alias}."timestamp" = c."timestamp" AND {alias}.room_id = c.room_id '
+            f"AND {alias}.topic = '{topic}'")
+
+
+FUSE_AIR_SQL = _KEYED_SQL + f"""
+SELECT c."timestamp", c.room_id, c.co2, h.humidity, h.humidity_ratio
+FROM keyed c {_join_sql("h", "humidity")} WHERE c.topic = 'co2'
+"""
+
+FUSE_AIR_LIGHT_SQL = _KEYED_SQL + f"""
+SELECT c."timestamp", c.room_id, c.co2, h.humidity, h.humidity_ratio, l.light_level
+FROM keyed c {_join_sql("h", "humidity")} {_join_sql("l", "light")} WHERE c.topic = 'co2'
+"""
+
+FUSE_ROOM_MINUTES_SQL = _KEYED_SQL + f"""
+SELECT c."timestamp", c.room_id, c.co2, h.humidity, h.humidity_ratio, l.light_level,
+       t.temperature_in_fahrenheit, t.temperature_in_celsius
+FROM keyed c {_join_sql("h", "humidity")} {_join_sql("l", "light")} {_join_sql("t", "temperature")}
+WHERE c.topic = 'co2'
+"""
+
+DEDUPE_LAST_WRITE_SQL = _KEYED_SQL + """,
+last AS (
+  SELECT topic, "timestamp", room_id,
+         arg_max({'co2': co2, 'humidity': humidity, 'humidity_ratio': humidity_ratio, 'light_level': light_level,
+                  'temperature_in_fahrenheit': temperature_in_fahrenheit,
+                  'temperature_in_celsius': temperature_in_celsius},
+                 (broker_ts, "partition", "offset")) AS v
+  FROM keyed GROUP BY topic, "timestamp", room_id)
+SELECT c."timestamp", c.room_id, c.v.co2, h.v.humidity, h.v.humidity_ratio, l.v.light_level,
+       t.v.temperature_in_fahrenheit, t.v.temperature_in_celsius
+FROM last c
+JOIN last h ON h."timestamp" = c."timestamp" AND h.room_id = c.room_id AND h.topic = 'humidity'
+JOIN last l ON l."timestamp" = c."timestamp" AND l.room_id = c.room_id AND l.topic = 'light'
+JOIN last t ON t."timestamp" = c."timestamp" AND t.room_id = c.room_id AND t.topic = 'temperature'
+WHERE c.topic = 'co2'
+"""
+
+PARTIAL_ROOM_MINUTES_SQL = _KEYED_SQL + """
+SELECT "timestamp", room_id, bool_or(topic = 'co2') AS has_co2, bool_or(topic = 'humidity') AS has_humidity,
+       bool_or(topic = 'light') AS has_light, bool_or(topic = 'temperature') AS has_temperature
+FROM keyed GROUP BY "timestamp", room_id
+HAVING NOT (bool_or(topic = 'co2') AND bool_or(topic = 'humidity') AND bool_or(topic = 'light')
+            AND bool_or(topic = 'temperature'))
+"""

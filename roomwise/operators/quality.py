@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.operators.decode import decode_messages
+from roomwise.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from roomwise.operators.fusion import usable_measures
 
 LATENESS_LIMIT_SECONDS = 15 * 60
@@ -145,3 +145,51 @@ SELECT topic, decode(value) AS value, count(*) AS copies,
        min("timestamp") AS first_delivery, max("timestamp") AS last_delivery
 FROM sensor_messages GROUP BY topic, value HAVING count(*) > 1
 """
+
+_MISSING_MEASURE_SQL = """
+  (topic = 'co2' AND (co2 IS NULL OR isnan(co2)))
+  OR (topic = 'humidity' AND (humidity IS NULL OR isnan(humidity) OR humidity_ratio IS NULL OR isnan(humidity_ratio)))
+  OR (topic = 'light' AND (light_level IS NULL OR isnan(light_level)))
+  OR (topic = 'temperature' AND (temperature_in_fahrenheit IS NULL OR isnan(temperature_in_fahrenheit)))
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = DECODED_MESSAGES_SQL + f"""
+SELECT topic, "partition", "offset", reason, raw FROM (
+  SELECT d.*, CASE
+    WHEN unparsable THEN 'unparsable'
+    WHEN corrupt THEN 'wrong_type'
+    WHEN "timestamp" IS NULL OR room_id IS NULL OR room_id = '' THEN 'missing_key'
+    WHEN {_MISSING_MEASURE_SQL} THEN 'missing_measure'
+    WHEN room_id NOT IN (SELECT room_id FROM room_registry) THEN 'unknown_room'
+  END AS reason
+  FROM decoded d) WHERE reason IS NOT NULL
+"""
+
+KNOWN_ROOM_SPLIT_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", room_id,
+       coalesce(room_id IN (SELECT room_id FROM room_registry), false) AS accepted
+FROM decoded
+"""
+
+UNREGISTERED_ROOMS_SQL = DECODED_MESSAGES_SQL + """
+SELECT room_id, count(*) AS messages, min("timestamp") AS first_reading, max("timestamp") AS last_reading
+FROM decoded WHERE room_id IS NOT NULL AND room_id NOT IN (SELECT room_id FROM room_registry)
+GROUP BY room_id
+"""
+
+LATE_MESSAGE_REPORT_SQL = DECODED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", room_id, "timestamp" AS payload_ts, broker_ts,
+       (epoch_us(broker_ts) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
+FROM decoded
+WHERE "timestamp" IS NOT NULL AND (epoch_us(broker_ts) - epoch_us("timestamp")) > 15 * 60 * 1000000
+"""
+
+FEED_COVERAGE_SQL = DECODED_MESSAGES_SQL + """
+SELECT room_id, topic, count(DISTINCT date_trunc('minute', "timestamp")) AS minutes,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       (epoch(date_trunc('minute', max("timestamp"))) - epoch(date_trunc('minute', min("timestamp")))) // 60 + 1
+         - count(DISTINCT date_trunc('minute', "timestamp")) AS gap_minutes
+FROM decoded
+WHERE "timestamp" IS NOT NULL AND room_id IN (SELECT room_id FROM room_registry)
+GROUP BY room_id, topic
+"""

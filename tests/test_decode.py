@@ -116,3 +116,9 @@ def test_decoded_columns(spark, sf0001, feed):
     assert df.columns[-1] == "corrupt"
     total = sensor_messages(spark, sf0001).where(f"topic = '{feed}'").count()
     assert df.count() == total
+
+
+def test_truncated_nested_body_yields_no_fields(spark):
+    # made-up truncated light message: the cut falls inside the nested measurement
+    out = _decode(spark, "light", ['{"room_id": "site-1-kitchen", "measurements": {"timestamp": "2024-01-01T10:00:00", "li'])
+    assert out[0].room_id is None and out[0].timestamp is None and out[0].corrupt

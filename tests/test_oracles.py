@@ -1,4 +1,4 @@
-"""Spark jobs against DuckDB statements of the same results, on the sf0.01 tables."""
+"""Spark jobs against DuckDB statements of the same results, on the sf0.01 tables and the odd-rows tables."""
 
 import datetime as dt
 import math
@@ -7,11 +7,11 @@ import os
 import duckdb
 import pytest
 
-from roomwise.operators import accounts, model, quality
+from roomwise.operators import accounts, decode, fusion, model, quality
 from roomwise.plans import jobs
 
 TABLES = ["accounts", "login_attempts", "reset_requests", "verify_clicks", "session_events", "social_logins",
-          "sensor_messages", "occupancy_training"]
+          "sensor_messages", "occupancy_training", "room_registry"]
 
 CASES = {
     "account_listing": accounts.ACCOUNT_LISTING_SQL,
@@ -24,6 +24,20 @@ CASES = {
     "duplicate_deliveries": quality.DUPLICATE_DELIVERIES_SQL,
     "validate_training_rows": model.VALIDATE_TRAINING_ROWS_SQL,
     "classification_metrics": model.LIGHT_RULE_METRICS_SQL,
+    "decode_co2_feed": decode.DECODE_CO2_FEED_SQL,
+    "decode_humidity_feed": decode.DECODE_HUMIDITY_FEED_SQL,
+    "decode_light_feed": decode.DECODE_LIGHT_FEED_SQL,
+    "decode_temperature_feed": decode.DECODE_TEMPERATURE_FEED_SQL,
+    "fuse_air": fusion.FUSE_AIR_SQL,
+    "fuse_air_light": fusion.FUSE_AIR_LIGHT_SQL,
+    "fuse_room_minutes": fusion.FUSE_ROOM_MINUTES_SQL,
+    "dedupe_last_write": fusion.DEDUPE_LAST_WRITE_SQL,
+    "partial_room_minutes": fusion.PARTIAL_ROOM_MINUTES_SQL,
+    "quarantine_bad_messages": quality.QUARANTINE_BAD_MESSAGES_SQL,
+    "known_room_split": quality.KNOWN_ROOM_SPLIT_SQL,
+    "unregistered_rooms": quality.UNREGISTERED_ROOMS_SQL,
+    "late_message_report": quality.LATE_MESSAGE_REPORT_SQL,
+    "feed_coverage": quality.FEED_COVERAGE_SQL,
 }
 
 
@@ -31,23 +45,25 @@ def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return "NaN" if math.isnan(v) else round(v, 9)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
-    return c
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return folder, c
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_duckdb(spark, sf001, con, name):
-    got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, sf001).collect()), key=repr)
+def test_query_matches_duckdb(spark, tables, name):
+    folder, con = tables
+    got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, folder).collect()), key=repr)
     want = sorted((tuple(_norm(v) for v in r) for r in con.execute(CASES[name]).fetchall()), key=repr)
     assert got == want
