@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.operators.decode import decode_messages
+from roomwise.operators.decode import DECODED_MESSAGES_SQL, decode_messages
 from roomwise.operators.fusion import last_delivery_per_feed
 
 N_ROOMS = 4
@@ -188,3 +188,59 @@ def site_daily_summary(store: DataFrame, n_rooms: int = N_ROOMS) -> DataFrame:
         "site_id", "day", "minutes", "complete_minutes", "rooms",
         F.col("room_minutes").cast("long").alias("room_minutes"),
         F.col("occupied_room_minutes").cast("long").alias("occupied_room_minutes"))
+
+
+# DuckDB statements over ``sensor_messages`` and ``room_registry`` stating what the store
+# holds (before scoring) and what the occupancy-free views return; the tests compare the
+# jobs with them.
+
+STORE_ROWS_SQL = DECODED_MESSAGES_SQL + """,
+usable AS (
+  SELECT * FROM decoded
+  WHERE "timestamp" IS NOT NULL AND room_id IS NOT NULL AND CASE topic
+    WHEN 'co2' THEN co2 IS NOT NULL AND NOT isnan(co2)
+    WHEN 'humidity' THEN humidity IS NOT NULL AND NOT isnan(humidity)
+                         AND humidity_ratio IS NOT NULL AND NOT isnan(humidity_ratio)
+    WHEN 'light' THEN light_level IS NOT NULL AND NOT isnan(light_level)
+    ELSE temperature_in_fahrenheit IS NOT NULL AND NOT isnan(temperature_in_fahrenheit) END),
+last AS (
+  SELECT topic, "timestamp", room_id,
+         arg_max({'co2': co2, 'humidity': humidity, 'humidity_ratio': humidity_ratio, 'light_level': light_level,
+                  'temperature_in_fahrenheit': temperature_in_fahrenheit,
+                  'temperature_in_celsius': temperature_in_celsius},
+                 (broker_ts, "partition", "offset")) AS v
+  FROM usable GROUP BY topic, "timestamp", room_id),
+store_rows AS (
+  SELECT g.site_id, c."timestamp", c.room_id, c.v.co2 AS co2, h.v.humidity AS humidity,
+         h.v.humidity_ratio AS humidity_ratio, l.v.light_level AS light_level,
+         t.v.temperature_in_fahrenheit AS temperature_in_fahrenheit,
+         t.v.temperature_in_celsius AS temperature_in_celsius
+  FROM last c
+  JOIN last h ON h."timestamp" = c."timestamp" AND h.room_id = c.room_id AND h.topic = 'humidity'
+  JOIN last l ON l."timestamp" = c."timestamp" AND l.room_id = c.room_id AND l.topic = 'light'
+  JOIN last t ON t."timestamp" = c."timestamp" AND t.room_id = c.room_id AND t.topic = 'temperature'
+  JOIN room_registry g ON g.room_id = c.room_id
+  WHERE c.topic = 'co2')
+"""
+
+SNAPSHOT_COUNT_SQL = STORE_ROWS_SQL + """
+SELECT s.site_id, count(DISTINCT r."timestamp") AS total_records
+FROM (SELECT DISTINCT site_id FROM room_registry) s LEFT JOIN store_rows r ON r.site_id = s.site_id
+GROUP BY s.site_id
+"""
+
+SNAPSHOT_COMPLETENESS_SQL = STORE_ROWS_SQL + """
+SELECT site_id, "timestamp", CAST(count(*) AS INTEGER) AS room_count, count(*) = 4 AS complete
+FROM store_rows GROUP BY site_id, "timestamp"
+"""
+
+HISTORY_PAGE_SUMMARY_SQL = STORE_ROWS_SQL + """
+SELECT s.site_id, count(DISTINCT r."timestamp") AS total_records, 2 AS page, 30 AS showing,
+       max(r."timestamp") AS newest, 2 * 30 < count(DISTINCT r."timestamp") AS has_more
+FROM (SELECT DISTINCT site_id FROM room_registry) s LEFT JOIN store_rows r ON r.site_id = s.site_id
+GROUP BY s.site_id
+"""
+
+UPSERT_MINUTE_STORE_MEASURES_SQL = STORE_ROWS_SQL + """
+SELECT * FROM store_rows
+"""

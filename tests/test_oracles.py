@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from roomwise.operators import accounts, decode, fusion, model, quality
+from roomwise.operators import accounts, decode, fusion, model, quality, store
 from roomwise.plans import jobs
 
 TABLES = ["accounts", "login_attempts", "reset_requests", "verify_clicks", "session_events", "social_logins",
@@ -38,9 +38,22 @@ CASES = {
     "unregistered_rooms": quality.UNREGISTERED_ROOMS_SQL,
     "late_message_report": quality.LATE_MESSAGE_REPORT_SQL,
     "feed_coverage": quality.FEED_COVERAGE_SQL,
+    "snapshot_count": store.SNAPSHOT_COUNT_SQL,
+    "snapshot_completeness": store.SNAPSHOT_COMPLETENESS_SQL,
+    "history_page_summary": store.HISTORY_PAGE_SUMMARY_SQL,
 }
 
 
+def test_store_measures_match_duckdb(spark, tables):
+    """The stored measures (everything but the model's is_occupied) against DuckDB."""
+    folder, con = tables
+    got = jobs.upsert_minute_store(spark, folder).drop("is_occupied")
+    got = sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(store.UPSERT_MINUTE_STORE_MEASURES_SQL).fetchall()),
+                  key=repr)
+    assert got == want
+
+
 def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
