@@ -314,3 +314,65 @@ SELECT j.identity_id,
        j.acc_id AS account_id
 FROM j LEFT JOIN firsts f ON j.email = f.email
 """
+
+# White space removed around typed values, and the email rule, in DuckDB's regular
+# expressions (Java's \s also covers the vertical tab, which RE2's \s does not).
+_WS_SQL = r"[\t\n\x{0B}\f\r \p{Z}\x{85}\x{1C}-\x{1F}]"
+_STRIP_SQL = "regexp_replace({x}, '^" + _WS_SQL + "+|" + _WS_SQL + "+$', '', 'g')"
+_VALID_EMAIL_SQL = (
+    "(length({x}) - length(replace({x}, '@', '')) = 1"
+    " AND regexp_matches(split_part({x}, '@', 1), '^[^@\\t\\n\\x{0B}\\f\\r \\p{Z}]+$')"
+    " AND regexp_matches(split_part({x}, '@', 2), '^[\\p{L}\\p{N}-]+(\\.[\\p{L}\\p{N}-]+)+$'))"
+)
+
+
+def _strip_sql(x: str) -> str:
+    return _STRIP_SQL.replace("{x}", x)
+
+
+def _valid_email_sql(x: str) -> str:
+    return _VALID_EMAIL_SQL.replace("{x}", x)
+
+
+VALIDATE_SIGNUPS_SQL = f"""
+WITH t AS (
+  SELECT request_id, requested_at, password_length, {_strip_sql("email")} AS te, {_strip_sql("username")} AS username
+  FROM signups),
+n AS (
+  SELECT *, CASE WHEN strpos(te, '@') > 0
+                 THEN regexp_extract(te, '(?s)^(.*@)', 1) || lower(regexp_extract(te, '(?s)@([^@]*)$', 1))
+                 ELSE te END AS email
+  FROM t),
+b AS (
+  SELECT n.*, list_filter([
+      CASE WHEN email IS NULL OR email = '' THEN 'email_missing' END,
+      CASE WHEN NOT (email IS NULL OR email = '') AND NOT coalesce({_valid_email_sql("email")}, false) THEN 'email_invalid' END,
+      CASE WHEN length(email) > 255 THEN 'email_too_long' END,
+      CASE WHEN username IS NULL OR username = '' THEN 'username_missing' END,
+      CASE WHEN length(username) > 255 THEN 'username_too_long' END,
+      CASE WHEN password_length IS NULL OR password_length < 6 OR password_length > 68 THEN 'password_length' END,
+      CASE WHEN email IN (SELECT email FROM accounts) THEN 'email_taken' END,
+      CASE WHEN username IN (SELECT username FROM accounts) THEN 'username_taken' END
+    ], lambda x: x IS NOT NULL) AS base
+  FROM n),
+fe AS (SELECT email, min((requested_at, request_id)) AS first FROM b WHERE len(base) = 0 AND email IS NOT NULL GROUP BY email),
+fu AS (SELECT username, min((requested_at, request_id)) AS first FROM b WHERE len(base) = 0 AND username IS NOT NULL GROUP BY username),
+e AS (
+  SELECT b.request_id, b.email, b.username, list_concat(b.base, list_filter([
+      CASE WHEN fe.first < (b.requested_at, b.request_id) THEN 'email_repeated' END,
+      CASE WHEN fu.first < (b.requested_at, b.request_id) THEN 'username_repeated' END], lambda x: x IS NOT NULL)) AS errors
+  FROM b LEFT JOIN fe ON fe.email = b.email LEFT JOIN fu ON fu.username = b.username)
+SELECT request_id, email, username, errors, len(errors) = 0 AS accepted FROM e
+"""
+
+LOGIN_OUTCOMES_SQL = f"""
+WITH a AS (SELECT attempt_id, credentials_ok, {_strip_sql("email")} AS email FROM login_attempts)
+SELECT a.attempt_id, acc.id AS account_id, CASE
+    WHEN a.email IS NULL OR a.email = '' OR NOT coalesce({_valid_email_sql("a.email")}, false) THEN 'invalid_request'
+    WHEN acc.id IS NOT NULL AND acc.auth_provider <> 'email' THEN 'other_provider'
+    WHEN acc.id IS NULL OR NOT a.credentials_ok THEN 'bad_credentials'
+    WHEN NOT acc.is_active THEN 'disabled'
+    WHEN NOT acc.is_verified THEN 'unverified'
+    ELSE 'success' END AS outcome
+FROM a LEFT JOIN accounts acc ON acc.email = a.email
+"""

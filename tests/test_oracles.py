@@ -7,14 +7,16 @@ import os
 import duckdb
 import pytest
 
-from roomwise.operators import accounts, decode, fusion, model, quality, store
+from roomwise.operators import accounts, analytics, decode, devices, fusion, model, quality, store
 from roomwise.plans import jobs
 
 TABLES = ["accounts", "login_attempts", "reset_requests", "verify_clicks", "session_events", "social_logins",
-          "sensor_messages", "occupancy_training", "room_registry"]
+          "sensor_messages", "occupancy_training", "room_registry", "signups", "light_polls"]
 
 CASES = {
     "account_listing": accounts.ACCOUNT_LISTING_SQL,
+    "validate_signups": accounts.VALIDATE_SIGNUPS_SQL,
+    "login_outcomes": accounts.LOGIN_OUTCOMES_SQL,
     "failed_logins_per_email": accounts.FAILED_LOGINS_PER_EMAIL_SQL,
     "match_reset_requests": accounts.MATCH_RESET_REQUESTS_SQL,
     "email_case_clashes": accounts.EMAIL_CASE_CLASHES_SQL,
@@ -38,6 +40,9 @@ CASES = {
     "unregistered_rooms": quality.UNREGISTERED_ROOMS_SQL,
     "late_message_report": quality.LATE_MESSAGE_REPORT_SQL,
     "feed_coverage": quality.FEED_COVERAGE_SQL,
+    "device_poll_outcomes": devices.DEVICE_POLL_OUTCOMES_SQL,
+    "fresh_light_readings": devices.FRESH_LIGHT_READINGS_SQL,
+    "hourly_climate": analytics.HOURLY_CLIMATE_SQL,
     "snapshot_count": store.SNAPSHOT_COUNT_SQL,
     "snapshot_completeness": store.SNAPSHOT_COMPLETENESS_SQL,
     "history_page_summary": store.HISTORY_PAGE_SUMMARY_SQL,
