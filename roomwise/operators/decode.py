@@ -65,7 +65,8 @@ _FEED_SPECS = {
 def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Decode landed records of the device topics.
 
-    Output: topic, partition, offset, broker_ts, raw (body text) and DECODED_FIELDS; only the
+    Output: topic, partition, offset, broker_ts, value (message bytes), raw (body text) and
+    DECODED_FIELDS; columns a job does not use are pruned before the scan. Only the
     named topics are kept (all four by default) and the topic filter reaches the scan.
 
     Plan: one projection parses each body once with the schema of its topic (one
@@ -79,7 +80,7 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
     src = messages.where(F.col("topic").isin(topics))
     body = body_text(F.col("value"))
     parsed = src.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), body.alias("raw"),
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value", body.alias("raw"),
         *[(F.when(F.col("topic") == t, _parsed(body, _FEED_SPECS[t][0])) if len(topics) > 1
            else _parsed(body, _FEED_SPECS[t][0])).alias(f"p_{t}") for t in topics],
     )
@@ -109,7 +110,7 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
         any_topic(lambda j: is_unparsable(F.col("raw"), j)).alias("unparsable"),
     ]
     out = parsed.select(
-        "topic", "partition", "offset", "broker_ts", "raw", F.inline(F.array(F.struct(*fields))))
+        "topic", "partition", "offset", "broker_ts", "value", "raw", F.inline(F.array(F.struct(*fields))))
     return _finalise(out, [m for t in topics for m in _JSON_MEASURES.get(t, [])])
 
 

@@ -45,10 +45,15 @@ def message_verdicts(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason)
 
 
-def quarantine_bad_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Messages that cannot yield a usable reading, with the first failing rule and the raw text."""
+def quarantine_bad_messages(messages: DataFrame, registry: DataFrame, keep_bytes: bool = False) -> DataFrame:
+    """Messages that cannot yield a usable reading, with the first failing rule and the raw text.
+
+    With ``keep_bytes`` the original message bytes are kept too (``value``), so the
+    quarantine table can be replayed byte for byte.
+    """
     v = message_verdicts(messages, registry)
-    return v.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw")
+    cols = ["topic", "partition", "offset", "reason", "raw"] + (["value"] if keep_bytes else [])
+    return v.where(F.col("reason").isNotNull()).select(*cols)
 
 
 def known_room_split(messages: DataFrame, registry: DataFrame) -> DataFrame:

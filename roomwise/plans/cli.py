@@ -31,7 +31,7 @@ def fuse_job(args) -> None:
     m = sensor_messages(spark, args.tables)
     fusion.fuse_room_minutes(m).withColumn("date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(
         "date").parquet(f"{args.out}/fused_readings")
-    quality.quarantine_bad_messages(m, room_registry(spark, args.tables)).write.mode("overwrite").parquet(
+    quality.quarantine_bad_messages(m, room_registry(spark, args.tables), keep_bytes=True).write.mode("overwrite").parquet(
         f"{args.out}/quarantine")
 
 

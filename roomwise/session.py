@@ -51,6 +51,8 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; executors cannot share local folders")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="roomwise-")

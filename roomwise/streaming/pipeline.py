@@ -48,21 +48,28 @@ def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quaranti
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         verdicts = quality.message_verdicts(batch, registry)
         _write_batch(verdicts.select(*DECODED_COLUMNS), decoded_path, batch_id)
-        _write_batch(verdicts.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
-                     quarantine_path, batch_id)
+        _write_batch(verdicts.where(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "reason", "raw", "value"), quarantine_path, batch_id)
 
     w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def fused_stream(messages: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
-    """Four watermarked feed streams joined on (timestamp, room_id)."""
+def fused_stream(messages: DataFrame, lateness: str | None = LATENESS, dedupe: bool = False) -> DataFrame:
+    """Four watermarked feed streams joined on (timestamp, room_id).
+
+    With ``lateness=None`` no watermark is set and join state is unbounded (every late row
+    still joins). With ``dedupe`` each feed keeps only its first row per key within the
+    watermark, so repeated deliveries no longer multiply.
+    """
     decoded = decode_messages(messages)
     feeds = []
     for feed in S.FEEDS:
         f = keyed_readings(decoded.where(F.col("topic") == feed)).select(*S.KEY, *S.FEED_MEASURES[feed])
         if lateness:
             f = f.withWatermark("timestamp", lateness)
+        if dedupe:
+            f = f.dropDuplicatesWithinWatermark(S.KEY) if lateness else f.dropDuplicates(S.KEY)
         feeds.append(f)
     return fusion.fuse_feeds(*feeds)
 
