@@ -80,3 +80,12 @@ def write_device_feeds(feeds: DataFrame, out: str) -> None:
     # One task per minute writes that minute's single file.
     (temp.repartition("minute").sortWithinPartitions("minute", "").write.mode("overwrite")
      .option("header", "true").option("emptyValue", "").partitionBy("minute").csv(f"{out}/temperature"))
+
+
+def light_bodies(fresh: DataFrame) -> DataFrame:
+    """Light-topic messages for fresh device readings: topic, room_id, timestamp, poll_id, value."""
+    stamp = ("timestamp", format_instant(F.col("timestamp")), False)
+    measurement = json_object([stamp, ("light_level", F.col("light_level"), True)])
+    head = json_object([("room_id", F.col("room_id"), False)])
+    body = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"measurements":'), measurement, F.lit("}"))
+    return fresh.select(F.lit("light").alias("topic"), "room_id", "timestamp", "poll_id", body.alias("value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roomwise import schemas as S
 from roomwise.operators import accounts as A
 from roomwise.operators import analytics, devices, export, fusion, model, quality, store, thermo
-from roomwise.operators.decode import decode_feed, decode_messages
+from roomwise.operators.decode import decode_feed
 from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
 from roomwise.sources.tables import read_table, room_registry, sensor_messages

@@ -10,12 +10,10 @@ with a continuous trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomwise import schemas as S
 from roomwise.operators import devices
-from roomwise.operators.export import json_object
-from roomwise.functions.timestamps import format_instant
+from roomwise.operators.export import light_bodies
 from roomwise.plans.jobs import trained_model
 from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
@@ -82,12 +80,9 @@ def poll_light_devices(spark: SparkSession, base: str) -> DataFrame:
     """Fresh readings of the recorded device polls as light-topic messages (topic, room_id, value).
 
     Each room-minute's first qualifying poll is forwarded once, in the light feed's body
-    format, ready to be appended to the light topic.
+    format, ready to be appended to the light topic. The live poller is the
+    ``light_devices`` streaming source (``roomwise.sources.light_devices``) feeding
+    ``roomwise.streaming.pipeline.poll_devices``, which lands answers in this table's shape.
     """
     use_utc(spark)
-    fresh = devices.fresh_light_readings(read_table(spark, base, "light_polls"))
-    stamp = ("timestamp", format_instant(F.col("timestamp")), False)
-    measurement = json_object([stamp, ("light_level", F.col("light_level"), True)])
-    head = json_object([("room_id", F.col("room_id"), False)])
-    body = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"measurements":'), measurement, F.lit("}"))
-    return fresh.select(F.lit("light").alias("topic"), "room_id", "timestamp", "poll_id", body.alias("value"))
+    return light_bodies(devices.fresh_light_readings(read_table(spark, base, "light_polls")))

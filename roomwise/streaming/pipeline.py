@@ -145,3 +145,22 @@ def complete_minutes(fused: DataFrame, registry: DataFrame, out_path: str, check
     w = (complete_minutes_stream(fused, registry).writeStream.format("parquet").outputMode("append")
          .option("path", out_path).option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def poll_devices(polls: DataFrame, raw_path: str, light_topic_path: str, checkpoint: str,
+                 available_now: bool = False):
+    """Land every raw poll answer, then forward each room-minute's fresh reading once.
+
+    ``polls`` is the ``light_devices`` stream. Each batch appends its raw answers and the
+    light-topic bodies of its fresh readings; batch partitions make replays idempotent.
+    """
+    from roomwise.operators.devices import fresh_light_readings
+    from roomwise.operators.export import light_bodies
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, raw_path, batch_id)
+        fresh = fresh_light_readings(batch.sparkSession.read.parquet(raw_path).where(F.col("batch_id") == batch_id))
+        _write_batch(light_bodies(fresh), light_topic_path, batch_id)
+
+    w = polls.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
