@@ -5,6 +5,7 @@
     python -m roomwise.plans.cli store   --tables <dir> --model-dir <dir> --store <dir> --batch-id N
     python -m roomwise.plans.cli compact --store <dir>
     python -m roomwise.plans.cli live    --landing <dir> --tables <dir> --model-dir <dir> --work <dir> [--once]
+    python -m roomwise.plans.cli poll    --endpoint <url> --rooms a,b,c --work <dir>
 """
 
 from __future__ import annotations
@@ -73,6 +74,18 @@ def live_job(args) -> None:
     q.awaitTermination()
 
 
+def poll_job(args) -> None:
+    """Poll light devices every minute; land raw answers and forward fresh readings."""
+    from roomwise.sources.light_devices import LightDeviceSource
+
+    spark = build_session("roomwise-poll")
+    spark.dataSource.register(LightDeviceSource)
+    polls = (spark.readStream.format("light_devices").option("endpoint", args.endpoint).option("rooms", args.rooms)
+             .option("retries", str(args.retries)).option("retry_seconds", str(args.retry_seconds)).load())
+    w = args.work.rstrip("/")
+    pipeline.poll_devices(polls, f"{w}/light_polls", f"{w}/light_topic", f"{w}/checkpoint").awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     p = argparse.ArgumentParser(prog="roomwise")
@@ -102,6 +115,13 @@ def main(argv: list[str] | None = None) -> None:
     lv.add_argument("--work", required=True)
     lv.add_argument("--once", action="store_true")
     lv.set_defaults(fn=live_job)
+    pl = sub.add_parser("poll")
+    pl.add_argument("--endpoint", required=True)
+    pl.add_argument("--rooms", required=True)
+    pl.add_argument("--work", required=True)
+    pl.add_argument("--retries", type=int, default=12)
+    pl.add_argument("--retry-seconds", type=float, default=1.0)
+    pl.set_defaults(fn=poll_job)
     args = p.parse_args(argv)
     args.fn(args)
 
