@@ -14,9 +14,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on inputs that arrive in fewer splits than there are task slots.
+
+    Parsing message bodies is CPU-bound; a landing file with few row groups would leave
+    most cores idle. Large inputs already have many splits and are left as they are, so
+    this never adds a shuffle at scale. Round-robin repartitioning is made deterministic by
+    Spark (rows are sorted first), so a retried task sees the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def sensor_messages(spark: SparkSession, base: str) -> DataFrame:
     """Landed broker records of the four device topics (topic, partition, offset, timestamp, key, value)."""
-    return read_table(spark, base, "sensor_messages")
+    return spread(read_table(spark, base, "sensor_messages"))
 
 
 def room_registry(spark: SparkSession, base: str) -> DataFrame:
