@@ -98,14 +98,23 @@ def feed_coverage(messages: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
-    """Bodies delivered more than once on a topic (byte-identical), with count and delivery interval."""
-    g = messages.groupBy("topic", "value").agg(
+    """Bodies delivered more than once on a topic (byte-identical), with count and delivery interval.
+
+    Bodies are grouped by their SHA-256 digest, so the shuffle carries 32 bytes per message
+    instead of the body; only bodies that do repeat are fetched again (a semi-join against
+    the small set of repeated digests) to show their text.
+    """
+    keyed = messages.select("topic", F.sha2(F.col("value"), 256).alias("digest"), "timestamp", "value")
+    groups = keyed.groupBy("topic", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_delivery"),
         F.max("timestamp").alias("last_delivery"),
     ).where(F.col("copies") > 1)
-    return g.select("topic", F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
-                    "copies", "first_delivery", "last_delivery")
+    bodies = keyed.join(groups.select("topic", "digest"), ["topic", "digest"], "left_semi").groupBy(
+        "topic", "digest").agg(F.first("value").alias("value"))
+    return groups.join(bodies, ["topic", "digest"]).select(
+        "topic", F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
+        "copies", "first_delivery", "last_delivery")
 
 
 def _lateness_seconds():
