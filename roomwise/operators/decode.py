@@ -118,28 +118,56 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
 _JSON_MEASURES = {"co2": ["co2"], "humidity": ["humidity", "humidity_ratio"], "light": ["light_level"]}
 
 
+# A JSON value that is present and is neither a string nor null.
+_NON_TEXT = r'\s*:\s*(?!"|null\b)\S'
+# Text that Spark may have rendered from a non-string JSON value (number, boolean, object, array).
+_LOOKS_RENDERED = r"^(-?[0-9]|true$|false$|\{|\[)"
+
+
 def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
-    """Apply the two rules ``from_json`` alone does not give.
+    """Apply the rules ``from_json`` alone does not give.
 
+    * Text after the closing brace makes the body unparsable.
     * A body that does not parse yields no fields at all (the parser keeps top-level
       fields read before a failure inside a nested object).
+    * A number, boolean, object or array where text is expected (room_id, timestamp,
+      column1) is a wrong type: the field is null and the row corrupt. The parser renders
+      such values as text, so the body is only inspected when the field looks rendered or
+      is missing, which ordinary rows never are.
     * A quoted "NaN" or "Infinity" is text, not a number: it is nulled and marks the row
       corrupt. The check only runs when the value is NaN or infinite.
     """
+    raw, topic = F.col("raw"), F.col("topic")
+    trailing = F.coalesce(~raw.rlike(r"\}\s*$"), F.lit(True))
+    unparsable = F.col("unparsable") | trailing
+    json_key = topic.isin("co2", "humidity", "light")
+
+    def non_text(name: str) -> Column:
+        return raw.rlike(f'"{name}"' + _NON_TEXT)
+
+    bad_room = json_key & F.coalesce(F.col("room_id").rlike(_LOOKS_RENDERED) & non_text("room_id"), F.lit(False))
+    bad_ts = json_key & F.col("timestamp").isNull() & non_text("timestamp")
+    bad_line = (topic == "temperature") & F.col("temperature_in_fahrenheit").isNull() & non_text("column1")
     quoted = {}
     for m in measures:
         special = F.isnan(F.col(m)) | (F.abs(F.col(m)) == F.lit(float("inf")))
-        quoted[m] = F.coalesce(special & F.col("raw").rlike(rf'"{m}"\s*:\s*"'), F.lit(False))
-    any_quoted = F.lit(False)
+        quoted[m] = F.coalesce(special & raw.rlike(rf'"{m}"\s*:\s*"'), F.lit(False))
+    wrong = bad_room | bad_ts | bad_line
     for q in quoted.values():
-        any_quoted = any_quoted | q
+        wrong = wrong | q
     cols = []
     for c in decoded.columns:
         if c in ("timestamp", "room_id", *S.ALL_MEASURES):
-            keep = ~F.col("unparsable") & ~quoted[c] if c in quoted else ~F.col("unparsable")
+            keep = ~unparsable & ~bad_line
+            if c == "room_id":
+                keep = keep & ~bad_room
+            if c in quoted:
+                keep = keep & ~quoted[c]
             cols.append(F.when(keep, F.col(c)).alias(c))
         elif c == "corrupt":
-            cols.append((F.col("corrupt") | any_quoted).alias("corrupt"))
+            cols.append((F.col("corrupt") | trailing | F.coalesce(wrong, F.lit(False))).alias("corrupt"))
+        elif c == "unparsable":
+            cols.append(unparsable.alias("unparsable"))
         else:
             cols.append(F.col(c))
     return decoded.select(*cols)

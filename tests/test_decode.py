@@ -122,3 +122,42 @@ def test_truncated_nested_body_yields_no_fields(spark):
     # made-up truncated light message: the cut falls inside the nested measurement
     out = _decode(spark, "light", ['{"room_id": "site-1-kitchen", "measurements": {"timestamp": "2024-01-01T10:00:00", "li'])
     assert out[0].room_id is None and out[0].timestamp is None and out[0].corrupt
+
+
+def test_strict_json_rules_match_duckdb(spark, tmp_path):
+    """Made-up bodies with text after the object and non-text values where text is expected,
+    decoded by Spark and by the DuckDB statement of the same rules."""
+    import duckdb
+
+    from roomwise.operators.decode import DECODED_MESSAGES_SQL
+
+    bodies = [
+        ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": "k", "co2": 1.0} trailing'),
+        ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": 5, "co2": 1.0}'),
+        ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": "5", "co2": 1.0}'),
+        ("co2", '{"timestamp": 1704103200, "room_id": "k", "co2": 1.0}'),
+        ("co2", '{"timestamp": null, "room_id": null, "co2": 1.0}'),
+        ("humidity", '{"timestamp": "2024-01-01T10:00:00", "room_id": true, "humidity": 1, "humidity_ratio": 0.1}'),
+        ("light", '{"room_id": ["k"], "measurements": {"timestamp": "2024-01-01T10:00:00", "light_level": 1}}'),
+        ("light", '{"room_id": "k", "measurements": {"timestamp": 7, "light_level": 1}}'),
+        ("temperature", '{"column1": 5}'),
+        ("temperature", '{"column1": {"a": "0,2024-01-01T10:00:00,k,68"}}'),
+        ("temperature", '{"column1": "0,2024-01-01T10:00:00,k,68"}  '),
+        ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": "k", "co2": 1.0, "diag": "\\"room_id\\": 5"}'),
+    ]
+    rows = [record(t, b, i) for i, (t, b) in enumerate(bodies)]
+    df = messages(spark, rows)
+    got = {r.offset: r for r in decode_messages(df).collect()}
+    path = str(tmp_path / "m.parquet")
+    df.write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want = {r[2]: r for r in con.execute(DECODED_MESSAGES_SQL + """
+        SELECT topic, "partition", "offset", "timestamp", room_id, co2, humidity, light_level,
+               temperature_in_fahrenheit, corrupt, unparsable FROM decoded""").fetchall()}
+    assert set(got) == set(want)
+    for off, w in want.items():
+        g = got[off]
+        assert (g.timestamp, g.room_id, g.co2, g.humidity, g.light_level, g.temperature_in_fahrenheit,
+                g.corrupt, g.unparsable) == tuple(w[3:]), (bodies[off], w)
