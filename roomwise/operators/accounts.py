@@ -189,6 +189,39 @@ def assign_usernames(new_identities: DataFrame, accounts: DataFrame, checkpoint=
     raise RuntimeError("username assignment did not settle")
 
 
+ACCOUNT_COLUMNS = ["id", "username", "email", "is_verified", "is_active", "is_superuser", "is_admin", "is_staff",
+                   "created_at", "updated_at", "auth_provider"]
+
+
+def social_accounts(identities: DataFrame, accounts: DataFrame, checkpoint=None) -> DataFrame:
+    """Accounts to append for identities whose email is new: verified, active, with the
+    identity's provider and an assigned username. Ids follow the largest existing id."""
+    new = reconcile_social_logins(identities, accounts).where(F.col("outcome") == "new").select("identity_id")
+    ids = identities.join(new, "identity_id", "left_semi")
+    names = assign_usernames(ids, accounts, checkpoint=checkpoint)
+    max_id = accounts.agg(F.max("id")).scalar()
+    min_identity = identities.agg(F.min("identity_id")).scalar()
+    rows = ids.join(names.select("identity_id", "username"), "identity_id")
+    return rows.select(
+        (F.coalesce(max_id, F.lit(0)) + F.lit(1) + F.col("identity_id") - min_identity).cast("long").alias("id"),
+        "username", "email", F.lit(True).alias("is_verified"), F.lit(True).alias("is_active"),
+        F.lit(False).alias("is_superuser"), F.lit(False).alias("is_admin"), F.lit(False).alias("is_staff"),
+        F.col("seen_at").alias("created_at"), F.col("seen_at").alias("updated_at"),
+        F.col("provider").alias("auth_provider"),
+    )
+
+
+def verified_accounts(accounts: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The account table with ``is_verified`` (and ``updated_at`` of changed rows) updated."""
+    v = apply_verifications(accounts, clicks).select("id", F.col("is_verified").alias("_v"), "verified_now",
+                                                     "verified_at")
+    j = accounts.join(v, "id", "left")
+    return j.select(*[
+        F.coalesce(F.col("_v"), F.col("is_verified")).alias("is_verified") if c == "is_verified"
+        else F.when(F.col("verified_now"), F.col("verified_at")).otherwise(F.col("updated_at")).alias("updated_at")
+        if c == "updated_at" else F.col(c) for c in ACCOUNT_COLUMNS])
+
+
 def match_reset_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Reset requests whose trimmed email is an account's email, with that account's id."""
     r = requests.select("request_id", strip_space(F.col("email")).alias("email"))

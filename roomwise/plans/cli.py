@@ -6,6 +6,7 @@
     python -m roomwise.plans.cli compact --store <dir>
     python -m roomwise.plans.cli live    --landing <dir> --tables <dir> --model-dir <dir> --work <dir> [--once]
     python -m roomwise.plans.cli poll    --endpoint <url> --rooms a,b,c --work <dir>
+    python -m roomwise.plans.cli accounts {import,verify,social} --tables <dir> --out <dir>
 """
 
 from __future__ import annotations
@@ -86,6 +87,26 @@ def poll_job(args) -> None:
     pipeline.poll_devices(polls, f"{w}/light_polls", f"{w}/light_topic", f"{w}/checkpoint").awaitTermination()
 
 
+def accounts_job(args) -> None:
+    """Write a new version of the account table: imported sign-ups, applied verifications or
+    accounts created from social identities. No password or token is ever read or written."""
+    from roomwise.operators import accounts as A
+    from roomwise.session import scratch_dir
+
+    spark = build_session("roomwise-accounts")
+    acc = read_table(spark, args.tables, "accounts")
+    if args.action == "import":
+        out = A.import_accounts(acc, read_table(spark, args.tables, "signups"))
+    elif args.action == "verify":
+        out = A.verified_accounts(acc, read_table(spark, args.tables, "verify_clicks"))
+    else:
+        scratch_dir(spark, "usernames")
+        created = A.social_accounts(read_table(spark, args.tables, "social_logins"), acc,
+                                    checkpoint=lambda df: df.checkpoint())
+        out = acc.select(*A.ACCOUNT_COLUMNS).unionByName(created)
+    out.write.mode("overwrite").parquet(args.out)
+
+
 def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     p = argparse.ArgumentParser(prog="roomwise")
@@ -122,6 +143,11 @@ def main(argv: list[str] | None = None) -> None:
     pl.add_argument("--retries", type=int, default=12)
     pl.add_argument("--retry-seconds", type=float, default=1.0)
     pl.set_defaults(fn=poll_job)
+    ac = sub.add_parser("accounts")
+    ac.add_argument("action", choices=["import", "verify", "social"])
+    ac.add_argument("--tables", required=True)
+    ac.add_argument("--out", required=True)
+    ac.set_defaults(fn=accounts_job)
     args = p.parse_args(argv)
     args.fn(args)
 

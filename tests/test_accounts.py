@@ -111,3 +111,24 @@ def test_verifications_and_sessions(spark):
         "event_id bigint, session_id bigint, user_id bigint, kind string, at timestamp")
     act = A.active_sessions(ev).collect()
     assert [(r.session_id, r.user_id) for r in act] == [(11, 2)]
+
+
+def test_social_accounts_and_verified_table(spark, sf001):
+    from roomwise.sources.tables import read_table
+
+    acc = read_table(spark, sf001, "accounts")
+    ids = read_table(spark, sf001, "social_logins")
+    created = A.social_accounts(ids, acc).collect()
+    n_new = A.reconcile_social_logins(ids, acc).where("outcome = 'new'").count()
+    assert len(created) == n_new
+    existing_names = {r.username for r in acc.select("username").collect()}
+    existing_ids = {r.id for r in acc.select("id").collect()}
+    assert len({r.username for r in created}) == len(created)
+    assert not ({r.username for r in created} & existing_names)
+    assert not ({r.id for r in created} & existing_ids)
+    assert all(r.is_verified and r.auth_provider in ("google", "facebook", "twitter") for r in created)
+    clicks = read_table(spark, sf001, "verify_clicks")
+    table = A.verified_accounts(acc, clicks)
+    assert table.columns == A.ACCOUNT_COLUMNS and table.count() == acc.count()
+    flags = {r.id: r.is_verified for r in A.apply_verifications(acc, clicks).collect()}
+    assert all(flags[r.id] == r.is_verified for r in table.collect())
