@@ -22,7 +22,9 @@ def build_session(app: str = "roomwise", master: str | None = None, shuffle_part
 
     AQE stays on so that joins against small tables become broadcasts only once their
     measured size is under the threshold, skewed partitions are split, and shuffle
-    partitions are coalesced to the data actually produced.
+    partitions are coalesced to the data actually produced. Streaming state lives in
+    RocksDB (off-heap, spills to local disk, changelog checkpoints), so join and window
+    state can grow past executor memory.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -34,6 +36,9 @@ def build_session(app: str = "roomwise", master: str | None = None, shuffle_part
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
