@@ -4,16 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space removed around user-typed values: Unicode white space and separators.
-_EDGE_SPACE = r"^[\s\p{Z}\u0085\u001c-\u001f]+|[\s\p{Z}\u0085\u001c-\u001f]+$"
+_EDGE_SPACE = r"^[\s\p{Z}\u0085\u001c-\u001f]+|[\s\p{Z}\u0085\u001c-\u001f]+\z"
 
 # A decimal number as text: sign, digits with an optional fraction, optional exponent,
 # or the literal NaN; surrounding white space allowed.
-_DECIMAL = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
+_DECIMAL = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*\z"
 
 # Email rule: exactly one '@', a non-empty local part without white space, and a domain
 # of two or more dot-separated labels of letters, digits and hyphens.
-_EMAIL_LOCAL = r"^[^@\s\p{Z}]+$"
-_EMAIL_DOMAIN = r"^[\p{L}\p{N}-]+(\.[\p{L}\p{N}-]+)+$"
+_EMAIL_LOCAL = r"^[^@\s\p{Z}]+\z"
+_EMAIL_DOMAIN = r"^[\p{L}\p{N}-]+(\.[\p{L}\p{N}-]+)+\z"
 
 
 def strip_space(c: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: 'T' or one space between date and time, seconds required,
 # optional fraction, optional trailing 'Z'. Zone-less text means UTC.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -14,7 +14,7 @@ def parse_instant(text: Column) -> Column:
     The text is pinned to UTC by appending 'Z', so the result does not depend on
     the session time zone.
     """
-    pinned = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
+    pinned = F.concat(F.regexp_replace(text, "Z\\z", ""), F.lit("Z"))
     return F.when(text.rlike(ISO_INSTANT), pinned.try_cast("timestamp"))
 
 

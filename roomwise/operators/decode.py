@@ -121,7 +121,7 @@ _JSON_MEASURES = {"co2": ["co2"], "humidity": ["humidity", "humidity_ratio"], "l
 # A JSON value that is present and is neither a string nor null.
 _NON_TEXT = r'\s*:\s*(?!"|null\b)\S'
 # Text that Spark may have rendered from a non-string JSON value (number, boolean, object, array).
-_LOOKS_RENDERED = r"^(-?[0-9]|true$|false$|\{|\[)"
+_LOOKS_RENDERED = r"^(-?[0-9]|true\z|false\z|\{|\[)"
 
 
 def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
@@ -138,7 +138,7 @@ def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
       corrupt. The check only runs when the value is NaN or infinite.
     """
     raw, topic = F.col("raw"), F.col("topic")
-    trailing = F.coalesce(~raw.rlike(r"\}\s*$"), F.lit(True))
+    trailing = F.coalesce(~raw.rlike(r"\}\s*\z"), F.lit(True))
     unparsable = F.col("unparsable") | trailing
     json_key = topic.isin("co2", "humidity", "light")
 

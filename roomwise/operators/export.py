@@ -22,7 +22,7 @@ def json_object(fields: list[tuple[str, Column, bool]]) -> Column:
             text = _json_number(value)
         else:
             # to_json of a one-field struct escapes the string; strip the braces and name.
-            text = F.regexp_extract(F.to_json(F.struct(value.alias("v"))), r'^\{"v":(.*)\}$', 1)
+            text = F.regexp_extract(F.to_json(F.struct(value.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
         parts.append(F.when(value.isNotNull(), F.concat(F.lit(f'"{name}":'), text)))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 

@@ -34,7 +34,7 @@ def parse_thermo_lines(files: DataFrame) -> DataFrame:
     return csv.select("path", "line_number", f.alias("f")).select(
         "path",
         F.col("line_number").cast("int").alias("line_number"),
-        F.when(F.col("f.c0").rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(F.col("f.c0")).try_cast("int")).alias("row_index"),
+        F.when(F.col("f.c0").rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim(F.col("f.c0")).try_cast("int")).alias("row_index"),
         parse_instant(F.col("f.c1")).alias("timestamp"),
         F.col("f.c2").alias("room_id"),
         fahrenheit.alias("temperature_in_fahrenheit"),

@@ -40,7 +40,7 @@ def read_thermo_stream(spark: SparkSession, folder: str, clean_source: str | Non
     fahrenheit = decimal_or_null(F.col("temperature"))
     return raw.select(
         F.input_file_name().alias("path"),
-        F.when(F.col("row_index").rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim("row_index").try_cast("int")).alias("row_index"),
+        F.when(F.col("row_index").rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim("row_index").try_cast("int")).alias("row_index"),
         parse_instant(F.col("timestamp")).alias("timestamp"),
         F.col("room_id"),
         fahrenheit.alias("temperature_in_fahrenheit"),

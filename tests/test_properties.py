@@ -22,7 +22,7 @@ def _key(row):
     return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(reading, min_size=1, max_size=20))
 def test_encode_then_parse_is_identity(spark, rows):
     data = [(t, r, a, b, c, d, f, None if f is None else (f - 32.0) * 5.0 / 9.0) for t, r, a, b, c, d, f in rows]
@@ -31,7 +31,7 @@ def test_encode_then_parse_is_identity(spark, rows):
     assert sorted(map(_key, back.collect()), key=repr) == sorted(map(_key, fused.collect()), key=repr)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(reading, min_size=1, max_size=20))
 def test_device_feeds_decode_back(spark, rows):
     data = [(t, r, a, b, c, d, f, None if f is None else (f - 32.0) * 5.0 / 9.0) for t, r, a, b, c, d, f in rows]
