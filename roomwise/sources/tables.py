@@ -22,8 +22,12 @@ def spread(df: DataFrame) -> DataFrame:
     this never adds a shuffle at scale. Round-robin repartitioning is made deterministic by
     Spark (rows are sorted first), so a retried task sees the same rows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the scan's splits keep the input as it is
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def sensor_messages(spark: SparkSession, base: str) -> DataFrame:
