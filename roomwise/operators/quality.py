@@ -32,7 +32,7 @@ def _missing_measure():
     return F.coalesce(*[F.when(F.col("topic") == f, ~usable_measures(f)) for f in S.FEEDS])
 
 
-def message_verdicts(messages: DataFrame, registry: DataFrame) -> DataFrame:
+def checked_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Every decoded message with ``reason``: the first rule it fails, null when usable."""
     d = with_registration(decode_messages(messages), registry)
     reason = (
@@ -51,7 +51,7 @@ def quarantine_bad_messages(messages: DataFrame, registry: DataFrame, keep_bytes
     With ``keep_bytes`` the original message bytes are kept too (``value``), so the
     quarantine table can be replayed byte for byte.
     """
-    v = message_verdicts(messages, registry)
+    v = checked_messages(messages, registry)
     cols = ["topic", "partition", "offset", "reason", "raw"] + (["value"] if keep_bytes else [])
     return v.where(F.col("reason").isNotNull()).select(*cols)
 

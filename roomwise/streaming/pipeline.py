@@ -46,9 +46,9 @@ def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quaranti
            checkpoint: str, available_now: bool = True):
     """Decode the landed stream; append decoded rows and quarantined messages."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts = quality.message_verdicts(batch, registry)
-        _write_batch(verdicts.select(*DECODED_COLUMNS), decoded_path, batch_id)
-        _write_batch(verdicts.where(F.col("reason").isNotNull()).select(
+        checked = quality.checked_messages(batch, registry)
+        _write_batch(checked.select(*DECODED_COLUMNS), decoded_path, batch_id)
+        _write_batch(checked.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "raw", "value"), quarantine_path, batch_id)
 
     w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -105,10 +105,10 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
     spark = messages.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts = quality.message_verdicts(batch, registry)
-        _write_batch(verdicts.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
+        checked = quality.checked_messages(batch, registry)
+        _write_batch(checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
                      rejects_path, batch_id)
-        usable = verdicts.where(F.col("reason").isNull()).select(
+        usable = checked.where(F.col("reason").isNull()).select(
             "topic", "partition", "offset", "broker_ts", *S.KEY, *S.ALL_MEASURES, F.lit(False).alias("unparsable"),
             F.lit(False).alias("corrupt")).withColumn("date", F.to_date("timestamp"))
         # The feed log is partitioned by reading date: the look-up of touched keys below

@@ -59,7 +59,7 @@ def test_login_outcomes(spark):
 
 
 def _serial_usernames(identities, taken):
-    """Brute-force reference: one identity at a time, first free candidate."""
+    """Brute-force check: one identity at a time, first free candidate."""
     used, out = set(taken), {}
     for iid, name, seen in sorted(identities, key=lambda r: (r[2], r[0])):
         base = name.replace(" ", "").lower()
