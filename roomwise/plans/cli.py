@@ -1,6 +1,6 @@
 """Command-line entry points with typed arguments.
 
-    python -m roomwise.plans.cli fuse    --tables <dir> --out <dir>
+    python -m roomwise.plans.cli fuse    --tables <dir> --out <dir> [--backfill]
     python -m roomwise.plans.cli train   --data <dir> [--save] [--model-dir <dir>]
     python -m roomwise.plans.cli store   --tables <dir> --model-dir <dir> --store <dir> --batch-id N
     python -m roomwise.plans.cli compact --store <dir>
@@ -28,11 +28,17 @@ log = logging.getLogger("roomwise")
 
 
 def fuse_job(args) -> None:
-    """Fused readings and quarantined messages from the landed topics."""
+    """Fused readings and quarantined messages from the landed topics; with ``--backfill`` the
+    recent window (light from device polls, temperature from file drops) is appended too."""
+    from roomwise.plans.jobs import backfill_recent_window
+
     spark = build_session("roomwise-fuse")
     m = sensor_messages(spark, args.tables)
     fusion.fuse_room_minutes(m).withColumn("date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(
         "date").parquet(f"{args.out}/fused_readings")
+    if args.backfill:
+        backfill_recent_window(spark, args.tables).withColumn("date", F.to_date("timestamp")).write.mode(
+            "append").partitionBy("date").parquet(f"{args.out}/fused_readings")
     quality.quarantine_bad_messages(m, room_registry(spark, args.tables), keep_bytes=True).write.mode("overwrite").parquet(
         f"{args.out}/quarantine")
 
@@ -114,6 +120,7 @@ def main(argv: list[str] | None = None) -> None:
     f = sub.add_parser("fuse")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
+    f.add_argument("--backfill", action="store_true")
     f.set_defaults(fn=fuse_job)
     t = sub.add_parser("train")
     t.add_argument("--data", required=True)
