@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
+from roomwise.operators.fusion import FUSE_ROOM_MINUTES_SQL
 
 log = logging.getLogger(__name__)
 
@@ -191,3 +192,28 @@ SELECT tp, fp, fn,
        CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
 FROM c
 """
+
+# DuckDB statements of the scorability check and the feature table, built on the fusion
+# statement over ``sensor_messages``.
+
+SCORABLE_SPLIT_SQL = f"""
+WITH f AS ({FUSE_ROOM_MINUTES_SQL})
+SELECT *, CASE
+  WHEN room_id IS NULL OR room_id = '' THEN 'missing_room'
+  WHEN temperature_in_celsius IS NULL OR humidity IS NULL OR light_level IS NULL OR co2 IS NULL
+       OR humidity_ratio IS NULL THEN 'missing_feature'
+  WHEN isnan(temperature_in_celsius) OR isnan(humidity) OR isnan(light_level) OR isnan(co2)
+       OR isnan(humidity_ratio) THEN 'nan_feature'
+END AS reason
+FROM f
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH t AS ({VALIDATE_TRAINING_ROWS_SQL}), s AS ({SCORABLE_SPLIT_SQL})
+SELECT 'training' AS source, [Temperature, Humidity, Light, CO2, HumidityRatio] AS features,
+       CAST(Occupancy AS INTEGER) AS label
+FROM t WHERE reason IS NULL
+UNION ALL
+SELECT 'fused', [temperature_in_celsius, humidity, light_level, co2, humidity_ratio], CAST(NULL AS INTEGER)
+FROM s WHERE reason IS NULL
+"""

@@ -43,6 +43,8 @@ CASES = {
     "device_poll_outcomes": devices.DEVICE_POLL_OUTCOMES_SQL,
     "fresh_light_readings": devices.FRESH_LIGHT_READINGS_SQL,
     "hourly_climate": analytics.HOURLY_CLIMATE_SQL,
+    "scorable_split": model.SCORABLE_SPLIT_SQL,
+    "assemble_features": model.ASSEMBLE_FEATURES_SQL,
     "snapshot_count": store.SNAPSHOT_COUNT_SQL,
     "snapshot_completeness": store.SNAPSHOT_COMPLETENESS_SQL,
     "history_page_summary": store.HISTORY_PAGE_SUMMARY_SQL,
