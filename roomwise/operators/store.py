@@ -244,3 +244,45 @@ GROUP BY s.site_id
 UPSERT_MINUTE_STORE_MEASURES_SQL = STORE_ROWS_SQL + """
 SELECT * FROM store_rows
 """
+
+# The model-free parts of the dashboard views (everything except is_occupied).
+MINUTE_ROOM_COUNTS_SQL = STORE_ROWS_SQL + """,
+m AS (SELECT site_id, "timestamp", count(*) AS room_count FROM store_rows GROUP BY site_id, "timestamp")
+"""
+
+LATEST_STATE_STATUS_SQL = MINUTE_ROOM_COUNTS_SQL + """,
+newest AS (SELECT site_id, max("timestamp") AS ts FROM m GROUP BY site_id)
+SELECT s.site_id,
+       CASE WHEN n.ts IS NULL THEN 'no_data' WHEN m.room_count = 4 THEN 'ready' ELSE 'not_ready' END AS status,
+       n.ts AS "timestamp"
+FROM (SELECT DISTINCT site_id FROM room_registry) s
+LEFT JOIN newest n ON n.site_id = s.site_id
+LEFT JOIN m ON m.site_id = n.site_id AND m."timestamp" = n.ts
+"""
+
+LATEST_COMPLETE_MINUTES_SQL = MINUTE_ROOM_COUNTS_SQL + """
+SELECT site_id, max("timestamp") AS "timestamp", 4 AS room_count FROM m WHERE room_count = 4 GROUP BY site_id
+"""
+
+HISTORY_PAGE_POSITIONS_SQL = MINUTE_ROOM_COUNTS_SQL + """
+SELECT site_id, position, "timestamp", room_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY "timestamp" DESC) AS position FROM m)
+WHERE position > 30 AND position <= 60
+"""
+
+SITE_DAILY_COUNTS_SQL = MINUTE_ROOM_COUNTS_SQL + """,
+days AS (
+  SELECT site_id, CAST("timestamp" AS DATE) AS day, count(*) AS minutes,
+         count(*) FILTER (WHERE room_count = 4) AS complete_minutes, sum(room_count) AS room_minutes
+  FROM m GROUP BY site_id, CAST("timestamp" AS DATE)),
+rooms AS (
+  SELECT site_id, CAST("timestamp" AS DATE) AS day, count(DISTINCT room_id) AS rooms
+  FROM store_rows GROUP BY site_id, CAST("timestamp" AS DATE))
+SELECT d.site_id, d.day, d.minutes, d.complete_minutes, r.rooms, d.room_minutes
+FROM days d JOIN rooms r ON r.site_id = d.site_id AND r.day = d.day
+"""
+
+HOURLY_STORED_MINUTES_SQL = STORE_ROWS_SQL + """
+SELECT site_id, room_id, date_trunc('hour', "timestamp") AS hour, count(*) AS minutes
+FROM store_rows GROUP BY site_id, room_id, date_trunc('hour', "timestamp")
+"""

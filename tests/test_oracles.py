@@ -87,3 +87,25 @@ def test_query_matches_duckdb(spark, tables, name):
     got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, folder).collect()), key=repr)
     want = sorted((tuple(_norm(v) for v in r) for r in con.execute(CASES[name]).fetchall()), key=repr)
     assert got == want
+
+
+VIEW_CASES = {
+    "latest_state": (["site_id", "status", "timestamp"], store.LATEST_STATE_STATUS_SQL),
+    "latest_complete_state": (["site_id", "timestamp", "room_count"], store.LATEST_COMPLETE_MINUTES_SQL),
+    "history_page": (["site_id", "position", "timestamp", "room_count"], store.HISTORY_PAGE_POSITIONS_SQL),
+    "minute_snapshots": (["site_id", "timestamp", "room_count"],
+                         store.MINUTE_ROOM_COUNTS_SQL + ' SELECT site_id, "timestamp", room_count FROM m'),
+    "site_daily_summary": (["site_id", "day", "minutes", "complete_minutes", "rooms", "room_minutes"],
+                           store.SITE_DAILY_COUNTS_SQL),
+    "occupancy_share_by_hour": (["site_id", "room_id", "hour", "minutes"], store.HOURLY_STORED_MINUTES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(VIEW_CASES))
+def test_view_without_occupancy_matches_duckdb(spark, tables, name):
+    folder, con = tables
+    cols, sql = VIEW_CASES[name]
+    got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, folder).select(*cols).collect()),
+                 key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+    assert got == want
