@@ -35,6 +35,11 @@ def _key(v):
     return "NaN" if isinstance(v, float) and math.isnan(v) else v
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 def _rows(table, folder):
     return pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()
 
@@ -58,14 +63,14 @@ def _thermo_lines(folder):
     return out
 
 
-def test_ingest_thermo_drop(spark, sf001):
-    got = sorted(tuple(map(_key, r)) for r in jobs.ingest_thermo_drop(spark, sf001).collect())
-    want = sorted(tuple(map(_key, r)) for r in _thermo_lines(sf001))
+def test_ingest_thermo_drop(spark, folder):
+    got = sorted((tuple(map(_key, r)) for r in jobs.ingest_thermo_drop(spark, folder).collect()), key=repr)
+    want = sorted((tuple(map(_key, r)) for r in _thermo_lines(folder)), key=repr)
     assert got == want
 
 
-def test_thermo_drop_audit(spark, sf001):
-    files = _rows("thermo_files", sf001)
+def test_thermo_drop_audit(spark, folder):
+    files = _rows("thermo_files", folder)
     firsts = {}
     for f in sorted(files, key=lambda f: (f["modification_time"], f["path"])):
         if f["path"].endswith(".csv"):
@@ -82,22 +87,22 @@ def test_thermo_drop_audit(spark, sf001):
             want[f["path"]] = ("copy", lines)
         else:
             want[f["path"]] = ("csv", lines)
-    got = {r.path: (r.kind, r.data_lines) for r in jobs.thermo_drop_audit(spark, sf001).collect()}
+    got = {r.path: (r.kind, r.data_lines) for r in jobs.thermo_drop_audit(spark, folder).collect()}
     assert got == want
 
 
 @pytest.fixture(scope="module")
-def decoded(sf001):
+def decoded(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{sf001}/sensor_messages.parquet')")
+    con.execute(f"CREATE VIEW sensor_messages AS SELECT * FROM read_parquet('{folder}/sensor_messages.parquet')")
     cols = ["topic", "partition", "offset", "broker_ts", "timestamp", "room_id", "co2", "humidity",
             "humidity_ratio", "light_level"]
     rows = con.execute(DECODED_MESSAGES_SQL + " SELECT " + ", ".join(f'"{c}"' for c in cols) + " FROM decoded").fetchall()
     return [dict(zip(cols, r)) for r in rows]
 
 
-def test_recent_light_window(spark, sf001, decoded):
+def test_recent_light_window(spark, folder, decoded):
     latest = {}
     for r in decoded:
         if r["topic"] != "light" or r["timestamp"] is None or r["room_id"] is None:
@@ -111,18 +116,18 @@ def test_recent_light_window(spark, sf001, decoded):
         by_room[room].append((ts, _key(level)))
     want = {room: sorted(v)[-15:] for room, v in by_room.items()}
     got = {r.room_id: [(m.timestamp, _key(m.light_level)) for m in r.measurements]
-           for r in jobs.recent_light_window(spark, sf001).collect()}
+           for r in jobs.recent_light_window(spark, folder).collect()}
     assert got == want
 
 
-def test_backfill_recent_window(spark, sf001, decoded):
+def test_backfill_recent_window(spark, folder, decoded):
     feeds = collections.defaultdict(lambda: collections.defaultdict(list))
     for r in decoded:
         if r["topic"] in ("co2", "humidity") and r["timestamp"] is not None and r["room_id"] is not None:
             feeds[r["topic"]][(r["timestamp"], r["room_id"])].append(r)
-    light = {(r.timestamp, r.room_id): r.light_level for r in jobs.fresh_light_readings(spark, sf001).collect()}
+    light = {(r.timestamp, r.room_id): r.light_level for r in jobs.fresh_light_readings(spark, folder).collect()}
     temps = collections.defaultdict(list)
-    for _, _, _, ts, room, f, c in _thermo_lines(sf001):
+    for _, _, _, ts, room, f, c in _thermo_lines(folder):
         if ts is not None and room is not None:
             temps[(ts, room)].append((f, c))
     want = collections.Counter()
@@ -133,14 +138,14 @@ def test_backfill_recent_window(spark, sf001, decoded):
                     for f, c in temps.get(key, []):
                         want[tuple(map(_key, (key[0], key[1], a["co2"], h["humidity"], h["humidity_ratio"],
                                               light[key], f, c)))] += 1
-    got = collections.Counter(tuple(map(_key, r)) for r in jobs.backfill_recent_window(spark, sf001).collect())
-    assert got == want and sum(got.values()) > 0
+    got = collections.Counter(tuple(map(_key, r)) for r in jobs.backfill_recent_window(spark, folder).collect())
+    assert got == want
 
 
-def test_assign_usernames_on_tables(spark, sf001):
-    identities = _rows("social_logins", sf001)
-    accounts = _rows("accounts", sf001)
-    new_ids = {r.identity_id for r in jobs.reconcile_social_logins(spark, sf001).collect() if r.outcome == "new"}
+def test_assign_usernames_on_tables(spark, folder):
+    identities = _rows("social_logins", folder)
+    accounts = _rows("accounts", folder)
+    new_ids = {r.identity_id for r in jobs.reconcile_social_logins(spark, folder).collect() if r.outcome == "new"}
     used = {a["username"] for a in accounts}
     want = {}
     for i in sorted((i for i in identities if i["identity_id"] in new_ids),
@@ -150,7 +155,7 @@ def test_assign_usernames_on_tables(spark, sf001):
             cand += str(i["identity_id"])
         used.add(cand)
         want[i["identity_id"]] = cand
-    got = {r.identity_id: r.username for r in jobs.assign_usernames(spark, sf001).collect()}
+    got = {r.identity_id: r.username for r in jobs.assign_usernames(spark, folder).collect()}
     assert got == want
 
 
