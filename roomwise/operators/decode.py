@@ -24,10 +24,6 @@ def fahrenheit_to_celsius(f: Column) -> Column:
     return (f - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
 
 
-def _parsed(body: Column, schema) -> Column:
-    return parse_body(body, schema)
-
-
 def _fields_co2(j: Column) -> dict:
     return {"timestamp": j["timestamp"], "room_id": j["room_id"], "co2": j["co2"]}
 
@@ -81,8 +77,8 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
     body = body_text(F.col("value"))
     parsed = src.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value", body.alias("raw"),
-        *[(F.when(F.col("topic") == t, _parsed(body, _FEED_SPECS[t][0])) if len(topics) > 1
-           else _parsed(body, _FEED_SPECS[t][0])).alias(f"p_{t}") for t in topics],
+        *[(F.when(F.col("topic") == t, parse_body(body, _FEED_SPECS[t][0])) if len(topics) > 1
+           else parse_body(body, _FEED_SPECS[t][0])).alias(f"p_{t}") for t in topics],
     )
     per_topic = {t: _FEED_SPECS[t][1](F.col(f"p_{t}")) for t in topics}
 

@@ -202,6 +202,7 @@ def trained_model(spark: SparkSession, base: str):
 
 
 def train_occupancy_model(spark: SparkSession, base: str) -> DataFrame:
+    """Sizes of the two sides and the held-out class-1 scores of the saved forest."""
     return trained_model(spark, base)[2]
 
 
@@ -228,6 +229,7 @@ def _scored_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_minute_store(spark: SparkSession, base: str) -> DataFrame:
+    """The store's rows: registered rooms, last usable delivery per feed, scored by the saved model."""
     return _scored_store(spark, base)
 
 
