@@ -46,10 +46,14 @@ def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quaranti
            checkpoint: str, available_now: bool = True):
     """Decode the landed stream; append decoded rows and quarantined messages."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = quality.checked_messages(batch, registry)
-        _write_batch(checked.select(*DECODED_COLUMNS), decoded_path, batch_id)
-        _write_batch(checked.where(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "reason", "raw", "value"), quarantine_path, batch_id)
+        # Both outputs come from one decode of the batch (kept for the two writes only).
+        checked = quality.checked_messages(batch, registry).persist()
+        try:
+            _write_batch(checked.select(*DECODED_COLUMNS), decoded_path, batch_id)
+            _write_batch(checked.where(F.col("reason").isNotNull()).select(
+                "topic", "partition", "offset", "reason", "raw", "value"), quarantine_path, batch_id)
+        finally:
+            checked.unpersist()
 
     w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -105,7 +109,13 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
     spark = messages.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = quality.checked_messages(batch, registry)
+        checked = quality.checked_messages(batch, registry).persist()
+        try:
+            _store_batch(checked, batch_id)
+        finally:
+            checked.unpersist()
+
+    def _store_batch(checked: DataFrame, batch_id: int) -> None:
         _write_batch(checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
                      rejects_path, batch_id)
         usable = checked.where(F.col("reason").isNull()).select(
