@@ -118,9 +118,15 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
     def _store_batch(checked: DataFrame, batch_id: int) -> None:
         _write_batch(checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
                      rejects_path, batch_id)
-        usable = checked.where(F.col("reason").isNull()).select(
-            "topic", "partition", "offset", "broker_ts", *S.KEY, *S.ALL_MEASURES, F.lit(False).alias("unparsable"),
-            F.lit(False).alias("corrupt")).withColumn("date", F.to_date("timestamp"))
+        # Only the last usable delivery per topic and key can matter later, so the batch
+        # logs one row per (topic, key) instead of every repeat.
+        order = F.struct("broker_ts", "partition", "offset")
+        usable = (checked.where(F.col("reason").isNull())
+                  .groupBy("topic", *S.KEY)
+                  .agg(F.max_by(F.struct("partition", "offset", "broker_ts", *S.ALL_MEASURES), order).alias("v"))
+                  .select("topic", *S.KEY, "v.*")
+                  .withColumn("unparsable", F.lit(False)).withColumn("corrupt", F.lit(False))
+                  .withColumn("date", F.to_date("timestamp")))
         # The feed log is partitioned by reading date: the look-up of touched keys below
         # prunes it to the dates this batch touched (dynamic partition pruning).
         (usable.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
