@@ -28,6 +28,10 @@ def read_thermo_stream(spark: SparkSession, folder: str, clean_source: str | Non
                        archive_dir: str | None = None) -> DataFrame:
     """Typed readings from CSV files landing in ``folder`` (subfolders included)."""
     r = (spark.readStream.schema(THERMO_CSV)
+         # Thermostats name files by ISO time, so names contain colons; the checksumming
+         # local file system cannot open them, the raw one can (other schemes are unaffected).
+         .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+         .option("fs.file.impl.disable.cache", "true")
          .option("header", "true")
          .option("pathGlobFilter", "*.csv")
          .option("recursiveFileLookup", "true")

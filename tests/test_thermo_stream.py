@@ -8,11 +8,11 @@ def test_csv_drop_stream_reads_csv_once(spark):
     work = scratch_dir(spark, "t-thermo")
     landing = os.path.join(work, "drops", "site-a")
     os.makedirs(landing)
-    with open(os.path.join(landing, "2024-01-01T10-00-00.csv"), "w") as f:
+    with open(os.path.join(landing, "2024-01-01T10:00:00.csv"), "w") as f:
         f.write(',timestamp,room_id,temperature\n0,2024-01-01T10:00:00,kitchen,68.0\n1,2024-01-01T10:00:00,bedroom,"32"\n')
     with open(os.path.join(landing, "notes.txt"), "w") as f:
         f.write("not data\n")
-    with open(os.path.join(landing, "2024-01-01T10-01-00.csv.part"), "w") as f:
+    with open(os.path.join(landing, "2024-01-01T10:01:00.csv.part"), "w") as f:
         f.write(",timestamp,room_id,temperature\n0,2024-01-01T10:01:00,kitchen,1\n")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     for _ in range(2):  # the second run finds nothing new
