@@ -79,9 +79,9 @@ def fused_stream(messages: DataFrame, lateness: str | None = LATENESS, dedupe: b
 
 
 def fuse(messages: DataFrame, fused_path: str, checkpoint: str, lateness: str | None = LATENESS,
-         available_now: bool = True):
+         available_now: bool = True, dedupe: bool = False):
     """Append fused rows as all four feeds of a room-minute arrive."""
-    w = (fused_stream(messages, lateness).writeStream.format("parquet").outputMode("append")
+    w = (fused_stream(messages, lateness, dedupe).writeStream.format("parquet").outputMode("append")
          .option("path", fused_path).option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
