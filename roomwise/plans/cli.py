@@ -75,7 +75,8 @@ def live_job(args) -> None:
     spark = build_session("roomwise-live")
     fitted = model.load_model(args.model_dir)
     w = args.work.rstrip("/")
-    q = pipeline.score_and_store(read_landed_stream(spark, args.landing), room_registry(spark, args.tables), fitted,
+    q = pipeline.score_and_store(read_landed_stream(spark, args.landing, args.glob), room_registry(spark, args.tables),
+                                 fitted,
                                  f"{w}/feed_log", f"{w}/store", f"{w}/rejects", f"{w}/checkpoint",
                                  available_now=args.once)
     q.awaitTermination()
@@ -142,6 +143,7 @@ def main(argv: list[str] | None = None) -> None:
     lv.add_argument("--model-dir", required=True)
     lv.add_argument("--work", required=True)
     lv.add_argument("--once", action="store_true")
+    lv.add_argument("--glob", default="*.parquet", help="names of landed record files in the landing folder")
     lv.set_defaults(fn=live_job)
     pl = sub.add_parser("poll")
     pl.add_argument("--endpoint", required=True)
