@@ -3,7 +3,7 @@
     python -m roomwise.plans.cli fuse    --tables <dir> --out <dir> [--backfill]
     python -m roomwise.plans.cli train   --data <dir> [--save] [--model-dir <dir>]
     python -m roomwise.plans.cli store   --tables <dir> --model-dir <dir> --store <dir> --batch-id N
-    python -m roomwise.plans.cli compact --store <dir>
+    python -m roomwise.plans.cli compact --store <dir> [--feed-log <dir>]
     python -m roomwise.plans.cli live    --landing <dir> --tables <dir> --model-dir <dir> --work <dir> [--once]
     python -m roomwise.plans.cli poll    --endpoint <url> --rooms a,b,c --work <dir>
     python -m roomwise.plans.cli accounts {import,verify,social} --tables <dir> --out <dir>
@@ -66,8 +66,11 @@ def store_job(args) -> None:
 
 
 def compact_job(args) -> None:
+    """Compact the minute store (and the live job's feed log when given)."""
     spark = build_session("roomwise-compact")
-    log.info("published generation %d", minute_store.compact(spark, args.store))
+    log.info("published store generation %d", minute_store.compact(spark, args.store))
+    if args.feed_log:
+        log.info("published feed-log generation %d", pipeline.compact_feed_log(spark, args.feed_log))
 
 
 def live_job(args) -> None:
@@ -136,6 +139,7 @@ def main(argv: list[str] | None = None) -> None:
     s.set_defaults(fn=store_job)
     c = sub.add_parser("compact")
     c.add_argument("--store", required=True)
+    c.add_argument("--feed-log")
     c.set_defaults(fn=compact_job)
     lv = sub.add_parser("live")
     lv.add_argument("--landing", required=True)

@@ -55,6 +55,21 @@ def _gen_path(root: str, gen: int) -> str:
     return f"{root.rstrip('/')}/gen={gen}"
 
 
+def generation_path(spark: SparkSession, root: str) -> str:
+    """The folder of the newest committed generation under ``root`` (writers append there)."""
+    return _gen_path(root, current_generation(spark, root))
+
+
+def publish_generation(spark: SparkSession, root: str, rows: DataFrame, partition_by: list[str]) -> int:
+    """Write ``rows`` as the next generation under ``root`` and make it current atomically."""
+    gen = current_generation(spark, root) + 1
+    target = _gen_path(root, gen)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    fs, p = _fs(spark, f"{target}/{_MARKER}")
+    fs.create(p, True).close()
+    return gen
+
+
 def write_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
     """Upsert one batch of store rows (columns of ``S.STORE_COLUMNS``)."""
     out = rows.select(*S.STORE_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn(
@@ -83,14 +98,10 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
 
 def compact(spark: SparkSession, root: str) -> int:
     """Rewrite the current generation as one batch in a new generation and publish it."""
-    gen = current_generation(spark, root)
     resolved = resolve(read_versions(spark, root))
     last_batch = resolved.agg(F.max("batch_id")).first()[0]
-    target = _gen_path(root, gen + 1)
     out = resolved.drop("batch_id").withColumn("batch_id", F.lit(int(last_batch or 0)).cast("long")).withColumn(
         "date", F.to_date("timestamp"))
     # Range partitioning balances output files even when one day holds most rows.
-    out.repartitionByRange("date", "site_id", "timestamp").write.mode("overwrite").partitionBy("batch_id", "date").parquet(target)
-    fs, p = _fs(spark, f"{target}/{_MARKER}")
-    fs.create(p, True).close()
-    return gen + 1
+    return publish_generation(spark, root, out.repartitionByRange("date", "site_id", "timestamp"),
+                              ["batch_id", "date"])

@@ -129,11 +129,12 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
                   .withColumn("date", F.to_date("timestamp")))
         # The feed log is partitioned by reading date: the look-up of touched keys below
         # prunes it to the dates this batch touched (dynamic partition pruning).
+        log_path = minute_store.generation_path(spark, feed_log)
         (usable.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(feed_log))
+         .partitionBy("date", "batch_id").parquet(log_path))
         touched = usable.select(*S.KEY, "date").distinct()
-        log = spark.read.parquet(feed_log).where(F.col("batch_id") <= batch_id)
+        log = spark.read.parquet(log_path).where(F.col("batch_id") <= batch_id)
         history = log.join(touched, [*S.KEY, "date"], "left_semi")
         rows = resolve_readings(history, registry)
         minute_store.write_batch(spark, store_root, model.score_readings(fitted, rows), batch_id)
@@ -142,6 +143,19 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def compact_feed_log(spark: SparkSession, feed_log: str) -> int:
+    """Keep only each (topic, key)'s last usable delivery in a new, atomically published
+    generation of the live store's feed log; later batches append to it."""
+    versions = spark.read.parquet(minute_store.generation_path(spark, feed_log))
+    order = F.struct("broker_ts", "partition", "offset")
+    cols = [c for c in versions.columns if c not in ("topic", *S.KEY, "date", "batch_id")]
+    last = (versions.groupBy("topic", *S.KEY, "date")
+            .agg(F.max_by(F.struct(*cols), order).alias("v"), F.max("batch_id").alias("batch_id"))
+            .select("topic", *S.KEY, "v.*", "date", "batch_id"))
+    return minute_store.publish_generation(spark, feed_log, last.repartitionByRange("date", "room_id"),
+                                           ["date", "batch_id"])
+
+
 def complete_minutes_stream(fused: DataFrame, registry: DataFrame, n_rooms: int = 4) -> DataFrame:
     """Per site and minute window: emitted once when closed, if exactly ``n_rooms`` rooms reported.
 
