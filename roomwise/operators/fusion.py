@@ -55,6 +55,13 @@ def fuse_room_minutes(messages: DataFrame) -> DataFrame:
     return fuse_feeds(*[feed_readings(messages, f) for f in S.FEEDS])
 
 
+def fuse_decoded(decoded: DataFrame) -> DataFrame:
+    """Fusion over an already decoded table (for example the one the ingest stream writes,
+    partitioned by topic): each feed reads only its own topic, with no parsing at all."""
+    feeds = [keyed_readings(decoded.where(F.col("topic") == f)).select(*S.KEY, *S.FEED_MEASURES[f]) for f in S.FEEDS]
+    return fuse_feeds(*feeds)
+
+
 # --- resolution by last delivery -------------------------------------------------------
 
 def _delivery_order() -> Column:

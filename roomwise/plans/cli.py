@@ -34,7 +34,9 @@ def fuse_job(args) -> None:
 
     spark = build_session("roomwise-fuse")
     m = sensor_messages(spark, args.tables)
-    fusion.fuse_room_minutes(m).withColumn("date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(
+    fused = (fusion.fuse_decoded(pipeline.read_decoded(spark, args.decoded)) if args.decoded
+             else fusion.fuse_room_minutes(m))
+    fused.withColumn("date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(
         "date").parquet(f"{args.out}/fused_readings")
     if args.backfill:
         backfill_recent_window(spark, args.tables).withColumn("date", F.to_date("timestamp")).write.mode(
@@ -125,6 +127,7 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
     f.add_argument("--backfill", action="store_true")
+    f.add_argument("--decoded", help="decoded table written by the ingest stream; fuse it instead of parsing again")
     f.set_defaults(fn=fuse_job)
     t = sub.add_parser("train")
     t.add_argument("--data", required=True)

@@ -40,7 +40,7 @@ def stream_ingest_topics(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_dir(spark, "ingest")
     _run(pipeline.ingest(_stream(spark, base), room_registry(spark, base), f"{work}/decoded",
                          f"{work}/quarantine", f"{work}/checkpoint"))
-    return pipeline.read_output(spark, f"{work}/decoded").select(*pipeline.DECODED_COLUMNS)
+    return pipeline.read_decoded(spark, f"{work}/decoded")
 
 
 def stream_fuse_room_minutes(spark: SparkSession, base: str) -> DataFrame:

@@ -31,10 +31,10 @@ LATENESS = "15 minutes"
 DECODED_COLUMNS = ["topic", "partition", "offset", "timestamp", "room_id", *S.ALL_MEASURES, "corrupt"]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
@@ -42,6 +42,11 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def read_decoded(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded table written by ``ingest`` (columns of DECODED_COLUMNS)."""
+    return read_output(spark, path).select(*DECODED_COLUMNS)
+
+
 def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quarantine_path: str,
            checkpoint: str, available_now: bool = True):
     """Decode the landed stream; append decoded rows and quarantined messages."""
@@ -49,7 +54,8 @@ def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quaranti
         # Both outputs come from one decode of the batch (kept for the two writes only).
         checked = quality.checked_messages(batch, registry).persist()
         try:
-            _write_batch(checked.select(*DECODED_COLUMNS), decoded_path, batch_id)
+            # Partitioned by topic: jobs reading one feed prune the other three.
+            _write_batch(checked.select(*DECODED_COLUMNS), decoded_path, batch_id, ("topic",))
             _write_batch(checked.where(F.col("reason").isNotNull()).select(
                 "topic", "partition", "offset", "reason", "raw", "value"), quarantine_path, batch_id)
         finally:
