@@ -20,6 +20,7 @@ def messages(spark, rows):
     return spark.createDataFrame(rows, S.LANDED_RECORD)
 
 
+# Readings built here are made up for the tests.
 def reading(room, ts="2024-01-01T10:00:00", co2=720.5, humidity=27.25, ratio=0.0045, light=430.0, fahrenheit=68.0, idx=0):
     """The four feed bodies of one room-minute."""
     return {

@@ -13,6 +13,7 @@ def _accounts(spark, rows):
 
 
 def test_signup_rules(spark):
+    # made-up accounts and registration requests (no real addresses)
     acc = _accounts(spark, [(1, "taken", "taken@example.com", True, True, "email")])
     s = [
         (1, None, None, None, False, T),
@@ -46,6 +47,7 @@ def test_signup_rules(spark):
 
 
 def test_login_outcomes(spark):
+    # made-up accounts and login attempts
     acc = _accounts(spark, [(1, "s", "s@x.com", True, True, "google"), (2, "u", "u@x.com", False, True, "email"),
                             (3, "v", "v@x.com", True, True, "email"), (4, "d", "d@x.com", True, False, "email")])
     att = spark.createDataFrame(

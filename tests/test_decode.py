@@ -17,6 +17,7 @@ def _decode(spark, feed, bodies):
 
 
 def test_co2_types_and_corruption(spark):
+    # made-up message bodies, including deliberately broken and mistyped ones
     out = _decode(spark, "co2", [
         {**BASE, "co2": 712.4},
         {**BASE, "co2": 475},
@@ -50,6 +51,7 @@ def test_co2_types_and_corruption(spark):
 
 
 def test_temperature_lines(spark):
+    # made-up CSV lines, including malformed ones
     out = _decode(spark, "temperature", [
         {"column1": "0,2024-01-01T10:00:00,kitchen,32"},
         {"column1": "1,2024-01-01T10:00:00,kitchen,68.0"},
@@ -84,6 +86,7 @@ def test_light_measurement_shapes(spark):
 
 
 def test_quarantine_reasons(spark):
+    # made-up messages, one per failing rule
     reg = spark.createDataFrame([("kitchen", "home")], "room_id string, site_id string")
     rows = [
         record("co2", "{broken", 0),
@@ -102,6 +105,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_invalid_utf8_is_replaced(spark):
+    # made-up body with an invalid UTF-8 byte
     rows = [("co2", 0, 0, None, None, b'{"room_id": "k\xff"}')]
     d = decode_messages(messages(spark, rows)).collect()[0]
     assert "�" in d.raw

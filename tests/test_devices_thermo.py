@@ -17,6 +17,7 @@ def _m(minute, level=1.0):
 
 
 def test_fresh_readings_and_outcomes(spark):
+    # made-up device answers, including error pages and stale readings
     rows = [
         _poll(1, "k", T, 200, [_m(0, 5.0)]),                          # fresh
         _poll(2, "k", T + dt.timedelta(seconds=20), 200, [_m(0, 6.0)]),  # fresh, later: not forwarded
@@ -48,6 +49,7 @@ def test_recent_window_keeps_last_fifteen(spark):
 
 
 def test_thermo_files(spark):
+    # made-up thermostat files, including empty, partial and corrupted ones
     base = b",timestamp,room_id,temperature\n"
     files = [
         ("s3a://b/drops/s/2024-01-01T10:00:00.csv", T, base + b'0,2024-01-01T10:00:00,k,68.0\n1,2024-01-01T10:00:00,b,"68.0"\n\n'),
