@@ -127,6 +127,11 @@ def device_poll_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return devices.device_poll_outcomes(read_table(spark, base, "light_polls"))
 
 
+def poll_latency_by_room(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return devices.poll_latency_by_room(read_table(spark, base, "light_polls"))
+
+
 def recent_light_window(spark: SparkSession, base: str) -> DataFrame:
     return devices.recent_light_window(_messages(spark, base))
 

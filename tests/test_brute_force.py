@@ -187,3 +187,33 @@ def test_compaction_keeps_the_resolved_store(spark, sf001):
     store = jobs.upsert_minute_store(spark, sf001).drop("is_occupied")
     assert sorted(map(lambda r: tuple(map(_key, r)), compacted.collect()), key=repr) == \
         sorted(map(lambda r: tuple(map(_key, r)), store.collect()), key=repr)
+
+
+def test_poll_latency_by_room(spark, folder):
+    polls = _rows("light_polls", folder)
+    minutes = collections.defaultdict(list)
+    for p in polls:
+        at = p["polled_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        minutes[(p["room_id"], at.replace(second=0, microsecond=0))].append((at, p))
+    stats = collections.defaultdict(list)
+    for (room, minute), items in minutes.items():
+        fresh = []
+        for at, p in items:
+            try:
+                body = json.loads(p["body"]) if p["status_code"] == 200 and p["body"] else None
+                last = body["measurements"][-1] if isinstance(body, dict) and body.get("measurements") else None
+                ts = _instant(last.get("timestamp")) if isinstance(last, dict) else None
+            except (ValueError, TypeError, AttributeError):
+                ts = None
+            if ts is not None and ts == minute:
+                fresh.append(at)
+        if fresh:
+            stats[room].append((len(items), (min(fresh) - minute).total_seconds()))
+    got = {r.room_id: r for r in jobs.poll_latency_by_room(spark, folder).collect()}
+    assert set(got) == set(stats)
+    for room, v in stats.items():
+        r = got[room]
+        assert r.fresh_minutes == len(v)
+        assert abs(r.polls_per_minute - sum(n for n, _ in v) / len(v)) < 1e-9
+        assert abs(r.max_delay_s - max(d for _, d in v)) < 1e-6
+        assert abs(r.mean_delay_s - sum(d for _, d in v) / len(v)) < 1e-6
