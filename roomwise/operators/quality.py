@@ -207,3 +207,33 @@ FROM decoded
 WHERE "timestamp" IS NOT NULL AND room_id IN (SELECT room_id FROM room_registry)
 GROUP BY room_id, topic
 """
+
+
+def feed_freshness(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registered room and feed: newest reading, newest delivery, and whole minutes the feed
+    trails the newest reading of any feed — a stale-device report.
+
+    The newest reading overall is a scalar subquery over the per-room result, so only the small
+    aggregated table is scanned twice.
+    """
+    d = decode_messages(messages).where(F.col("timestamp").isNotNull()).select("topic", "room_id", "timestamp",
+                                                                               "broker_ts")
+    d = d.join(registry.select("room_id").distinct(), "room_id", "left_semi")
+    g = d.groupBy("room_id", "topic").agg(F.max("timestamp").alias("last_reading"),
+                                          F.max("broker_ts").alias("last_delivery"))
+    newest = g.agg(F.max("last_reading")).scalar()
+    behind = F.floor((F.unix_micros(newest) - F.unix_micros(F.col("last_reading"))) / F.lit(60_000_000)).cast("long")
+    return g.select("room_id", "topic", "last_reading", "last_delivery", behind.alias("minutes_behind"))
+
+
+# DuckDB statement of ``feed_freshness``.
+FEED_FRESHNESS_SQL = DECODED_MESSAGES_SQL + """,
+g AS (
+  SELECT room_id, topic, max("timestamp") AS last_reading, max(broker_ts) AS last_delivery
+  FROM decoded WHERE "timestamp" IS NOT NULL AND room_id IN (SELECT room_id FROM room_registry)
+  GROUP BY room_id, topic)
+SELECT room_id, topic, last_reading, last_delivery,
+       CAST(floor((epoch_us((SELECT max(last_reading) FROM g)) - epoch_us(last_reading)) / 60000000) AS BIGINT)
+         AS minutes_behind
+FROM g
+"""

@@ -99,6 +99,10 @@ def feed_coverage(spark: SparkSession, base: str) -> DataFrame:
     return quality.feed_coverage(_messages(spark, base), room_registry(spark, base))
 
 
+def feed_freshness(spark: SparkSession, base: str) -> DataFrame:
+    return quality.feed_freshness(_messages(spark, base), room_registry(spark, base))
+
+
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return quality.duplicate_deliveries(_messages(spark, base))
 

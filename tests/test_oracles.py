@@ -40,6 +40,7 @@ CASES = {
     "unregistered_rooms": quality.UNREGISTERED_ROOMS_SQL,
     "late_message_report": quality.LATE_MESSAGE_REPORT_SQL,
     "feed_coverage": quality.FEED_COVERAGE_SQL,
+    "feed_freshness": quality.FEED_FRESHNESS_SQL,
     "device_poll_outcomes": devices.DEVICE_POLL_OUTCOMES_SQL,
     "fresh_light_readings": devices.FRESH_LIGHT_READINGS_SQL,
     "hourly_climate": analytics.HOURLY_CLIMATE_SQL,
