@@ -9,6 +9,8 @@ with a continuous trigger.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomwise import schemas as S
@@ -29,8 +31,28 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
     return read_landed_stream(spark, base, MESSAGES_FILE)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start new streaming queries with ``n`` state partitions (default: the task slots).
+
+    A stateful query splits its state into ``spark.sql.shuffle.partitions`` stores, fixed by
+    the checkpoint at its first start; every micro-batch touches all of them. A session
+    tuned for large batch shuffles would give a new stream far more stores than it has task
+    slots, so the setting is sized to the slots while the query is created and restored after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run(spark: SparkSession, start) -> None:
+    with state_partitions(spark):
+        query = start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -38,15 +60,15 @@ def _run(query) -> None:
 def stream_ingest_topics(spark: SparkSession, base: str) -> DataFrame:
     """All messages decoded once each; quarantined messages written beside them."""
     work = scratch_dir(spark, "ingest")
-    _run(pipeline.ingest(_stream(spark, base), room_registry(spark, base), f"{work}/decoded",
-                         f"{work}/quarantine", f"{work}/checkpoint"))
+    _run(spark, lambda: pipeline.ingest(_stream(spark, base), room_registry(spark, base), f"{work}/decoded",
+                                        f"{work}/quarantine", f"{work}/checkpoint"))
     return pipeline.read_decoded(spark, f"{work}/decoded")
 
 
 def stream_fuse_room_minutes(spark: SparkSession, base: str) -> DataFrame:
     """Fused rows emitted by the watermarked stream join."""
     work = scratch_dir(spark, "fuse")
-    _run(pipeline.fuse(_stream(spark, base), f"{work}/fused", f"{work}/checkpoint"))
+    _run(spark, lambda: pipeline.fuse(_stream(spark, base), f"{work}/fused", f"{work}/checkpoint"))
     return spark.read.schema(S.FUSED).parquet(f"{work}/fused")
 
 
@@ -54,8 +76,8 @@ def stream_score(spark: SparkSession, base: str) -> DataFrame:
     """The fused stream scored by the saved model."""
     _, fitted, _ = trained_model(spark, base)
     work = scratch_dir(spark, "score")
-    fused = pipeline.fused_stream(_stream(spark, base))
-    _run(pipeline.score(fused, fitted, f"{work}/scored", f"{work}/rejects", f"{work}/checkpoint"))
+    _run(spark, lambda: pipeline.score(pipeline.fused_stream(_stream(spark, base)), fitted, f"{work}/scored",
+                                       f"{work}/rejects", f"{work}/checkpoint"))
     return pipeline.read_output(spark, f"{work}/scored")
 
 
@@ -63,16 +85,17 @@ def stream_score_and_store(spark: SparkSession, base: str) -> DataFrame:
     """The live job from messages to the minute store; returns the store's content."""
     _, fitted, _ = trained_model(spark, base)
     work = scratch_dir(spark, "live")
-    _run(pipeline.score_and_store(_stream(spark, base), room_registry(spark, base), fitted,
-                                  f"{work}/feed_log", f"{work}/store", f"{work}/rejects", f"{work}/checkpoint"))
+    _run(spark, lambda: pipeline.score_and_store(_stream(spark, base), room_registry(spark, base), fitted,
+                                                 f"{work}/feed_log", f"{work}/store", f"{work}/rejects",
+                                                 f"{work}/checkpoint"))
     return minute_store.read_store(spark, f"{work}/store")
 
 
 def stream_complete_minutes(spark: SparkSession, base: str) -> DataFrame:
     """Closed site-minutes with exactly four rooms, emitted once each."""
     work = scratch_dir(spark, "complete")
-    fused = pipeline.fused_stream(_stream(spark, base))
-    _run(pipeline.complete_minutes(fused, room_registry(spark, base), f"{work}/minutes", f"{work}/checkpoint"))
+    _run(spark, lambda: pipeline.complete_minutes(pipeline.fused_stream(_stream(spark, base)), room_registry(spark, base),
+                                                  f"{work}/minutes", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/minutes")
 
 
