@@ -174,3 +174,30 @@ FROM keyed GROUP BY "timestamp", room_id
 HAVING NOT (bool_or(topic = 'co2') AND bool_or(topic = 'humidity') AND bool_or(topic = 'light')
             AND bool_or(topic = 'temperature'))
 """
+
+
+def late_drop_impact(messages: DataFrame, limit_seconds: int = 15 * 60) -> DataFrame:
+    """Per payload hour: fused rows, and how many have a source message delivered more than
+    ``limit_seconds`` after its reading — rows a stream with that lateness may drop."""
+    def feed(f: str) -> DataFrame:
+        d = keyed_readings(decode_messages(messages, [f]))
+        late = (F.unix_micros("broker_ts") - F.unix_micros("timestamp")) > F.lit(limit_seconds * 1_000_000)
+        return d.select(*S.KEY, late.alias(f"late_{f}"))
+
+    fused = fuse([feed(f) for f in S.FEEDS])
+    any_late = reduce(lambda a, b: a | b, [F.col(f"late_{f}") for f in S.FEEDS])
+    return fused.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("fused_rows"), F.count_if(any_late).alias("at_risk_rows"))
+
+
+LATE_DROP_IMPACT_SQL = _KEYED_SQL + """,
+flagged AS (SELECT *, epoch_us(broker_ts) - epoch_us("timestamp") > 15 * 60 * 1000000 AS late FROM keyed)
+SELECT date_trunc('hour', c."timestamp") AS hour, count(*) AS fused_rows,
+       count(*) FILTER (WHERE c.late OR h.late OR l.late OR t.late) AS at_risk_rows
+FROM flagged c
+JOIN flagged h ON h."timestamp" = c."timestamp" AND h.room_id = c.room_id AND h.topic = 'humidity'
+JOIN flagged l ON l."timestamp" = c."timestamp" AND l.room_id = c.room_id AND l.topic = 'light'
+JOIN flagged t ON t."timestamp" = c."timestamp" AND t.room_id = c.room_id AND t.topic = 'temperature'
+WHERE c.topic = 'co2'
+GROUP BY 1
+"""

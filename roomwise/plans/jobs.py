@@ -63,6 +63,10 @@ def partial_room_minutes(spark: SparkSession, base: str) -> DataFrame:
     return fusion.partial_room_minutes(_messages(spark, base))
 
 
+def late_drop_impact(spark: SparkSession, base: str) -> DataFrame:
+    return fusion.late_drop_impact(_messages(spark, base))
+
+
 def backfill_recent_window(spark: SparkSession, base: str) -> DataFrame:
     """CO2 and humidity from the topics, light from device polls, temperature from file drops."""
     m = _messages(spark, base)

@@ -35,6 +35,7 @@ CASES = {
     "fuse_room_minutes": fusion.FUSE_ROOM_MINUTES_SQL,
     "dedupe_last_write": fusion.DEDUPE_LAST_WRITE_SQL,
     "partial_room_minutes": fusion.PARTIAL_ROOM_MINUTES_SQL,
+    "late_drop_impact": fusion.LATE_DROP_IMPACT_SQL,
     "quarantine_bad_messages": quality.QUARANTINE_BAD_MESSAGES_SQL,
     "known_room_split": quality.KNOWN_ROOM_SPLIT_SQL,
     "unregistered_rooms": quality.UNREGISTERED_ROOMS_SQL,
