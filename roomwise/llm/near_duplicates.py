@@ -35,10 +35,11 @@ from roomwise.session import scratch_dir
 
 SHINGLE = 5
 BANDS, ROWS = 40, 4
-REGISTERS = BANDS * ROWS
+BANDED = BANDS * ROWS
+REGISTERS = 480
 BASE, LEVELS = 1.001, 65_534
 BLOCK = 256
-MARGIN = 0.12
+MARGIN = 0.07
 
 _RNG = np.random.default_rng(75)
 _FLIP = _RNG.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -110,7 +111,7 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
 
 def band_keys(sketches: pa.Array) -> pa.Array:
     """For each sketch one key a band."""
-    rows = np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, BANDS, ROWS).astype(np.uint64)
+    rows = np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, REGISTERS)[:, :BANDED].reshape(-1, BANDS, ROWS).astype(np.uint64)
     packed = (rows << (np.arange(ROWS, dtype=np.uint64) * np.uint64(16))).sum(axis=2, dtype=np.uint64)
     keys = W.mix(packed ^ W.mix(np.arange(1, BANDS + 1, dtype=np.uint64)))
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel().view(np.int64)))
@@ -136,6 +137,7 @@ def likely_pairs(least: float):
         i, j = np.nonzero(near)
         if not len(i):
             return []
+        rows_a, rows_b = rows_a[:, :BANDED], rows_b[:, :BANDED]
         agree = (rows_a[i] == rows_b[j]).reshape(-1, BANDS, ROWS).all(axis=2)
         band = agree.argmax(axis=1)
         packed = (rows_a[i].reshape(-1, BANDS, ROWS)[np.arange(len(i)), band].astype(np.uint64) << (np.arange(ROWS, dtype=np.uint64) * np.uint64(16))).sum(axis=1, dtype=np.uint64)

@@ -55,7 +55,7 @@ def test_estimates_are_close():
         a, b = np.sort(pool[:1000]), np.sort(np.append(pool[:shared], pool[1000 : 1600]))
         rows = N.registers(np.concatenate([a, b]), np.array([0, 1000, 1600 + shared]))
         found = N.similarity(rows[:1], rows[1:], np.array([1000.0]), np.array([600.0 + shared]))[0, 0]
-        assert abs(found - shared / 1600) < 0.12
+        assert abs(found - shared / 1600) < 0.07
 
 
 def test_sketches_of_blocks_of_any_size_agree(monkeypatch):
