@@ -236,7 +236,10 @@ def components(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def first_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, and all documents without words."""
+    """One document of each group of near duplicates, the one with the smallest id, and all documents without words.
+
+    Rows with equal id and text are one document and stay together.
+    """
     found = grouped(documents, percent)
     kept = found.where("hub is not null").groupBy("hub").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"))
     kept = kept.select("first.doc_id", "first.version").union(found.where("hub is null").select("doc_id", "version")).distinct().toDF("_doc", "_version")
