@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
 
+_ORDINARY = r"\A\s*\{[^{}]*(?:\{[^{}]*\}[^{}]*)?\}\s*\z"
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
@@ -27,7 +28,7 @@ def parse_body(body: Column, schema: T.StructType) -> Column:
     return F.from_json(
         body,
         with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
 
 
@@ -36,13 +37,30 @@ def is_corrupt(parsed: Column) -> Column:
     return parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
 
 
+def is_one_object(body: Column) -> Column:
+    """True for a body that is one complete JSON object and nothing else.
+
+    The parser stops after the first object. Inside an array it has to read the whole body.
+    """
+    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(_ANY_OBJECT), {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False))
+
+
 def is_unparsable(body: Column, parsed: Column) -> Column:
     """True when the body is not one complete JSON object.
 
-    Only corrupt bodies are parsed a second time (as a generic object), to tell a syntax
-    error apart from a field of the wrong type.
+    Ordinary bodies hold braces around the object and around one nested object at most, so a
+    look at their shape is enough. Only others are parsed a second time.
     """
-    return F.when(~is_corrupt(parsed), F.lit(False)).otherwise(F.from_json(body, _ANY_OBJECT).isNull())
+    odd = is_corrupt(parsed) | ~body.rlike(_ORDINARY)
+    return F.when(~odd, F.lit(False)).otherwise(~is_one_object(body))
+
+
+def is_text(body: Column, field: str) -> Column:
+    """Whether the field at a JSON path is text, null or missing; null for bodies that variants cannot hold."""
+    value = F.try_parse_json(body)
+    kind = F.schema_of_variant(F.try_variant_get(value, field, "variant"))
+    return F.when(value.isNotNull(), F.coalesce(kind.isin("STRING", "VOID"), F.lit(True)))
 
 
 def body_text(value: Column) -> Column:

@@ -155,8 +155,7 @@ def username_base(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, " ", ""))
 
 
-def assign_usernames(new_identities: DataFrame, accounts: DataFrame, checkpoint=None,
-                     max_rounds: int = 1000) -> DataFrame:
+def assign_usernames(new_identities: DataFrame, accounts: DataFrame, checkpoint=None) -> DataFrame:
     """A free username for each identity creating an account: base, base+id, base+id+id, ...
 
     Identities are served in (seen_at, identity_id) order: each takes its first candidate
@@ -172,7 +171,7 @@ def assign_usernames(new_identities: DataFrame, accounts: DataFrame, checkpoint=
         "identity_id", username_base(F.col("name")).alias("base"),
         F.col("identity_id").cast("string").alias("_s"),
         F.struct("seen_at", "identity_id").alias("_prio"), F.lit(0).alias("k"))
-    for _ in range(max_rounds):
+    while True:
         prop = state.withColumn("cand", F.concat(F.col("base"), F.repeat(F.col("_s"), F.col("k"))))
         prop = prop.join(taken, "cand", "left")
         best = prop.where(F.col("_taken").isNull()).groupBy("cand").agg(F.min("_prio").alias("_best"))
@@ -186,7 +185,6 @@ def assign_usernames(new_identities: DataFrame, accounts: DataFrame, checkpoint=
         state = nxt.select("identity_id", "base", "_s", "_prio", "k")
         if losers == 0:
             return nxt.select("identity_id", "base", F.col("cand").alias("username"))
-    raise RuntimeError("username assignment did not settle")
 
 
 ACCOUNT_COLUMNS = ["id", "username", "email", "is_verified", "is_active", "is_superuser", "is_admin", "is_staff",

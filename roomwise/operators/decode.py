@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.functions.json import body_text, is_corrupt, is_unparsable, parse_body
+from roomwise.functions.json import body_text, is_corrupt, is_text, is_unparsable, parse_body
 from roomwise.functions.text import decimal_or_null
 from roomwise.functions.timestamps import parse_instant
 
@@ -139,7 +139,8 @@ def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
     json_key = topic.isin("co2", "humidity", "light")
 
     def non_text(name: str) -> Column:
-        return raw.rlike(f'"{name}"' + _NON_TEXT)
+        field = F.when(topic == "light", is_text(raw, f"$.measurements.{name}")).otherwise(is_text(raw, f"$.{name}")) if name == "timestamp" else is_text(raw, f"$.{name}")
+        return F.coalesce(~field, raw.rlike(f'"{name}"' + _NON_TEXT))
 
     bad_room = json_key & F.coalesce(F.col("room_id").rlike(_LOOKS_RENDERED) & non_text("room_id"), F.lit(False))
     bad_ts = json_key & F.col("timestamp").isNull() & non_text("timestamp")
@@ -161,7 +162,7 @@ def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
                 keep = keep & ~quoted[c]
             cols.append(F.when(keep, F.col(c)).alias(c))
         elif c == "corrupt":
-            cols.append((F.col("corrupt") | trailing | F.coalesce(wrong, F.lit(False))).alias("corrupt"))
+            cols.append((F.col("corrupt") | unparsable | F.coalesce(wrong, F.lit(False))).alias("corrupt"))
         elif c == "unparsable":
             cols.append(unparsable.alias("unparsable"))
         else:

@@ -4,7 +4,6 @@ class-1 metrics and scoring of fused readings. Everything runs in the JVM (MLlib
 from __future__ import annotations
 
 import logging
-import os
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
+from roomwise.sources.batch_log import exists
 from roomwise.operators.fusion import FUSE_ROOM_MINUTES_SQL
 
 log = logging.getLogger(__name__)
@@ -142,7 +142,7 @@ def save_model(model: RandomForestClassificationModel, path: str) -> None:
 
 def load_model(path: str) -> RandomForestClassificationModel:
     """Load a saved model; scoring refuses to start without one."""
-    if path.startswith("/") and not os.path.exists(path):
+    if not exists(SparkSession.active(), path):
         raise FileNotFoundError(f"no saved occupancy model at {path}")
     return RandomForestClassificationModel.load(path)
 

@@ -13,7 +13,7 @@ CSV_SUFFIX = ".csv"
 # Fields of one thermostat CSV line: row index, timestamp, room, degrees Fahrenheit.
 _LINE_SCHEMA = "c0 STRING, c1 STRING, c2 STRING, c3 STRING"
 # An empty CSV field is read as an empty string, never as null.
-_CSV_OPTIONS = {"nullValue": "\u0000", "mode": "PERMISSIVE"}
+_CSV_OPTIONS = {"nullValue": "\u0000", "mode": "PERMISSIVE", "escape": '"'}
 
 
 def _lines(content: Column) -> Column:
@@ -21,7 +21,7 @@ def _lines(content: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.trim(line) == ""
+    return line.rlike(r"^\s*\z")
 
 
 def parse_thermo_lines(files: DataFrame) -> DataFrame:

@@ -70,9 +70,9 @@ def store_job(args) -> None:
 def compact_job(args) -> None:
     """Compact the minute store (and the live job's feed log when given)."""
     spark = build_session("roomwise-compact")
-    log.info("published store generation %d", minute_store.compact(spark, args.store))
+    log.info("store compacted up to batch %d", minute_store.compact(spark, args.store))
     if args.feed_log:
-        log.info("published feed-log generation %d", pipeline.compact_feed_log(spark, args.feed_log))
+        log.info("feed log compacted up to batch %d", pipeline.compact_feed_log(spark, args.feed_log))
 
 
 def live_job(args) -> None:

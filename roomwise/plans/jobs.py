@@ -192,26 +192,27 @@ def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     return model.assemble_features(model.valid_training_rows(_training(spark, base)), scorable)
 
 
-_MODELS: dict[str, tuple[str, object, DataFrame]] = {}
+_MODELS: dict[tuple, tuple] = {}
 _MODEL_LOCK = threading.Lock()
 
 
 def trained_model(spark: SparkSession, base: str):
-    """Train on ``base``'s training file once per process, save it, and return (path, model, summary).
+    """Train on ``base``'s training file, save the model, and return (path, model, summary).
 
-    The model is saved under the shared checkpoint location and loaded back, so scoring
-    always uses the saved artefact.
+    A session trains once for each state of the file. The model is saved under the shared
+    checkpoint location and loaded from there, so scoring always uses the saved artefact.
     """
+    training = _training(spark, base)
+    state = training.agg(F.count("*"), F.bit_xor(F.xxhash64(*training.columns)), F.sum(F.hash(*training.columns))).first()
+    key = (spark.sparkContext.applicationId, base, *state)
     with _MODEL_LOCK:
-        hit = _MODELS.get(base)
-        if hit is None:
-            fitted, summary = model.train_and_evaluate(_training(spark, base))
-            summary = spark.createDataFrame(summary.collect(), summary.schema)
+        if key not in _MODELS:
+            fitted, summary = model.train_and_evaluate(training)
             path = scratch_dir(spark, "occupancy-model")
             model.save_model(fitted, path)
-            hit = (path, model.load_model(path), summary)
-            _MODELS[base] = hit
-        return hit
+            _MODELS[key] = (path, summary.schema, summary.collect())
+        path, schema, rows = _MODELS[key]
+    return path, model.load_model(path), spark.createDataFrame(rows, schema)
 
 
 def train_occupancy_model(spark: SparkSession, base: str) -> DataFrame:
@@ -314,7 +315,7 @@ def compact_minute_store(spark: SparkSession, base: str) -> DataFrame:
     for batch_id, part in enumerate([first, m]):
         rows = model.score_readings(fitted, store.store_rows(part, reg))
         minute_store.write_batch(spark, root, rows, batch_id)
-    minute_store.compact(spark, root)
+    minute_store.compact(spark, root, upto=1)
     return minute_store.read_store(spark, root)
 
 

@@ -9,8 +9,6 @@ with a continuous trigger.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roomwise import schemas as S
@@ -31,28 +29,9 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
     return read_landed_stream(spark, base, MESSAGES_FILE)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start new streaming queries with ``n`` state partitions (default: the task slots).
-
-    A stateful query splits its state into ``spark.sql.shuffle.partitions`` stores, fixed by
-    the checkpoint at its first start; every micro-batch touches all of them. A session
-    tuned for large batch shuffles would give a new stream far more stores than it has task
-    slots, so the setting is sized to the slots while the query is created and restored after.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n or max(1, spark.sparkContext.defaultParallelism)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _run(spark: SparkSession, start) -> None:
-    with state_partitions(spark):
-        query = start()
-        query.awaitTermination()
+    query = start()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -19,8 +19,8 @@ import json
 import time
 import urllib.error
 import urllib.request
-import zlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -55,9 +55,10 @@ def _is_fresh(status, body, minute: dt.datetime) -> bool:
 
 
 class _Minutes(InputPartition):
-    def __init__(self, minute: int, rooms: list[str]):
-        self.minute = minute
-        self.rooms = rooms
+    """Rooms to poll for one minute; ``first`` is the place of the first one in the list of all rooms."""
+
+    def __init__(self, minute: int, first: int, rooms: list[str]):
+        self.minute, self.first, self.rooms = minute, first, rooms
 
 
 class LightDeviceReader(DataSourceStreamReader):
@@ -81,27 +82,31 @@ class LightDeviceReader(DataSourceStreamReader):
         parts = []
         for minute in range(start["minute"] + 1, end["minute"] + 1):
             for i in range(0, len(self.rooms), self.group_size):
-                parts.append(_Minutes(minute, self.rooms[i:i + self.group_size]))
+                parts.append(_Minutes(minute, i, self.rooms[i:i + self.group_size]))
         return parts
 
     def commit(self, end: dict) -> None:
         pass
 
     def read(self, partition: _Minutes) -> Iterator[tuple]:
-        minute = dt.datetime.fromtimestamp(partition.minute * 60, dt.timezone.utc)
-        for room in partition.rooms:
-            for attempt in range(self.retries):
-                polled_at = dt.datetime.fromtimestamp(self.clock(), dt.timezone.utc)
-                if polled_at < minute:
-                    polled_at = minute
-                status, body = self.fetch(room)
-                # Stable id per (minute, room, attempt): a replayed batch yields the same rows.
-                poll_id = (partition.minute << 20) | ((zlib.crc32(room.encode()) & 0xFFF) << 8) | attempt
-                yield (poll_id, room, polled_at, status, body)
-                if _is_fresh(status, body, minute):
-                    break
-                if attempt + 1 < self.retries:
-                    time.sleep(self.retry_seconds)
+        """Poll the rooms side by side, so that a dead device does not hold up the others."""
+        places = range(partition.first, partition.first + len(partition.rooms))
+        with ThreadPoolExecutor(max(1, len(partition.rooms))) as pool:
+            for answers in pool.map(lambda place, room: self._poll(partition.minute, place, room), places, partition.rooms):
+                yield from answers
+
+    def _poll(self, number: int, place: int, room: str) -> list[tuple]:
+        minute, answers = dt.datetime.fromtimestamp(number * 60, dt.timezone.utc), []
+        for attempt in range(self.retries):
+            polled_at = max(minute, dt.datetime.fromtimestamp(self.clock(), dt.timezone.utc))
+            status, body = self.fetch(room)
+            # Unique per minute, room and attempt, and the same when a batch is replayed.
+            answers.append(((number << 34) | (place << 8) | attempt, room, polled_at, status, body))
+            if _is_fresh(status, body, minute):
+                break
+            if attempt + 1 < self.retries:
+                time.sleep(self.retry_seconds)
+        return answers
 
 
 class LightDeviceSource(DataSource):

@@ -1,17 +1,6 @@
-"""The per-minute store on a shared file system.
+"""The per-minute store on a shared file system: a batch log of scored readings.
 
-Layout under the store root::
-
-    gen=<g>/batch_id=<b>/date=<yyyy-mm-dd>/part-*.parquet
-
-* Each write is one batch. It overwrites only its own ``batch_id`` partitions (dynamic
-  partition overwrite), so replaying a batch after a failure leaves the store unchanged.
-* Readers resolve every (site_id, timestamp, room_id) to the version with the greatest
-  ``batch_id`` — the version written last — and prune by ``date``.
-* Compaction rewrites the resolved rows of the current generation into generation g+1
-  as a single batch, then publishes it by creating ``gen=<g+1>/_COMMITTED``. Readers only
-  follow committed generations, so the switch is atomic; writers pick the newest committed
-  generation at each batch and keep appending after a compaction.
+The version of a (site_id, timestamp, room_id) that was written last counts.
 """
 
 from __future__ import annotations
@@ -20,88 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
+from roomwise.sources import batch_log
 
 KEY = ["site_id", "timestamp", "room_id"]
-_MARKER = "_COMMITTED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _generations(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    gens = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("gen="):
-            g = int(name[4:])
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), _MARKER)
-            if g == 0 or fs.exists(marker):
-                gens.append(g)
-    return sorted(gens)
-
-
-def current_generation(spark: SparkSession, root: str) -> int:
-    gens = _generations(spark, root)
-    return gens[-1] if gens else 0
-
-
-def _gen_path(root: str, gen: int) -> str:
-    return f"{root.rstrip('/')}/gen={gen}"
-
-
-def generation_path(spark: SparkSession, root: str) -> str:
-    """The folder of the newest committed generation under ``root`` (writers append there)."""
-    return _gen_path(root, current_generation(spark, root))
-
-
-def publish_generation(spark: SparkSession, root: str, rows: DataFrame, partition_by: list[str]) -> int:
-    """Write ``rows`` as the next generation under ``root`` and make it current atomically."""
-    gen = current_generation(spark, root) + 1
-    target = _gen_path(root, gen)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
-    fs, p = _fs(spark, f"{target}/{_MARKER}")
-    fs.create(p, True).close()
-    return gen
+SCHEMA = ("site_id string, timestamp timestamp, room_id string, "
+          + ", ".join(f"{c} double" for c in S.STORE_COLUMNS[3:-1]) + ", is_occupied boolean")
 
 
 def write_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> None:
     """Upsert one batch of store rows (columns of ``S.STORE_COLUMNS``)."""
-    out = rows.select(*S.STORE_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("long")).withColumn(
-        "date", F.to_date("timestamp"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "date").parquet(_gen_path(root, current_generation(spark, root))))
-
-
-def read_versions(spark: SparkSession, root: str) -> DataFrame:
-    """All stored versions of the current generation, with batch_id and date."""
-    return spark.read.parquet(_gen_path(root, current_generation(spark, root)))
+    batch_log.write_batch(spark, root, rows.select(*S.STORE_COLUMNS).withColumn("date", F.to_date("timestamp")), batch_id)
 
 
 def resolve(versions: DataFrame) -> DataFrame:
     """The version written last per key (partial aggregation, so a hot key stays cheap)."""
-    cols = [c for c in S.STORE_COLUMNS if c not in KEY]
-    g = versions.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"),
-                                   F.max("batch_id").alias("batch_id"))
-    return g.select(*KEY, *[F.col("v")[c].alias(c) for c in cols], "batch_id").select(*S.STORE_COLUMNS, "batch_id")
+    cols = [c for c in versions.columns if c not in KEY]
+    g = versions.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"))
+    return g.select(*KEY, "v.*")
+
 
+def read_store(spark: SparkSession, root: str, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
+    """The store's current content: one row per (site_id, timestamp, room_id).
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store's current content: one row per (site_id, timestamp, room_id)."""
-    return resolve(read_versions(spark, root)).select(*S.STORE_COLUMNS)
+    Dates (yyyy-mm-dd, both included) prune the folders before versions are resolved.
+    """
+    versions = batch_log.read_versions(spark, root, SCHEMA)
+    if first_date:
+        versions = versions.where(F.col("date") >= F.lit(first_date).cast("date"))
+    if last_date:
+        versions = versions.where(F.col("date") <= F.lit(last_date).cast("date"))
+    return resolve(versions).select(*S.STORE_COLUMNS)
 
 
-def compact(spark: SparkSession, root: str) -> int:
-    """Rewrite the current generation as one batch in a new generation and publish it."""
-    resolved = resolve(read_versions(spark, root))
-    last_batch = resolved.agg(F.max("batch_id")).first()[0]
-    out = resolved.drop("batch_id").withColumn("batch_id", F.lit(int(last_batch or 0)).cast("long")).withColumn(
-        "date", F.to_date("timestamp"))
-    # Range partitioning balances output files even when one day holds most rows.
-    return publish_generation(spark, root, out.repartitionByRange("date", "site_id", "timestamp"),
-                              ["batch_id", "date"])
+def compact(spark: SparkSession, root: str, upto: int | None = None) -> int:
+    """Rewrite superseded and small batches as few files; see ``batch_log.compact``."""
+    return batch_log.compact(spark, root, SCHEMA, resolve, ["site_id", "timestamp"], upto)

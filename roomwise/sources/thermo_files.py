@@ -35,6 +35,7 @@ def read_thermo_stream(spark: SparkSession, folder: str, clean_source: str | Non
          .option("header", "true")
          .option("pathGlobFilter", "*.csv")
          .option("recursiveFileLookup", "true")
+         .option("escape", '"')
          .option("nullValue", "\u0000"))
     if clean_source:
         r = r.option("cleanSource", clean_source)

@@ -25,9 +25,12 @@ from roomwise import schemas as S
 from roomwise.operators import fusion, model, quality
 from roomwise.operators.decode import decode_messages, keyed_readings
 from roomwise.operators.store import resolve_readings
+from roomwise.sources import batch_log
 from roomwise.sources import store as minute_store
 
 LATENESS = "15 minutes"
+FEED_LOG = ("topic string, timestamp timestamp, room_id string, partition int, offset long, broker_ts timestamp, "
+            + ", ".join(f"{m} double" for m in S.ALL_MEASURES) + ", unparsable boolean, corrupt boolean")
 DECODED_COLUMNS = ["topic", "partition", "offset", "timestamp", "room_id", *S.ALL_MEASURES, "corrupt"]
 
 
@@ -133,14 +136,10 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
                   .select("topic", *S.KEY, "v.*")
                   .withColumn("unparsable", F.lit(False)).withColumn("corrupt", F.lit(False))
                   .withColumn("date", F.to_date("timestamp")))
-        # The feed log is partitioned by reading date: the look-up of touched keys below
-        # prunes it to the dates this batch touched (dynamic partition pruning).
-        log_path = minute_store.generation_path(spark, feed_log)
-        (usable.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(log_path))
+        # The look-up of touched keys below prunes the log to the dates this batch touched.
+        batch_log.write_batch(spark, feed_log, usable, batch_id)
         touched = usable.select(*S.KEY, "date").distinct()
-        log = spark.read.parquet(log_path).where(F.col("batch_id") <= batch_id)
+        log = batch_log.read_versions(spark, feed_log, FEED_LOG, upto=batch_id)
         history = log.join(touched, [*S.KEY, "date"], "left_semi")
         rows = resolve_readings(history, registry)
         minute_store.write_batch(spark, store_root, model.score_readings(fitted, rows), batch_id)
@@ -149,17 +148,16 @@ def score_and_store(messages: DataFrame, registry: DataFrame, fitted: RandomFore
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def compact_feed_log(spark: SparkSession, feed_log: str) -> int:
-    """Keep only each (topic, key)'s last usable delivery in a new, atomically published
-    generation of the live store's feed log; later batches append to it."""
-    versions = spark.read.parquet(minute_store.generation_path(spark, feed_log))
+def last_deliveries(versions: DataFrame) -> DataFrame:
+    """Each (topic, key)'s last usable delivery, with the batch that brought it."""
+    cols = [c for c in versions.columns if c not in ("topic", *S.KEY)]
     order = F.struct("broker_ts", "partition", "offset")
-    cols = [c for c in versions.columns if c not in ("topic", *S.KEY, "date", "batch_id")]
-    last = (versions.groupBy("topic", *S.KEY, "date")
-            .agg(F.max_by(F.struct(*cols), order).alias("v"), F.max("batch_id").alias("batch_id"))
-            .select("topic", *S.KEY, "v.*", "date", "batch_id"))
-    return minute_store.publish_generation(spark, feed_log, last.repartitionByRange("date", "room_id"),
-                                           ["date", "batch_id"])
+    return versions.groupBy("topic", *S.KEY).agg(F.max_by(F.struct(*cols), order).alias("v")).select("topic", *S.KEY, "v.*")
+
+
+def compact_feed_log(spark: SparkSession, feed_log: str, upto: int | None = None) -> int:
+    """Keep only last usable deliveries of the live store's feed log; may run beside the live job."""
+    return batch_log.compact(spark, feed_log, FEED_LOG, last_deliveries, ["room_id"], upto)
 
 
 def complete_minutes_stream(fused: DataFrame, registry: DataFrame, n_rooms: int = 4) -> DataFrame:

@@ -165,3 +165,12 @@ def test_strict_json_rules_match_duckdb(spark, tmp_path):
         g = got[off]
         assert (g.timestamp, g.room_id, g.co2, g.humidity, g.light_level, g.temperature_in_fahrenheit,
                 g.corrupt, g.unparsable) == tuple(w[3:]), (bodies[off], w)
+
+
+def test_bodies_are_one_complete_object(spark):
+    # made-up message bodies, deliberately broken
+    good = '{"timestamp": "2024-01-01T10:00:00", "room_id": "7", "co2": 1.5}'
+    nested = good[:-1] + ', "meta": {"room_id": 5, "deep": {"x": "}"}}}'
+    out = _decode(spark, "co2", [good, nested, good + ' {"x": 1}', good + " junk}", good + "}", "[" + good + "]", good.replace('"', "'"), good + "\n"])
+    assert [r.corrupt for r in out] == [False, False, True, True, True, True, True, False]
+    assert [r.room_id for r in out] == ["7", "7", None, None, None, None, None, "7"]

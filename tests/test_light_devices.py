@@ -50,3 +50,12 @@ def test_poller_retries_until_fresh(spark):
     fresh = fresh_light_readings(polls).collect()
     assert [(r.room_id, r.light_level) for r in fresh] == [("k", 5.0)]
     assert polls.select("poll_id").distinct().count() == polls.count()
+
+
+def test_poll_ids_differ_between_rooms(spark):
+    from roomwise.sources.light_devices import LightDeviceReader
+
+    rooms = [f"site-{i}-kitchen" for i in range(10_000)]
+    reader = LightDeviceReader(rooms, lambda room: (503, ""), 1, 0, 500, lambda: MINUTE * 60.0, MINUTE)
+    parts = reader.partitions({"minute": MINUTE - 1}, {"minute": MINUTE})
+    assert len({row[0] for p in parts for row in reader.read(p)}) == len(rooms)

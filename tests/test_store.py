@@ -85,6 +85,22 @@ def test_store_replay_and_compaction(spark):
     assert S.STORE_COLUMNS == minute_store.read_store(spark, root).columns
 
 
+def test_replays_and_batches_beside_a_compaction_lose_nothing(spark):
+    root = scratch_dir(spark, "store-replay")
+    old, new = _store(spark, [("a", i, ["1", "2"]) for i in range(5)]), _store(spark, [("a", 7, ["1"])])
+    minute_store.write_batch(spark, root, old, 0)
+    minute_store.write_batch(spark, root, new, 1)
+    before = sorted(map(tuple, minute_store.read_store(spark, root).collect()))
+    for upto in (None, 1):
+        minute_store.compact(spark, root, upto)
+        minute_store.write_batch(spark, root, new, 1)  # the last batch runs again
+        assert sorted(map(tuple, minute_store.read_store(spark, root).collect())) == before
+    minute_store.write_batch(spark, root, _store(spark, [("a", 8, ["1"])]), 2)
+    minute_store.write_batch(spark, root, _store(spark, []), 3)
+    assert minute_store.read_store(spark, root).count() == len(before) + 1
+    assert minute_store.read_store(spark, root, "2024-01-02").count() == 0
+
+
 def test_daily_and_hourly_summaries(spark):
     st = _store(spark, [("a", 0, ["1a", "2", "3", "4"]), ("a", 1, ["1a", "2"])])
     d = store.site_daily_summary(st).first()
