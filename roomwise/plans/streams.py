@@ -9,7 +9,10 @@ with a continuous trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from roomwise import schemas as S
 from roomwise.operators import devices
@@ -22,6 +25,8 @@ from roomwise.sources.topics import read_landed_stream
 from roomwise.streaming import pipeline
 
 MESSAGES_FILE = "sensor_messages.parquet"
+# State stores of a new query over one landing folder; pass more for a large fleet.
+STATE_PARTITIONS = 8
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
@@ -29,52 +34,59 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
     return read_landed_stream(spark, base, MESSAGES_FILE)
 
 
-def _run(spark: SparkSession, start) -> None:
-    query = start()
+def _run(spark: SparkSession, start: Callable[[SparkSession], StreamingQuery], state_partitions: int) -> None:
+    """Start a query in a session of its own, so that its settings touch no other job, and wait for it.
+
+    A stateful query splits its state into as many stores as the session has shuffle partitions.
+    The checkpoint fixes that number at the first start, so it has to fit the state expected later.
+    """
+    own = use_utc(spark.newSession())
+    own.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    query = start(own)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def stream_ingest_topics(spark: SparkSession, base: str) -> DataFrame:
+def stream_ingest_topics(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """All messages decoded once each; quarantined messages written beside them."""
     work = scratch_dir(spark, "ingest")
-    _run(spark, lambda: pipeline.ingest(_stream(spark, base), room_registry(spark, base), f"{work}/decoded",
-                                        f"{work}/quarantine", f"{work}/checkpoint"))
+    _run(spark, lambda own: pipeline.ingest(_stream(own, base), room_registry(own, base), f"{work}/decoded",
+                                        f"{work}/quarantine", f"{work}/checkpoint"), state_partitions)
     return pipeline.read_decoded(spark, f"{work}/decoded")
 
 
-def stream_fuse_room_minutes(spark: SparkSession, base: str) -> DataFrame:
+def stream_fuse_room_minutes(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Fused rows emitted by the watermarked stream join."""
     work = scratch_dir(spark, "fuse")
-    _run(spark, lambda: pipeline.fuse(_stream(spark, base), f"{work}/fused", f"{work}/checkpoint"))
+    _run(spark, lambda own: pipeline.fuse(_stream(own, base), f"{work}/fused", f"{work}/checkpoint"), state_partitions)
     return spark.read.schema(S.FUSED).parquet(f"{work}/fused")
 
 
-def stream_score(spark: SparkSession, base: str) -> DataFrame:
+def stream_score(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """The fused stream scored by the saved model."""
     _, fitted, _ = trained_model(spark, base)
     work = scratch_dir(spark, "score")
-    _run(spark, lambda: pipeline.score(pipeline.fused_stream(_stream(spark, base)), fitted, f"{work}/scored",
-                                       f"{work}/rejects", f"{work}/checkpoint"))
+    _run(spark, lambda own: pipeline.score(pipeline.fused_stream(_stream(own, base)), fitted, f"{work}/scored",
+                                       f"{work}/rejects", f"{work}/checkpoint"), state_partitions)
     return pipeline.read_output(spark, f"{work}/scored")
 
 
-def stream_score_and_store(spark: SparkSession, base: str) -> DataFrame:
+def stream_score_and_store(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """The live job from messages to the minute store; returns the store's content."""
     _, fitted, _ = trained_model(spark, base)
     work = scratch_dir(spark, "live")
-    _run(spark, lambda: pipeline.score_and_store(_stream(spark, base), room_registry(spark, base), fitted,
+    _run(spark, lambda own: pipeline.score_and_store(_stream(own, base), room_registry(own, base), fitted,
                                                  f"{work}/feed_log", f"{work}/store", f"{work}/rejects",
-                                                 f"{work}/checkpoint"))
+                                                 f"{work}/checkpoint"), state_partitions)
     return minute_store.read_store(spark, f"{work}/store")
 
 
-def stream_complete_minutes(spark: SparkSession, base: str) -> DataFrame:
+def stream_complete_minutes(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Closed site-minutes with exactly four rooms, emitted once each."""
     work = scratch_dir(spark, "complete")
-    _run(spark, lambda: pipeline.complete_minutes(pipeline.fused_stream(_stream(spark, base)), room_registry(spark, base),
-                                                  f"{work}/minutes", f"{work}/checkpoint"))
+    _run(spark, lambda own: pipeline.complete_minutes(pipeline.fused_stream(_stream(own, base)), room_registry(own, base),
+                                                  f"{work}/minutes", f"{work}/checkpoint"), state_partitions)
     return spark.read.parquet(f"{work}/minutes")
 
 
