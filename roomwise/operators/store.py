@@ -286,3 +286,18 @@ HOURLY_STORED_MINUTES_SQL = STORE_ROWS_SQL + """
 SELECT site_id, room_id, date_trunc('hour', "timestamp") AS hour, count(*) AS minutes
 FROM store_rows GROUP BY site_id, room_id, date_trunc('hour', "timestamp")
 """
+
+
+def occupancy_sessions(store: DataFrame) -> DataFrame:
+    """Runs of consecutive occupied minutes of each room, with their length and occupied readings.
+
+    A minute is occupied if any reading in it is. Numbering a room's occupied minutes in order and
+    taking the number off the minute gives one value for each run without a gap.
+    """
+    occupied = (store.where("is_occupied").groupBy("site_id", "room_id", F.date_trunc("minute", "timestamp").alias("minute"))
+                .agg(F.count("*").alias("readings")))
+    place = F.row_number().over(Window.partitionBy("site_id", "room_id").orderBy("minute"))
+    runs = occupied.withColumn("run", (F.unix_seconds("minute") / 60).cast("long") - place)
+    return runs.groupBy("site_id", "room_id", "run").agg(
+        F.min("minute").alias("start_minute"), F.max("minute").alias("end_minute"), F.count("*").alias("minutes"),
+        F.sum("readings").alias("readings")).drop("run")

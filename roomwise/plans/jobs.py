@@ -287,6 +287,11 @@ def occupancy_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return store.occupancy_share_by_hour(_scored_store(spark, base))
 
 
+def occupancy_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each room's runs of occupied minutes, for usage reports."""
+    return store.occupancy_sessions(_scored_store(spark, base))
+
+
 def site_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return store.site_daily_summary(_scored_store(spark, base))
 

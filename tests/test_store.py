@@ -107,3 +107,10 @@ def test_daily_and_hourly_summaries(spark):
     assert (d.minutes, d.complete_minutes, d.rooms, d.room_minutes, d.occupied_room_minutes) == (2, 1, 4, 6, 2)
     h = {r.room_id: r for r in store.occupancy_share_by_hour(st).collect()}
     assert h["1a"].share == 1.0 and h["2"].share == 0.0 and h["2"].minutes == 2
+
+
+def test_occupancy_sessions_end_at_gaps_and_vacant_minutes(spark):
+    st = _store(spark, [("a", m, ["1a", "2"]) for m in (0, 1, 2, 4, 60, 61)]).union(_store(spark, [("a", 1, ["1a"])]))
+    out = store.occupancy_sessions(st.withColumn("is_occupied", F.col("is_occupied") & (F.minute("timestamp") != 4))).collect()
+    assert sorted((r.start_minute, r.end_minute, r.minutes, r.readings) for r in out) == [
+        (M, M + dt.timedelta(minutes=2), 3, 4), (M + dt.timedelta(minutes=60), M + dt.timedelta(minutes=61), 2, 2)]
