@@ -11,7 +11,9 @@ Documents with equal sets form one class, and only classes are compared:
    others. In a group of edited copies that is the original, or close to it, so one comparison each
    joins most of the group.
 2. Buckets that still hold several components are swept: all remaining pairs are estimated from
-   their registers by maximum likelihood, block by block, and the likely ones are compared.
+   their registers by maximum likelihood, block by block. The first sweep compares each component's
+   likeliest pair, which joins most of what belongs together; the second one compares every likely
+   pair that still lies between two components.
 
 Every link is confirmed on the full sets. Large groups never meet in one task, and pairs within a
 component that is known already are not formed.
@@ -96,12 +98,16 @@ def sketch(texts: pa.Array) -> pa.Array:
                                       names=["n_shingles", "class", "registers"])
 
 
+def _count(members: np.ndarray) -> np.ndarray:
+    """True entries of each row."""
+    return np.bitwise_count(np.packbits(members, axis=1).view(np.uint32)).sum(axis=1, dtype=np.uint32)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """The most likely similarity of all pairs [a, b], given registers and set sizes."""
-    more, less = np.zeros((2, len(a), len(b)))
-    for k in range(REGISTERS):
-        more += a[:, k, None] > b[None, :, k]
-        less += a[:, k, None] < b[None, :, k]
+    more, less = np.empty((2, len(a), len(b)))
+    for i, row in enumerate(a):
+        more[i], less[i] = _count(row > b), _count(row < b)
     u = size_a[:, None] / (size_a[:, None] + size_b[None])
     v = 1 - u
     same = REGISTERS - more - less
@@ -117,10 +123,11 @@ def band_keys(sketches: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel().view(np.int64)))
 
 
-def likely_pairs(least: float):
+def likely_pairs(least: float, best: bool):
     """For two blocks of a bucket: the pairs of different components that may be similar enough.
 
-    A pair that shares several buckets is reported by the first of its bands only.
+    A pair that shares several buckets is reported by the first of its bands only. With ``best``,
+    each component reports the likeliest of its pairs alone.
     """
 
     def parts(block: pa.Array) -> tuple[np.ndarray, ...]:
@@ -130,7 +137,8 @@ def likely_pairs(least: float):
 
     def pairs(key: int, a: pa.Array, b: pa.Array) -> list[dict]:
         (node_a, hub_a, size_a, rows_a), (node_b, hub_b, size_b, rows_b) = parts(a), parts(b)
-        near = similarity(rows_a, rows_b, size_a, size_b) >= least - MARGIN
+        likeness = similarity(rows_a, rows_b, size_a, size_b)
+        near = likeness >= least - MARGIN
         near &= hub_a[:, None] != hub_b[None]
         near &= np.minimum(size_a[:, None], size_b[None]) >= least * np.maximum(size_a[:, None], size_b[None])
         near &= node_a[:, None] < node_b[None] if node_a is node_b or (len(node_a) == len(node_b) and (node_a == node_b).all()) else True
@@ -142,7 +150,13 @@ def likely_pairs(least: float):
         band = agree.argmax(axis=1)
         packed = (rows_a[i].reshape(-1, BANDS, ROWS)[np.arange(len(i)), band].astype(np.uint64) << (np.arange(ROWS, dtype=np.uint64) * np.uint64(16))).sum(axis=1, dtype=np.uint64)
         first = W.mix(packed ^ W.mix(band.astype(np.uint64) + np.uint64(1))).view(np.int64) == key
-        return [{"node": int(x), "hub": int(y)} for x, y in zip(node_a[i[first]], node_b[j[first]], strict=True)]
+        i, j = i[first], j[first]
+        if best:
+            order = np.argsort(-likeness[i, j], kind="stable")
+            i, j = i[order], j[order]
+            chosen = np.union1d(np.unique(hub_a[i], return_index=True)[1], np.unique(hub_b[j], return_index=True)[1])
+            i, j = i[chosen], j[chosen]
+        return [{"node": int(x), "hub": int(y)} for x, y in zip(node_a[i], node_b[j], strict=True)]
 
     def run(keys: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
         rows = [pairs(k.as_py(), a.values, b.values) for k, a, b in zip(keys, left, right, strict=True)]
@@ -210,19 +224,22 @@ def grouped(documents: DataFrame, percent: int = 75) -> DataFrame:
         with_sets = candidates.join(sets.toDF("node", "set_a"), "node").join(sets.toDF("hub", "set_b"), "hub")
         return with_sets.where(_confirmed(percent)).select("node", "hub")
 
-    first = stars(links(pairs))
-    hubs = shared.select("class").join(first.toDF("class", "hub"), "class", "left").select("class", F.coalesce("hub", "class").alias("hub"))
-    placed = buckets.join(hubs, "class")
-    mixed = placed.groupBy("key").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low <> high").select("key")
-    # A pair was compared already if one of the two was the bucket's pivot, so buckets of two are done.
-    left = placed.where("size > 2").join(mixed, "key").join(classes.select("class", "n_shingles", "registers"), "class")
-    blocks = (left.withColumn("block", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK))).groupBy("key", "block")
-              .agg(F.collect_list(F.struct("class", "hub", "n_shingles", "registers")).alias("members")))
-    blocks = _saved(blocks, "blocks")
-    others = blocks.toDF("key", "other", "others")
-    likely = (blocks.join(others, "key").where("block <= other")
-              .select(F.inline(likely_pairs(percent / 100)("key", "members", "others"))).distinct())
-    reached = stars(first.unionByName(links(likely)))
+    def swept(reached: DataFrame, best: bool) -> DataFrame:
+        hubs = shared.select("class").join(reached.toDF("class", "hub"), "class", "left").select("class", F.coalesce("hub", "class").alias("hub"))
+        placed = buckets.join(hubs, "class")
+        mixed = placed.groupBy("key").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low <> high").select("key")
+        # A pair was compared already if one of the two was the bucket's pivot, so buckets of two are done.
+        left = placed.where("size > 2").join(mixed, "key").join(classes.select("class", "n_shingles", "registers"), "class")
+        blocks = (left.withColumn("block", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK))).groupBy("key", "block")
+                  .agg(F.collect_list(F.struct("class", "hub", "n_shingles", "registers")).alias("members")))
+        blocks = _saved(blocks, "blocks")
+        others = blocks.toDF("key", "other", "others")
+        return (blocks.join(others, "key").where("block <= other")
+                .select(F.inline(likely_pairs(percent / 100, best)("key", "members", "others"))).distinct())
+
+    reached = stars(links(pairs))
+    for best in (True, False):
+        reached = stars(reached.unionByName(links(swept(reached, best))))
 
     return (rows.join(reached.toDF("class", "hub"), "class", "left")
             .select("doc_id", "version", "n_shingles", F.coalesce("hub", "class").alias("hub")))
