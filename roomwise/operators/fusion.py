@@ -178,16 +178,19 @@ HAVING NOT (bool_or(topic = 'co2') AND bool_or(topic = 'humidity') AND bool_or(t
 
 def late_drop_impact(messages: DataFrame, limit_seconds: int = 15 * 60) -> DataFrame:
     """Per payload hour: fused rows, and how many have a source message delivered more than
-    ``limit_seconds`` after its reading — rows a stream with that lateness may drop."""
-    def feed(f: str) -> DataFrame:
-        d = keyed_readings(decode_messages(messages, [f]))
-        late = (F.unix_micros("broker_ts") - F.unix_micros("timestamp")) > F.lit(limit_seconds * 1_000_000)
-        return d.select(*S.KEY, late.alias(f"late_{f}"))
-
-    fused = fuse([feed(f) for f in S.FEEDS])
-    any_late = reduce(lambda a, b: a | b, [F.col(f"late_{f}") for f in S.FEEDS])
-    return fused.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("fused_rows"), F.count_if(any_late).alias("at_risk_rows"))
+    ``limit_seconds`` after its reading — rows a stream with that lateness may drop.
+
+    A key's fused rows are the product of its messages on each feed, so counts replace the joins.
+    """
+    late = (F.unix_micros("broker_ts") - F.unix_micros("timestamp")) > F.lit(limit_seconds * 1_000_000)
+    keyed = keyed_readings(decode_messages(messages)).select("topic", *S.KEY, F.coalesce(late, F.lit(False)).alias("late"))
+    counts = keyed.groupBy(*S.KEY).agg(
+        *[F.count_if(F.col("topic") == f).alias(f"all_{f}") for f in S.FEEDS],
+        *[F.count_if((F.col("topic") == f) & ~F.col("late")).alias(f"punctual_{f}") for f in S.FEEDS])
+    fused, safe = [reduce(lambda a, b: a * b, [F.col(f"{kind}_{f}") for f in S.FEEDS]) for kind in ("all", "punctual")]
+    return counts.select("timestamp", fused.alias("fused"), safe.alias("safe")).where("fused > 0").groupBy(
+        F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.sum("fused").alias("fused_rows"), F.sum(F.col("fused") - F.col("safe")).alias("at_risk_rows"))
 
 
 LATE_DROP_IMPACT_SQL = _KEYED_SQL + """,

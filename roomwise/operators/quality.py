@@ -13,10 +13,6 @@ from roomwise.operators.fusion import usable_measures
 LATENESS_LIMIT_SECONDS = 15 * 60
 
 
-def _registered(registry: DataFrame) -> DataFrame:
-    return registry.select(F.col("room_id").alias("_reg_room"), "site_id").dropDuplicates(["_reg_room"])
-
-
 def with_registration(decoded: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``accepted``: the decoded room equals a registered room id exactly.
 
@@ -100,21 +96,14 @@ def feed_coverage(messages: DataFrame, registry: DataFrame) -> DataFrame:
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Bodies delivered more than once on a topic (byte-identical), with count and delivery interval.
 
-    Bodies are grouped by their SHA-256 digest, so the shuffle carries 32 bytes per message
-    instead of the body; only bodies that do repeat are fetched again (a semi-join against
-    the small set of repeated digests) to show their text.
+    Repeats are counted before the shuffle, which carries each different body of a task once.
     """
-    keyed = messages.select("topic", F.sha2(F.col("value"), 256).alias("digest"), "timestamp", "value")
-    groups = keyed.groupBy("topic", "digest").agg(
+    groups = messages.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_delivery"),
         F.max("timestamp").alias("last_delivery"),
     ).where(F.col("copies") > 1)
-    bodies = keyed.join(groups.select("topic", "digest"), ["topic", "digest"], "left_semi").groupBy(
-        "topic", "digest").agg(F.first("value").alias("value"))
-    return groups.join(bodies, ["topic", "digest"]).select(
-        "topic", F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
-        "copies", "first_delivery", "last_delivery")
+    return groups.withColumn("value", F.make_valid_utf8(F.col("value").cast("string")))
 
 
 def _lateness_seconds():
@@ -211,7 +200,8 @@ GROUP BY room_id, topic
 
 def feed_freshness(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registered room and feed: newest reading, newest delivery, and whole minutes the feed
-    trails the newest reading of any feed — a stale-device report.
+    trails the newest reading of any feed — a stale-device report. Feeds that never reported
+    are listed with nulls.
 
     The newest reading overall is a scalar subquery over the per-room result, so only the small
     aggregated table is scanned twice.
@@ -223,7 +213,10 @@ def feed_freshness(messages: DataFrame, registry: DataFrame) -> DataFrame:
                                           F.max("broker_ts").alias("last_delivery"))
     newest = g.agg(F.max("last_reading")).scalar()
     behind = F.floor((F.unix_micros(newest) - F.unix_micros(F.col("last_reading"))) / F.lit(60_000_000)).cast("long")
-    return g.select("room_id", "topic", "last_reading", "last_delivery", behind.alias("minutes_behind"))
+    feeds = registry.where("room_id is not null").select("room_id").distinct().select(
+        "room_id", F.explode(F.array(*map(F.lit, S.FEEDS))).alias("topic"))
+    return feeds.join(g, ["room_id", "topic"], "left").select(
+        "room_id", "topic", "last_reading", "last_delivery", behind.alias("minutes_behind"))
 
 
 # DuckDB statement of ``feed_freshness``.
@@ -235,5 +228,7 @@ g AS (
 SELECT room_id, topic, last_reading, last_delivery,
        CAST(floor((epoch_us((SELECT max(last_reading) FROM g)) - epoch_us(last_reading)) / 60000000) AS BIGINT)
          AS minutes_behind
-FROM g
+FROM (SELECT DISTINCT room_id FROM room_registry WHERE room_id IS NOT NULL)
+CROSS JOIN (VALUES ('co2'), ('humidity'), ('light'), ('temperature')) feeds(topic)
+LEFT JOIN g USING (room_id, topic)
 """

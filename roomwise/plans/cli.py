@@ -1,11 +1,14 @@
 """Command-line entry points with typed arguments.
 
     python -m roomwise.plans.cli fuse    --tables <dir> --out <dir> [--backfill]
-    python -m roomwise.plans.cli train   --data <dir> [--save] [--model-dir <dir>]
+    python -m roomwise.plans.cli train   (--data <dir> | --csv <file>) [--save] [--model-dir <dir>]
     python -m roomwise.plans.cli store   --tables <dir> --model-dir <dir> --store <dir> --batch-id N
     python -m roomwise.plans.cli compact --store <dir> [--feed-log <dir>]
     python -m roomwise.plans.cli live    --landing <dir> --tables <dir> --model-dir <dir> --work <dir> [--once]
     python -m roomwise.plans.cli poll    --endpoint <url> --rooms a,b,c --work <dir>
+    python -m roomwise.plans.cli thermo  --landing <dir> --work <dir> [--once]
+    python -m roomwise.plans.cli feeds   --tables <dir> --out <dir>
+    python -m roomwise.plans.cli state   --store <dir> --tables <dir> --out <dir> [--since yyyy-mm-dd]
     python -m roomwise.plans.cli accounts {import,verify,social} --tables <dir> --out <dir>
 """
 
@@ -17,11 +20,13 @@ import logging
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.operators import fusion, model, quality, store
+from roomwise.operators import export, fusion, model, quality, store
 from roomwise.session import build_session
 from roomwise.sources import store as minute_store
 from roomwise.sources.tables import read_table, room_registry, sensor_messages
+from roomwise.sources.thermo_files import read_thermo_stream
 from roomwise.sources.topics import read_landed_stream
+from roomwise.sources.training import read_training_csv
 from roomwise.streaming import pipeline
 
 log = logging.getLogger("roomwise")
@@ -48,7 +53,8 @@ def fuse_job(args) -> None:
 def train_job(args) -> None:
     """Validate, split, fit, log held-out scores and optionally save the model."""
     spark = build_session("roomwise-train")
-    fitted, summary = model.train_and_evaluate(read_table(spark, args.data, "occupancy_training"))
+    rows = read_training_csv(spark, args.csv) if args.csv else read_table(spark, args.data, "occupancy_training")
+    fitted, summary = model.train_and_evaluate(rows)
     s = summary.first()
     log.info("held-out scores: n_train=%d n_test=%d precision=%.4f recall=%.4f f1=%.4f",
              s.n_train, s.n_test, s.precision, s.recall, s.f1)
@@ -99,6 +105,28 @@ def poll_job(args) -> None:
     pipeline.poll_devices(polls, f"{w}/light_polls", f"{w}/light_topic", f"{w}/checkpoint").awaitTermination()
 
 
+def thermo_job(args) -> None:
+    """Append the readings of new thermostat files; each file is read once across restarts."""
+    w = args.work.rstrip("/")
+    readings = read_thermo_stream(build_session("roomwise-thermo"), args.landing)
+    writer = (readings.writeStream.format("parquet").option("path", f"{w}/thermo_readings")
+              .option("checkpointLocation", f"{w}/thermo_checkpoint"))
+    (writer.trigger(availableNow=True) if args.once else writer).start().awaitTermination()
+
+
+def feeds_job(args) -> None:
+    """Write the fused readings back in the four device formats, for replays."""
+    spark = build_session("roomwise-feeds")
+    export.write_device_feeds(export.export_device_feeds(fusion.fuse_room_minutes(sensor_messages(spark, args.tables))), args.out)
+
+
+def state_job(args) -> None:
+    """Each site's newest state from the written store; ``--since`` limits the days that are read."""
+    spark = build_session("roomwise-state")
+    rows = minute_store.read_store(spark, args.store, first_date=args.since)
+    store.latest_state(rows, room_registry(spark, args.tables)).write.mode("overwrite").parquet(args.out)
+
+
 def accounts_job(args) -> None:
     """Write a new version of the account table: imported sign-ups, applied verifications or
     accounts created from social identities. No password or token is ever read or written."""
@@ -130,7 +158,9 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--decoded", help="decoded table written by the ingest stream; fuse it instead of parsing again")
     f.set_defaults(fn=fuse_job)
     t = sub.add_parser("train")
-    t.add_argument("--data", required=True)
+    source = t.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of the tables")
+    source.add_argument("--csv", help="labelled CSV file with a header")
     t.add_argument("--save", action="store_true")
     t.add_argument("--model-dir")
     t.set_defaults(fn=train_job)
@@ -159,6 +189,21 @@ def main(argv: list[str] | None = None) -> None:
     pl.add_argument("--retries", type=int, default=12)
     pl.add_argument("--retry-seconds", type=float, default=1.0)
     pl.set_defaults(fn=poll_job)
+    th = sub.add_parser("thermo")
+    th.add_argument("--landing", required=True)
+    th.add_argument("--work", required=True)
+    th.add_argument("--once", action="store_true")
+    th.set_defaults(fn=thermo_job)
+    fd = sub.add_parser("feeds")
+    fd.add_argument("--tables", required=True)
+    fd.add_argument("--out", required=True)
+    fd.set_defaults(fn=feeds_job)
+    st = sub.add_parser("state")
+    st.add_argument("--store", required=True)
+    st.add_argument("--tables", required=True)
+    st.add_argument("--out", required=True)
+    st.add_argument("--since", help="first day to read, yyyy-mm-dd")
+    st.set_defaults(fn=state_job)
     ac = sub.add_parser("accounts")
     ac.add_argument("action", choices=["import", "verify", "social"])
     ac.add_argument("--tables", required=True)
