@@ -10,10 +10,11 @@ Documents with equal sets form one class, and only classes are compared:
 1. In every bucket of a band, all members are compared with the class that shares most buckets with
    others. In a group of edited copies that is the original, or close to it, so one comparison each
    joins most of the group.
-2. Buckets that still hold several components are swept: all remaining pairs are estimated from
-   their registers by maximum likelihood, block by block. The first sweep compares each component's
-   likeliest pair, which joins most of what belongs together; the second one compares every likely
-   pair that still lies between two components.
+2. Buckets that still hold several components are swept block by block: all remaining pairs are
+   estimated from their registers by maximum likelihood, and likely ones are compared, likeliest
+   first, by the ``LEAST`` smallest shingle hashes of both. Two components that one pair joins are
+   not compared again, so the pairs that leave a block grow with its components, not with the
+   square of its size, even where thousands of copies are almost similar enough.
 
 Every link is confirmed on the full sets. Large groups never meet in one task, and pairs within a
 component that is known already are not formed.
@@ -25,6 +26,8 @@ id keep a row each, and the smallest id of a component names it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,13 +44,15 @@ BANDED = BANDS * ROWS
 REGISTERS = 480
 BASE, LEVELS = 1.001, 65_534
 BLOCK = 256
-MARGIN = 0.07
+MARGIN = 0.1
+LEAST, LEAST_MARGIN = 1024, 7
 
 _RNG = np.random.default_rng(75)
 _FLIP = _RNG.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 _TIMES = _RNG.integers(0, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 
 SKETCH = "struct<n_shingles: bigint, class: bigint, registers: binary>"
+SETS = "struct<set: array<bigint>, least: binary>"
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,19 +120,38 @@ def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndar
     return (linear - np.sqrt(np.maximum(0, linear**2 - 4 * REGISTERS * same * (u * v) ** 2))) / (2 * REGISTERS * u * v)
 
 
+def _band_key(rows: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """The key of ``ROWS`` registers (last axis) that stand in a band."""
+    packed = (rows.astype(np.uint64) << (np.arange(ROWS, dtype=np.uint64) * np.uint64(16))).sum(axis=-1, dtype=np.uint64)
+    return W.mix(packed ^ W.mix(band.astype(np.uint64) + np.uint64(1)))
+
+
 def band_keys(sketches: pa.Array) -> pa.Array:
     """For each sketch one key a band."""
-    rows = np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, REGISTERS)[:, :BANDED].reshape(-1, BANDS, ROWS).astype(np.uint64)
-    packed = (rows << (np.arange(ROWS, dtype=np.uint64) * np.uint64(16))).sum(axis=2, dtype=np.uint64)
-    keys = W.mix(packed ^ W.mix(np.arange(1, BANDS + 1, dtype=np.uint64)))
+    rows = np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, REGISTERS)[:, :BANDED].reshape(-1, BANDS, ROWS)
+    keys = _band_key(rows, np.arange(BANDS))
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel().view(np.int64)))
 
 
-def likely_pairs(least: float, best: bool):
-    """For two blocks of a bucket: the pairs of different components that may be similar enough.
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> tuple[bool, bool]:
+    """Whether two sets, given by their smallest hashes, may be linked, and whether that is certain.
+
+    It is certain if neither set has more than ``LEAST`` hashes. If one has, the part of the union
+    below both ends is a fair sample of it, and ``LEAST_MARGIN`` percent are five standard errors.
+    """
+    ends = [x[-1] for x in (a, b) if len(x) == LEAST]
+    if ends:
+        a, b = (x[: np.searchsorted(x, min(ends), "right")] for x in (a, b))
+        percent -= LEAST_MARGIN
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common), not ends
+
+
+def likely_pairs(percent: int) -> Callable[..., Column]:
+    """For two blocks of a bucket: pairs of different components that may be similar enough.
 
-    A pair that shares several buckets is reported by the first of its bands only. With ``best``,
-    each component reports the likeliest of its pairs alone.
+    A pair that shares several buckets is compared in the first of its bands only, and components
+    that a certain link joins are one from then on.
     """
 
     def parts(block: pa.Array) -> tuple[np.ndarray, ...]:
@@ -135,28 +159,46 @@ def likely_pairs(least: float, best: bool):
         rows = np.frombuffer(b"".join(block.field("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
         return (*[c.to_numpy(zero_copy_only=False) for c in columns], rows)
 
-    def pairs(key: int, a: pa.Array, b: pa.Array) -> list[dict]:
-        (node_a, hub_a, size_a, rows_a), (node_b, hub_b, size_b, rows_b) = parts(a), parts(b)
+    def candidates(key: int, a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of likely pairs whose first shared band has this key, likeliest first."""
+        (node_a, hub_a, size_a, rows_a), (node_b, hub_b, size_b, rows_b) = a, b
         likeness = similarity(rows_a, rows_b, size_a, size_b)
-        near = likeness >= least - MARGIN
+        near = likeness >= percent / 100 - MARGIN
         near &= hub_a[:, None] != hub_b[None]
-        near &= np.minimum(size_a[:, None], size_b[None]) >= least * np.maximum(size_a[:, None], size_b[None])
-        near &= node_a[:, None] < node_b[None] if node_a is node_b or (len(node_a) == len(node_b) and (node_a == node_b).all()) else True
+        near &= 100 * np.minimum(size_a[:, None], size_b[None]) >= percent * np.maximum(size_a[:, None], size_b[None])
+        if np.array_equal(node_a, node_b):
+            near &= node_a[:, None] < node_b[None]
         i, j = np.nonzero(near)
         if not len(i):
-            return []
-        rows_a, rows_b = rows_a[:, :BANDED], rows_b[:, :BANDED]
-        agree = (rows_a[i] == rows_b[j]).reshape(-1, BANDS, ROWS).all(axis=2)
-        band = agree.argmax(axis=1)
-        packed = (rows_a[i].reshape(-1, BANDS, ROWS)[np.arange(len(i)), band].astype(np.uint64) << (np.arange(ROWS, dtype=np.uint64) * np.uint64(16))).sum(axis=1, dtype=np.uint64)
-        first = W.mix(packed ^ W.mix(band.astype(np.uint64) + np.uint64(1))).view(np.int64) == key
+            return i, j
+        rows_a = rows_a[:, :BANDED].reshape(-1, BANDS, ROWS)
+        band = (rows_a[i] == rows_b[:, :BANDED].reshape(-1, BANDS, ROWS)[j]).all(axis=2).argmax(axis=1)
+        first = _band_key(rows_a[i, band], band).view(np.int64) == key
         i, j = i[first], j[first]
-        if best:
-            order = np.argsort(-likeness[i, j], kind="stable")
-            i, j = i[order], j[order]
-            chosen = np.union1d(np.unique(hub_a[i], return_index=True)[1], np.unique(hub_b[j], return_index=True)[1])
-            i, j = i[chosen], j[chosen]
-        return [{"node": int(x), "hub": int(y)} for x, y in zip(node_a[i], node_b[j], strict=True)]
+        order = np.argsort(-likeness[i, j], kind="stable")
+        return i[order], j[order]
+
+    def pairs(key: int, a: pa.Array, b: pa.Array) -> list[dict]:
+        left, right = parts(a), parts(b)
+        least_a, least_b = a.field("least"), b.field("least")
+        joined: dict[int, int] = {}
+
+        def component(hub: int) -> int:
+            while hub in joined:
+                hub = joined[hub]
+            return hub
+
+        out = []
+        for i, j in zip(*candidates(key, left, right), strict=True):
+            one, other = component(left[1][i]), component(right[1][j])
+            if one == other:
+                continue
+            linked, certain = may_link(np.frombuffer(least_a[i].as_buffer(), "<u4"), np.frombuffer(least_b[j].as_buffer(), "<u4"), percent)
+            if linked:
+                out.append({"node": int(left[0][i]), "hub": int(right[0][j])})
+            if linked and certain:
+                joined[one] = other
+        return out
 
     def run(keys: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
         rows = [pairs(k.as_py(), a.values, b.values) for k, a, b in zip(keys, left, right, strict=True)]
@@ -166,12 +208,16 @@ def likely_pairs(least: float, best: bool):
 
 
 def shingle_sets(texts: pa.Array) -> pa.Array:
-    """The distinct shingle hashes of every text, sorted."""
+    """The distinct shingle hashes of every text, sorted, and the upper halves of the ``LEAST`` smallest."""
     data, offsets = W.text_bytes(texts)
     parts = [shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in W.groups(offsets)]
     sizes = np.concatenate([np.diff(first) for _, first in parts]) if parts else []
     hashes = np.concatenate([h for h, _ in parts]) if parts else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(hashes.view(np.int64)))
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    upper = (hashes >> np.uint64(32)).astype("<u4")
+    least = [upper[a : min(a + LEAST, b)].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64))), pa.array(least, pa.binary())],
+                                      names=["set", "least"])
 
 
 def _confirmed(percent: int) -> Column:
@@ -218,28 +264,29 @@ def grouped(documents: DataFrame, percent: int = 75) -> DataFrame:
     known = Filter.build(chosen.select(F.xxhash64("_doc", "_version")))
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text").where(known.passes(F.xxhash64("doc_id", "version")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    sets = _saved(texts.join(chosen, same).select("class", F.arrow_udf(shingle_sets, "array<bigint>")("text").alias("set")).dropDuplicates(["class"]), "sets")
+    sets = _saved(texts.join(chosen, same).select("class", F.arrow_udf(shingle_sets, SETS)("text").alias("s")).select("class", "s.*").dropDuplicates(["class"]), "sets")
 
     def links(candidates: DataFrame) -> DataFrame:
-        with_sets = candidates.join(sets.toDF("node", "set_a"), "node").join(sets.toDF("hub", "set_b"), "hub")
+        with_sets = (candidates.join(sets.select(F.col("class").alias("node"), F.col("set").alias("set_a")), "node")
+                     .join(sets.select(F.col("class").alias("hub"), F.col("set").alias("set_b")), "hub"))
         return with_sets.where(_confirmed(percent)).select("node", "hub")
 
-    def swept(reached: DataFrame, best: bool) -> DataFrame:
+    def swept(reached: DataFrame) -> DataFrame:
         hubs = shared.select("class").join(reached.toDF("class", "hub"), "class", "left").select("class", F.coalesce("hub", "class").alias("hub"))
         placed = buckets.join(hubs, "class")
         mixed = placed.groupBy("key").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low <> high").select("key")
         # A pair was compared already if one of the two was the bucket's pivot, so buckets of two are done.
-        left = placed.where("size > 2").join(mixed, "key").join(classes.select("class", "n_shingles", "registers"), "class")
+        compared = classes.select("class", "n_shingles", "registers").join(sets.select("class", "least"), "class")
+        left = placed.where("size > 2").join(mixed, "key").join(compared, "class")
         blocks = (left.withColumn("block", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK))).groupBy("key", "block")
-                  .agg(F.collect_list(F.struct("class", "hub", "n_shingles", "registers")).alias("members")))
+                  .agg(F.collect_list(F.struct("class", "hub", "n_shingles", "registers", "least")).alias("members")))
         blocks = _saved(blocks, "blocks")
         others = blocks.toDF("key", "other", "others")
         return (blocks.join(others, "key").where("block <= other")
-                .select(F.inline(likely_pairs(percent / 100, best)("key", "members", "others"))).distinct())
+                .select(F.inline(likely_pairs(percent)("key", "members", "others"))).distinct())
 
     reached = stars(links(pairs))
-    for best in (True, False):
-        reached = stars(reached.unionByName(links(swept(reached, best))))
+    reached = stars(reached.unionByName(links(swept(reached))))
 
     return (rows.join(reached.toDF("class", "hub"), "class", "left")
             .select("doc_id", "version", "n_shingles", F.coalesce("hub", "class").alias("hub")))
