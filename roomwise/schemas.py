@@ -32,7 +32,7 @@ TEMPERATURE_BODY = T.StructType([T.StructField("column1", T.StringType())])
 # Poll answer of a light device: its last readings, oldest first.
 LIGHT_POLL_BODY = T.StructType([
     T.StructField("room_id", T.StringType()),
-    T.StructField("measurements", T.ArrayType(LIGHT_MEASUREMENT)),
+    T.StructField("measurements", T.ArrayType(T.StringType())),
     T.StructField("error", T.StringType()),
 ])
 

@@ -36,6 +36,28 @@ def test_fresh_readings_and_outcomes(spark):
     assert out["g"].error == 1
 
 
+def test_only_the_last_element_of_an_answer_counts(spark):
+    # made-up answers of faulty devices
+    good = '{"timestamp": "2024-01-01T10:00:00", "light_level": 5.0}'
+    bodies = {
+        "number before": ('{"measurements": [5, %s]}' % good, "fresh", 5.0),
+        "text before": ('{"measurements": ["x", null, {"timestamp": 1, "light_level": "y"}, %s]}' % good, "fresh", 5.0),
+        "quoted level": ('{"measurements": [%s]}' % good.replace("5.0", '"NaN"'), "fresh", None),
+        "no level": ('{"measurements": [{"timestamp": "2024-01-01T10:00:00"}]}', "fresh", None),
+        "only text": ('{"measurements": ["x", "y"]}', "stale", None),
+        "no array": ('{"measurements": %s}' % good, "error", None),
+        "junk after": ('{"measurements": [%s]} junk' % good, "error", None),
+        "two answers": ('{"measurements": [%s]}, {}' % good, "error", None),
+        "no object": ("5", "error", None),
+    }
+    df = spark.createDataFrame([(i, room, T, 200, body) for i, (room, (body, _, _)) in enumerate(bodies.items())],
+                               "poll_id bigint, room_id string, polled_at timestamp, status_code int, body string")
+    out = {r.room_id: next(k for k in ("fresh", "stale", "empty", "error") if r[k]) for r in devices.device_poll_outcomes(df).collect()}
+    assert out == {room: kind for room, (_, kind, _) in bodies.items()}
+    fresh = {r.room_id: r.light_level for r in devices.fresh_light_readings(df).collect()}
+    assert fresh == {room: level for room, (_, kind, level) in bodies.items() if kind == "fresh"}
+
+
 def test_recent_window_keeps_last_fifteen(spark):
     from tests.helpers import messages, record
 
