@@ -4,9 +4,10 @@ Texts are reduced to templates: words without punctuation and case, with typed p
 numbers, for names (capitalised words inside a sentence) and for units after a number. Every run of
 ``WINDOW`` template words is hashed and joined with those of the benchmark; a Bloom filter of the
 benchmark's windows keeps all others out of the shuffle. Matching windows are then grouped by how
-far document and question are shifted against each other. Within a group, what stands in the
-placeholders has to correspond: one value of the question always to the same value of the document,
-and the other way round. This tells a question asked again with new values from mere likeness.
+far document and question are shifted against each other. Within a group, windows with the
+question's own values count in any case. In all others a value of the question has to stand for one
+and the same value of the document, the one that most windows have for it; windows that conflict
+with that are left out. This tells a question asked again with new values from mere likeness.
 
 Null and empty texts hold nothing. Questions with fewer than ``WINDOW`` words are not looked for.
 Rows that repeat an id are judged one by one; a document is reported if any of them holds a question.
@@ -14,7 +15,8 @@ Rows that repeat an id are judged one by one; a document is reported if any of t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +105,20 @@ def _windows(known: Filter | None = None):
     return F.inline(F.arrow_udf(find_windows(known), f"array<struct<{FOUND}>>")("text"))
 
 
+def agreeing_places(windows: list[dict]) -> list[int]:
+    """Places of the windows of one shift that have the question's own values, or new ones that correspond."""
+    votes = Counter((p["asked"], p["given"]) for w in windows for p in w["values"])
+    stands_for: dict[int, int] = {}
+    for (asked, given), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
+        stands_for.setdefault(asked, given)
+    return sorted({w["place"] for w in windows
+                   if all(p["asked"] == p["given"] for p in w["values"]) or all(stands_for[p["asked"]] == p["given"] for p in w["values"])})
+
+
+def _agreeing(groups: pa.Array) -> pa.Array:
+    return pa.array([agreeing_places(g) for g in groups.to_pylist()], pa.list_(pa.int32()))
+
+
 def matches(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run: int = 6) -> DataFrame:
     """(doc_id, item_id, n_windows, share) for every document that holds a question of (item_id, text).
 
@@ -118,9 +134,8 @@ def matches(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
 
     at = ["doc_id", "version", "item_id", "shift"]
     filled = F.filter(F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given")), lambda p: p["asked"] != 0)
-    groups = pairs.groupBy(at).agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("values"))
-    one_to_one = (F.size(F.array_distinct("values.asked")) == F.size("values")) & (F.size(F.array_distinct("values.given")) == F.size("values"))
-    held = (groups.where(one_to_one).groupBy("doc_id", "version", "item_id")
+    groups = pairs.groupBy(at).agg(F.collect_set(F.struct(F.col("item_place").alias("place"), filled.alias("values"))).alias("windows"))
+    held = (groups.select("doc_id", "version", "item_id", F.arrow_udf(_agreeing, "array<int>")("windows").alias("places")).groupBy("doc_id", "version", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_windows"))
             .join(sizes, "item_id").withColumn("share", F.col("n_windows") / F.col("size")).where((F.col("share") >= share) | (F.col("n_windows") >= run)))
     return held.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("share").alias("share"))

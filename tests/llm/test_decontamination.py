@@ -30,7 +30,15 @@ def test_copies_and_new_values_are_found(spark, filler):
     confused = "On Monday Alice had 12 apples and gave Bob 5 of them, so how many apples does Carla have after Dieter ate 7 apples?"
     texts = [filler(), f"{filler()} {one} {filler()}", f"{filler()}\n{renamed}", two.upper(), two.replace("60 miles", "95 km"), confused,
              f"{one} {filler()} {two}", None, "", " ".join(two.split()[:7]), f"{filler(5000)} {two}"]
-    assert found(spark, texts) == {(1, 1), (2, 1), (3, 2), (4, 2), (6, 1), (6, 2), (10, 2)}
+    assert found(spark, texts) == {(1, 1), (2, 1), (3, 2), (4, 2), (5, 1), (6, 1), (6, 2), (10, 2)}
+
+
+def test_a_conflict_costs_only_its_own_windows(spark, filler):
+    one = QUESTIONS[0][1]
+    coinciding = one.replace("12", "4").replace("5", "4").replace("Alice", "Carla")
+    slip = one.replace("Alice", "Carla").replace("ate 5", "ate 6")
+    likeness = "On Monday Carla had 12 apples and gave Dieter 7 of"
+    assert found(spark, [f"{filler()} {coinciding}", slip, likeness]) == {(0, 1), (1, 1)}
 
 
 def test_equals_a_search_for_whole_questions(spark, filler):
