@@ -1,9 +1,11 @@
 """Find benchmark questions in training documents, also with other numbers, names and units.
 
-Texts are reduced to templates: words without punctuation and case, with typed placeholders for
-numbers, for names (capitalised words inside a sentence) and for units after a number. Every run of
-``WINDOW`` template words is hashed and joined with those of the benchmark; a Bloom filter of the
-benchmark's windows keeps all others out of the shuffle. Matching windows are then grouped by how
+Every run of ``WINDOW`` words is hashed, without punctuation and case, and joined with those of the
+benchmark; this finds copies. For questions with new values, texts are also reduced to templates,
+with typed placeholders for numbers, for names (capitalised words inside a sentence) and for units
+after a number. A word that opens a sentence, and has a capital inside a sentence of the same text
+too, may be a name or not, so its windows are hashed both ways. A Bloom filter of the benchmark's
+windows keeps all others out of the shuffle. Matching windows are then grouped by how
 far document and question are shifted against each other. Within a group, windows with the
 question's own values count in any case. In all others a value of the question has to stand for one
 and the same value of the document, the one that most windows have for it; windows that conflict
@@ -34,7 +36,7 @@ UNITS = ("mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg g
          "ounces lb lbs pound pounds ml l liter liters litre litres cup cups gallon gallons ms s sec second seconds min minute minutes h hr hour hours "
          "day days week weeks month months year years cent cents dollar dollars euro euros usd eur gbp rupees yen c f k celsius fahrenheit degree degrees "
          "kb mb gb tb percent pct mph kmh kph hz w kw kwh v").split()
-FOUND = "window long, place int, slots array<bigint>"
+FOUND = "window long, place int, steady boolean, slots array<bigint>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -42,8 +44,8 @@ def _unit_hashes() -> np.ndarray:
     return np.unique(W.word_hashes(data, offsets, W.LETTERS)[0])
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the values in their placeholders (0 for literal words), and the words before each text."""
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words, their template words, which of them have a placeholder, which may be names as well, and the words before each text."""
     starts, ends = W.word_spans(data, offsets)
     values, first = W.word_hashes(data, offsets, W.LETTERS)
 
@@ -64,12 +66,14 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     opens[1:] |= breaks[starts[1:]] > breaks[ends[:-1]]
     name = capital & ~opens & ~number
 
-    number, name, values = number[worded], name[worded], values[worded]
+    number, name, opener, values = number[worded], name[worded], (capital & opens & ~number)[worded], values[worded]
     first = np.append(0, np.cumsum(worded))[first]
     unit = np.zeros(len(values), bool)
     unit[1:] = number[:-1] & np.isin(values[1:], _UNITS)
-    words = np.select([number, unit, name], [NUMBER, UNIT, NAME], values)
-    return words, np.where(number | unit | name, values, np.uint64(0)), first
+    in_text = W.mix(values + np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first)))
+    either = np.flatnonzero(opener & ~unit)
+    either = either[np.isin(in_text[either], in_text[name])]
+    return values, np.select([number, unit, name], [NUMBER, UNIT, NAME], values), number | unit | name, np.isin(np.arange(len(values)), either), first
 
 
 _UNITS = _unit_hashes()
@@ -78,24 +82,53 @@ _UNITS = _unit_hashes()
 def find_windows(known: Filter | None) -> Callable[[pa.Array], pa.Array]:
     """For each text its windows as structs of ``FOUND``; only those that ``known`` may hold, if given."""
 
-    def of_group(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        words, slots, first = templates(data, offsets)
-        hashes = W.windows(words, WINDOW)
-        literal = np.append(0, np.cumsum(slots == 0))
-        good = W.windows_within(first, WINDOW) & (literal[WINDOW:] - literal[: len(literal) - WINDOW] >= LITERALS) if len(hashes) else np.zeros(0, bool)
-        at = np.flatnonzero(good)
-        if known is not None:
-            at = at[known.may_hold(hashes[at])]
+    def kept(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if known is None:
+            return hashes, at
+        held = known.may_hold(hashes)
+        return hashes[held], at[held]
+
+    def of_group(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        values, words, slot, either, first = templates(data, offsets)
+        inside = np.flatnonzero(W.windows_within(first, WINDOW))
+        sums = np.append(0, np.cumsum(~slot))
+        literals = sums[inside + WINDOW] - sums[inside]
+        steady = np.zeros(len(values), bool)
+        steady[inside] = literals >= LITERALS
+        span = np.arange(WINDOW)
+
+        hashes, at = kept(W.windows(values, WINDOW)[inside], inside)
+        found = [(hashes, at, np.zeros((len(at), WINDOW), np.uint64))]
+        typed = inside[(literals >= LITERALS) & (literals < WINDOW)]
+        hashes, at = kept(W.windows(words, WINDOW)[typed], typed)
+        found.append((hashes, at, np.where(slot, values, np.uint64(0))[at[:, None] + span]))
+        sums = np.append(0, np.cumsum(either))
+        open_ = (literals > LITERALS) & (sums[inside + WINDOW] > sums[inside])
+        unsure, literals = inside[open_], literals[open_]
+        choice = either[unsure[:, None] + span]
+        bits = choice @ (1 << span)
+        for names in range(1, 1 << WINDOW):
+            taken = (names >> span & 1).astype(bool)
+            at = unsure[(bits & names == names) & (literals - taken.sum() >= LITERALS)]
+            if len(at):
+                hashes, at = kept(W.in_a_row([np.full(len(at), NAME) if taken[k] else words[at + k] for k in span]), at)
+                place = at[:, None] + span
+                found.append((hashes, at, np.where(slot[place] | taken, values[place], np.uint64(0))))
+
+        hashes, at, slots = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(at, kind="stable")
+        hashes, at, slots = hashes[order], at[order], slots[order]
         text = np.searchsorted(first, at, "right") - 1
-        return hashes[at], at - first[text], slots[at[:, None] + np.arange(WINDOW)], np.bincount(text, minlength=len(offsets) - 1)
+        return hashes, at - first[text], steady[at], slots, np.bincount(text, minlength=len(offsets) - 1)
 
     def windows(texts: pa.Array) -> pa.Array:
         data, offsets = W.text_bytes(texts)
         parts = [of_group(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in W.groups(offsets)]
-        hashes, places, slots, counts = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (
-            np.zeros(0, np.uint64), np.zeros(0, int), np.zeros((0, WINDOW), np.uint64), np.zeros(0, int))
+        hashes, places, steady, slots, counts = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (
+            np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, bool), np.zeros((0, WINDOW), np.uint64), np.zeros(0, int))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(hashes) + 1, dtype=np.int32) * WINDOW), pa.array(slots.ravel().view(np.int64)))
-        rows = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int32)), lists], names=["window", "place", "slots"])
+        rows = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int32)), pa.array(steady), lists],
+                                          names=["window", "place", "steady", "slots"])
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), rows)
 
     return windows
@@ -123,12 +156,13 @@ def matches(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     """(doc_id, item_id, n_windows, share) for every document that holds a question of (item_id, text).
 
     A question counts as held if ``share`` of its windows match, or at least ``run`` windows (13 words
-    in a row), with corresponding values.
+    in a row), with corresponding values. The share is taken of all windows and of those with
+    ``LITERALS`` literal words, which alone can match with new values; the larger one counts.
     """
     questions = benchmark.where("item_id is not null").select("item_id", _windows())
-    sizes = questions.groupBy("item_id").agg(F.countDistinct("place").alias("size"))
+    sizes = questions.groupBy("item_id").agg(F.countDistinct("place").alias("size"), F.collect_set(F.when(F.col("steady"), F.col("place"))).alias("steady_places"))
     known = Filter.build(questions.select("window").distinct())
-    seen = documents.select("doc_id", F.xxhash64("text").alias("version"), _windows(known))
+    seen = documents.select("doc_id", F.xxhash64("text").alias("version"), _windows(known)).drop("steady")
     asked = questions.select("window", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     pairs = seen.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 
@@ -136,8 +170,10 @@ def matches(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     filled = F.filter(F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given")), lambda p: p["asked"] != 0)
     groups = pairs.groupBy(at).agg(F.collect_set(F.struct(F.col("item_place").alias("place"), filled.alias("values"))).alias("windows"))
     held = (groups.select("doc_id", "version", "item_id", F.arrow_udf(_agreeing, "array<int>")("windows").alias("places")).groupBy("doc_id", "version", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_windows"))
-            .join(sizes, "item_id").withColumn("share", F.col("n_windows") / F.col("size")).where((F.col("share") >= share) | (F.col("n_windows") >= run)))
+            .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")).join(sizes, "item_id")
+            .select("doc_id", "item_id", F.size("places").alias("n_windows"), F.greatest(
+                F.size("places") / F.col("size"), F.try_divide(F.size(F.array_intersect("places", "steady_places")), F.size("steady_places"))).alias("share"))
+            .where((F.col("share") >= share) | (F.col("n_windows") >= run)))
     return held.groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("share").alias("share"))
 
 

@@ -8,7 +8,7 @@ through ``BLOCK`` bytes at a time, cut at white space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +110,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = EXACT
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words; entry i covers words i to i + size - 1."""
     n = max(0, len(hashes) - size + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
+    return in_a_row([hashes[k : k + n] for k in range(size)])
+
+
+def in_a_row(words: Sequence[np.ndarray]) -> np.ndarray:
+    """The same hashes from all first words, all second words and so on."""
+    out = np.zeros(len(words[0]), np.uint64)
+    for word in words:
         out *= _BASE
-        out += hashes[k : k + n]
+        out += word
     return mix(out)
 
 

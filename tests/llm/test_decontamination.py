@@ -9,6 +9,7 @@ QUESTIONS = [
     (1, "On Monday Alice had 12 apples and gave Bob 5 of them, so how many apples does Alice have after Bob ate 5 apples?"),
     (2, "A train leaves the old station at noon and travels 60 miles each hour until it reaches the next town."),
     (3, "Too short to look for."),
+    (5, "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"),
     (None, "This question has no identifier and is therefore never reported by anyone at all."), (4, None),
 ]
 
@@ -41,6 +42,13 @@ def test_a_conflict_costs_only_its_own_windows(spark, filler):
     assert found(spark, [f"{filler()} {coinciding}", slip, likeness]) == {(0, 1), (1, 1)}
 
 
+def test_names_are_found_in_any_case_and_place(spark, filler):
+    one, tom = QUESTIONS[0][1], "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"
+    anna = tom.replace("Tom", "Anna").replace("3", "8")
+    texts = [one.lower(), f"{filler()} {one.upper()}", anna, f"How To Count. {filler()} {anna}", tom.lower(), filler()]
+    assert found(spark, texts) == {(0, 1), (1, 1), (2, 5), (3, 5), (4, 5)}
+
+
 def test_equals_a_search_for_whole_questions(spark, filler):
     rng, texts, expected = random.Random(2), [], set()
     for n in range(300):
