@@ -11,14 +11,15 @@ question's own values count in any case. In all others a value of the question h
 and the same value of the document, the one that most windows have for it; windows that conflict
 with that are left out. This tells a question asked again with new values from mere likeness.
 
-Null and empty texts hold nothing. Questions with fewer than ``WINDOW`` words are not looked for.
+Null and empty texts hold nothing. A question with fewer than ``WINDOW`` words is one window as a
+whole, and only copies of it are found; if it is a single word, every text with that word holds it.
 Rows that repeat an id are judged one by one; a document is reported if any of them holds a question.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ UNITS = ("mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg g
          "ounces lb lbs pound pounds ml l liter liters litre litres cup cups gallon gallons ms s sec second seconds min minute minutes h hr hour hours "
          "day days week weeks month months year years cent cents dollar dollars euro euros usd eur gbp rupees yen c f k celsius fahrenheit degree degrees "
          "kb mb gb tb percent pct mph kmh kph hz w kw kwh v").split()
-FOUND = "window long, place int, steady boolean, slots array<bigint>"
+FOUND = "window long, length int, place int, steady boolean, slots array<bigint>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -79,8 +80,12 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 _UNITS = _unit_hashes()
 
 
-def find_windows(known: Filter | None) -> Callable[[pa.Array], pa.Array]:
-    """For each text its windows as structs of ``FOUND``; only those that ``known`` may hold, if given."""
+def find_windows(known: Filter | None, lengths: Sequence[int] = ()) -> Callable[[pa.Array], pa.Array]:
+    """For each text its windows as structs of ``FOUND``.
+
+    Without ``known``, texts of fewer than ``WINDOW`` words are one window. With it, only windows that
+    it may hold are given, those of each of the shorter ``lengths`` among them, once a text.
+    """
 
     def kept(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if known is None:
@@ -115,27 +120,35 @@ def find_windows(known: Filter | None) -> Callable[[pa.Array], pa.Array]:
                 place = at[:, None] + span
                 found.append((hashes, at, np.where(slot[place] | taken, values[place], np.uint64(0))))
 
+        sizes = [np.full(sum(len(at) for _, at, _ in found), WINDOW)]
+        for size in range(1, WINDOW) if known is None else lengths:
+            starts = first[:-1][np.diff(first) == size] if known is None else np.flatnonzero(W.windows_within(first, size))
+            hashes, at = kept(W.windows(values, size)[starts] + np.uint64(size), starts)
+            once = np.unique(W.mix(hashes + np.searchsorted(first, at, "right").astype(np.uint64)), return_index=True)[1]
+            found.append((hashes[once], at[once], np.zeros((len(once), WINDOW), np.uint64)))
+            sizes.append(np.full(len(once), size))
+
         hashes, at, slots = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(at, kind="stable")
-        hashes, at, slots = hashes[order], at[order], slots[order]
-        text = np.searchsorted(first, at, "right") - 1
-        return hashes, at - first[text], steady[at], slots, np.bincount(text, minlength=len(offsets) - 1)
+        hashes, at, slots, size = hashes[order], at[order], slots[order], np.concatenate(sizes)[order]
+        text, full = np.searchsorted(first, at, "right") - 1, size == WINDOW
+        return hashes, size, np.where(full, at - first[text], 0), steady[at] & full, slots, np.bincount(text, minlength=len(offsets) - 1)
 
     def windows(texts: pa.Array) -> pa.Array:
         data, offsets = W.text_bytes(texts)
         parts = [of_group(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in W.groups(offsets)]
-        hashes, places, steady, slots, counts = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (
-            np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, bool), np.zeros((0, WINDOW), np.uint64), np.zeros(0, int))
+        hashes, sizes, places, steady, slots, counts = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (
+            np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool), np.zeros((0, WINDOW), np.uint64), np.zeros(0, int))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(hashes) + 1, dtype=np.int32) * WINDOW), pa.array(slots.ravel().view(np.int64)))
-        rows = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int32)), pa.array(steady), lists],
-                                          names=["window", "place", "steady", "slots"])
+        rows = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sizes.astype(np.int32)), pa.array(places.astype(np.int32)), pa.array(steady), lists],
+                                          names=["window", "length", "place", "steady", "slots"])
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), rows)
 
     return windows
 
 
-def _windows(known: Filter | None = None):
-    return F.inline(F.arrow_udf(find_windows(known), f"array<struct<{FOUND}>>")("text"))
+def _windows(known: Filter | None = None, lengths: Sequence[int] = ()):
+    return F.inline(F.arrow_udf(find_windows(known, lengths), f"array<struct<{FOUND}>>")("text"))
 
 
 def agreeing_places(windows: list[dict]) -> list[int]:
@@ -162,7 +175,8 @@ def matches(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
     questions = benchmark.where("item_id is not null").select("item_id", _windows())
     sizes = questions.groupBy("item_id").agg(F.countDistinct("place").alias("size"), F.collect_set(F.when(F.col("steady"), F.col("place"))).alias("steady_places"))
     known = Filter.build(questions.select("window").distinct())
-    seen = documents.select("doc_id", F.xxhash64("text").alias("version"), _windows(known)).drop("steady")
+    lengths = [r.length for r in questions.where(F.col("length") < WINDOW).select("length").distinct().collect()]
+    seen = documents.select("doc_id", F.xxhash64("text").alias("version"), _windows(known, lengths)).drop("steady", "length")
     asked = questions.select("window", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     pairs = seen.join(asked, "window").withColumn("shift", F.col("place") - F.col("item_place"))
 

@@ -8,7 +8,7 @@ from roomwise.llm import decontamination as D
 QUESTIONS = [
     (1, "On Monday Alice had 12 apples and gave Bob 5 of them, so how many apples does Alice have after Bob ate 5 apples?"),
     (2, "A train leaves the old station at noon and travels 60 miles each hour until it reaches the next town."),
-    (3, "Too short to look for."),
+    (3, "Who wrote 12 plays?"), (6, "1 m 20 cm plus 3 m 40 cm minus 2 m 15 cm is?"),
     (5, "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"),
     (None, "This question has no identifier and is therefore never reported by anyone at all."), (4, None),
 ]
@@ -49,6 +49,12 @@ def test_names_are_found_in_any_case_and_place(spark, filler):
     assert found(spark, texts) == {(0, 1), (1, 1), (2, 5), (3, 5), (4, 5)}
 
 
+def test_copies_of_short_and_numeric_questions_are_found(spark, filler):
+    short, numeric = QUESTIONS[2][1], QUESTIONS[3][1]
+    texts = [f"{filler()} {short} {short} {filler()}", short.lower(), short.replace("12", "13"), numeric, f"{filler()} {numeric}", numeric.replace("m", "km"), "Who wrote"]
+    assert found(spark, texts) == {(0, 3), (1, 3), (3, 6), (4, 6)}
+
+
 def test_equals_a_search_for_whole_questions(spark, filler):
     rng, texts, expected = random.Random(2), [], set()
     for n in range(300):
