@@ -37,7 +37,7 @@ HINTS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo promotion "
     "promoted related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("body article main section div table ul ol dl blockquote td th aside nav form footer header".split())
 
@@ -45,7 +45,7 @@ SCOPES = frozenset("body article main section div table ul ol dl blockquote td t
 def is_boilerplate(tag: str, attributes: str) -> bool:
     if tag in BOILERPLATE:
         return True
-    for name, value in NAMES.findall(attributes) if attributes else ():
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
             return True

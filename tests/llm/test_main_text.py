@@ -35,6 +35,12 @@ def test_odd_pages(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize("link", ['href="/hidden-gems"', 'title="the hidden valley"', 'href="?id=related"', "href=/x?class=ad", 'data-id="ad"'])
+def test_values_are_not_taken_for_attributes(link):
+    assert extract(f"<article><p>Walk to <a {link}>the valley</a> at dawn.</p></article>") == "Walk to the valley at dawn."
+    assert extract(f"<article><p>Walk <a {link} hidden>the valley</a> at dawn.</p></article>") == "Walk at dawn."
+
+
 def test_deep_and_long_pages():
     assert extract("<div>" * 20000 + "deep") == "deep"
     assert len(extract("<article>" + "<p>word</p>" * 50000 + "</article>")) == 5 * 50000 - 1
