@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
 Elements that never hold main text (menus, headers, footers, forms, scripts, and whatever calls
-itself an advert, notice, sidebar or comment section) are cut off. Every other node of the page
+itself an advert, notice, sidebar or comment section) are cut off. A name alone does not cut off
+the page's largest ``article`` or ``main`` element, nor most of its unlinked text: that is a layout
+wrapper such as "has-sidebar". Every other node of the page
 gets a density: its characters per tag, lowered by the share of them that stand in links. The node
 whose children have the largest density sum is the core of the article. The lowest density on
 the path from the core up to the body is the threshold for everything beside that path; an
@@ -37,23 +39,27 @@ HINTS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo promotion "
     "promoted related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Of these, the words for what readers write, which may be longer than the article.
+TALK = ("comment", "disqus", "repl", "respond")
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("body article main section div table ul ol dl blockquote td th aside nav form footer header".split())
 
 
-def is_boilerplate(tag: str, attributes: str) -> bool:
+def judge(tag: str, attributes: str) -> tuple[bool, str]:
+    """Whether an element is boilerplate for certain, and its class and id if they hint at that."""
+    hints = ""
     if tag in BOILERPLATE:
-        return True
+        return True, hints
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
-            return True
+            return True, hints
         if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id") and tag not in ("body", "html", "article", "main") and HINTS & set(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return True, hints
+        if name in ("class", "id") and tag not in ("body", "html") and HINTS & set(re.split(r"[^a-z]+", value)):
+            hints += f" {value}"
+    return False, hints
 
 
 class Page:
@@ -62,6 +68,7 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.parent, self.cut = ["body"], [0], [False]
         self.texts: list[tuple[int, int, str]] = []
+        self.hints: dict[int, str] = {}
         self.open, self.block = [0], 0
         at = 0
         for m in MARKUP.finditer(source):
@@ -70,6 +77,8 @@ class Page:
             if m[3]:
                 self._tag(m[3].lower(), bool(m[2]), m[4])
         self._text(source[at:])
+        if self.hints:
+            self._cut_hinted()
 
     def _text(self, text: str) -> None:
         node = self.open[-1]
@@ -99,10 +108,41 @@ class Page:
             up = self.open[-1]
             self.tag.append(tag)
             self.parent.append(up)
-            self.cut.append(self.cut[up] or is_boilerplate(tag, attributes))
+            certain, hints = (True, "") if self.cut[up] else judge(tag, attributes)
+            self.cut.append(certain)
+            if hints:
+                self.hints[len(self.tag) - 1] = hints
             if tag not in VOID and not attributes.endswith("/"):
                 self.open.append(len(self.tag) - 1)
 
+    def _cut_hinted(self) -> None:
+        """Cut off the elements with a hint, unless they hold the largest article or most of the unlinked text.
+
+        What readers write counts as neither, as long as the page has other text.
+        """
+        n = len(self.tag)
+        named = {k: h for k, h in self.hints.items() if self.tag[k] not in ("article", "main")}
+        talk = {k for k, h in named.items() if any(word.startswith(TALK) for word in h.split())}
+        linked, in_talk, chars = [False] * n, [False] * n, [0] * n
+        for k in range(1, n):
+            linked[k] = linked[self.parent[k]] or self.tag[k] == "a"
+            in_talk[k] = in_talk[self.parent[k]] or k in talk
+        for node, _, text in self.texts:
+            if not linked[node]:
+                chars[node] += len(text.strip())
+        for k in range(n - 1, 0, -1):
+            if k not in talk:
+                chars[self.parent[k]] += chars[k]
+        articles = [k for k in range(1, n) if self.tag[k] in ("article", "main") and chars[k] and k not in self.hints]
+        holders, k = set(), max(articles, key=lambda k: (not in_talk[k], chars[k]), default=0)
+        while k:
+            holders.add(k)
+            k = self.parent[k]
+        for k in range(1, n):
+            spared = k in holders or (not chars[0] if k in talk else 2 * chars[k] > chars[0])
+            self.cut[k] = self.cut[k] or self.cut[self.parent[k]] or k in named and not spared
+        self.texts = [t for t in self.texts if not self.cut[t[0]]]
+
     def densities(self) -> list[float]:
         """Composite text density of every node: characters per tag, adjusted by the links below it."""
         n = len(self.tag)

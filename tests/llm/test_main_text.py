@@ -41,6 +41,17 @@ def test_values_are_not_taken_for_attributes(link):
     assert extract(f"<article><p>Walk <a {link} hidden>the valley</a> at dawn.</p></article>") == "Walk at dawn."
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "content-sidebar-wrap", "sidebar-right"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_layout_wrappers_keep_their_article(name, tag):
+    article = "The river rises in the hills and reaches the sea after nine days."
+    side = '<div class="sidebar"><p>Read more.</p></div>'
+    talk = f'<div class="comments"><article class="comment"><p>{"I walked there once. " * 9}</p></article></div>'
+    assert extract(f'<body>{NAV}<div class="{name}"><{tag}><p>{article}</p></{tag}>{side}</div>{FOOT}</body>') == article
+    assert extract(f'<body>{NAV}<div class="{name}"><{tag}><p>{article}</p></{tag}>{side}{talk}</div>{FOOT}</body>') == article
+    assert extract(f"<body>{NAV}<{tag}><p>{article}</p></{tag}>{side}{talk}{FOOT}</body>") == article
+
+
 def test_deep_and_long_pages():
     assert extract("<div>" * 20000 + "deep") == "deep"
     assert len(extract("<article>" + "<p>word</p>" * 50000 + "</article>")) == 5 * 50000 - 1
