@@ -3,9 +3,10 @@
 Addresses, card and phone numbers have forms of their own. These seeds show in which contexts
 personal data stands: the one or two words to the left of a match are a lexical pattern. All other
 longer numbers with such words before them are candidates. Patterns and numbers form a graph that
-Spark scores in turns: a pattern is as good as the share of its numbers that are known for one
-kind, a number as good as the best pattern it stands with. Numbers behind patterns with a high
-score and enough different seeds are reported as ``<kind>_like``.
+Spark scores in turns: numbers known for one kind speak for a pattern, numbers of other kinds or
+with another use speak against it, and unknown ones say little. Numbers behind trusted patterns are
+known from then on and speak for further patterns, until no more are found. They are reported as
+``<kind>_like``.
 
 Only spans leave the text scan, so that later steps never move texts. Null and empty texts have no
 spans. Offsets are code points, ends exclusive. Rows that repeat an id keep their own results.
@@ -36,6 +37,8 @@ DIGIT = re.compile(r"[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
 WORD = re.compile(r"[^\W\d_]+")
 CONTEXT = 60
+# How much a number of which nothing is known speaks against its pattern, next to one with another use.
+DOUBT = 0.1
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -108,31 +111,58 @@ def scan(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("candidates", pa.list_(candidate))]))
 
 
-def pattern_scores(found: DataFrame, rounds: int, least_seeds: int, least_score: float) -> DataFrame:
+def known_values(edges: DataFrame, seeds: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Seeds and the values behind trusted patterns, with their kind and the outermost patterns that showed them."""
+    last = F.substring_index("pattern", " ", -1)
+    shown = edges.join(trusted, "pattern").groupBy("value").agg(
+        F.max_by("kind", "score").alias("shown"), F.min(last).alias("last_a"), F.max(last).alias("last_b"),
+        F.min(F.when(F.col("pattern") != last, F.col("pattern"))).alias("pair_a"), F.max(F.when(F.col("pattern") != last, F.col("pattern"))).alias("pair_b"))
+    return seeds.join(shown, "value", "full").withColumn("kind", F.coalesce("seed", "shown"))
+
+
+def score_patterns(edges: DataFrame, known: DataFrame, least_seeds: int) -> DataFrame:
+    """(pattern, kind, score) of all patterns with enough known values of a kind.
+
+    A value that only this pattern, or a shorter or longer form of it, has shown does not speak for it.
+    An unknown value has another use if it stands behind a pattern whose values mostly keep away from known ones.
+    """
+    last = F.substring_index("pattern", " ", -1)
+    elsewhere = (F.col("last_a") != last) | (F.col("last_b") != last) | (
+        (F.col("pattern") != last) & F.coalesce((F.col("pair_a") != F.col("pattern")) | (F.col("pair_b") != F.col("pattern")), F.lit(False)))
+    uses = edges.join(known, "value", "left").select("pattern", "value", F.when(F.col("seed").isNotNull() | elsewhere, F.col("kind")).alias("kind"))
+    supported = uses.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("known")).where(F.col("known") >= least_seeds)
+    near = edges.join(supported.select("pattern").distinct(), "pattern", "left_semi").select("value").distinct().withColumn("near", F.lit(1))
+    strange = (edges.join(near, "value", "left").groupBy("pattern").agg(F.count("*").alias("size"), F.count("near").alias("near"))
+               .where((F.col("size") >= least_seeds) & (2 * F.col("near") < F.col("size"))).join(supported, "pattern", "left_anti"))
+    other = edges.join(strange, "pattern", "left_semi").select("value").distinct().withColumn("other", F.lit(1))
+    weights = uses.join(other, "value", "left").groupBy("pattern").agg(
+        F.sum(F.when(F.col("kind").isNotNull() | F.col("other").isNotNull(), 1.0).otherwise(DOUBT)).alias("weight"))
+    return supported.join(weights, "pattern").select("pattern", "kind", (F.col("known") / F.col("weight")).alias("score"))
+
+
+def trusted_patterns(found: DataFrame, least_seeds: int, least_score: float) -> DataFrame:
     """(pattern, kind) of the trusted patterns among (pattern, value, kind), kind being null for unknown numbers.
 
-    Each turn joins two tables of scores to the distinct edges; a pattern's score is the share of
-    its different values that count for the kind.
+    Trusted patterns stay so, hence the turns come to an end.
     """
-    edges = found.groupBy("pattern", "value").agg(F.max("kind").alias("seed"))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-    known = edges.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    spark, trusted = found.sparkSession, None
-    for _ in range(rounds):
-        scores = (edges.join(known, "value").groupBy("pattern", "kind")
-                  .agg(F.sum("score").alias("sum"), F.count(F.when(F.col("seed") == F.col("kind"), 1)).alias("seeds"))
-                  .where(F.col("seeds") >= least_seeds).join(sizes, "pattern").select("pattern", "kind", (F.col("sum") / F.col("size")).alias("score"))
-                  .where(F.col("score") >= least_score))
+    spark, schema = found.sparkSession, "pattern string, kind string, score double"
+    path = scratch_dir(spark, "edges")
+    found.groupBy("pattern", "value").agg(F.max("kind").alias("seed")).write.parquet(path)
+    rows = spark.read.schema("pattern string, value string, seed string").parquet(path)
+    edges, seeds = rows.select("pattern", "value"), rows.where("seed is not null").groupBy("value").agg(F.max("seed").alias("seed"))
+    trusted, size = spark.createDataFrame([], schema), 0
+    while True:
+        scores = score_patterns(edges, known_values(edges, seeds, trusted), least_seeds).where(F.col("score") >= least_score)
+        best = scores.groupBy("pattern").agg(F.max_by("kind", "score").alias("kind"), F.max("score").alias("score"))
         path = scratch_dir(spark, "patterns")
-        scores.write.parquet(path)
-        trusted = spark.read.schema("pattern string, kind string, score double").parquet(path)
-        reached = edges.where("seed is null").join(trusted, "pattern").select("value", "kind", "score")
-        known = (edges.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).unionByName(reached)
-                 .groupBy("value", "kind").agg(F.max("score").alias("score")))
-    return trusted.groupBy("pattern").agg(F.max_by("kind", "score").alias("kind"))
+        trusted.unionByName(best.join(trusted, "pattern", "left_anti")).write.parquet(path)
+        trusted = spark.read.schema(schema).parquet(path)
+        before, size = size, trusted.count()
+        if size == before:
+            return trusted.select("pattern", "kind")
 
 
-def find(documents: DataFrame, rounds: int = 2, least_seeds: int = 5, least_score: float = 0.6) -> DataFrame:
+def find(documents: DataFrame, least_seeds: int = 5, least_score: float = 0.6) -> DataFrame:
     """(doc_id, base, spans) of every document: spans by form alone, and all spans, as arrays of (start, rank, kind, end)."""
     spark = documents.sparkSession
     path = scratch_dir(spark, "spans")
@@ -141,7 +171,7 @@ def find(documents: DataFrame, rounds: int = 2, least_seeds: int = 5, least_scor
      .select("doc_id", "version", "found.*").write.parquet(path))
     rows = spark.read.schema(f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, version long, spans array<{SPAN}>, candidates array<{CANDIDATE}>").parquet(path)
     seen = rows.select("doc_id", "version", F.inline("candidates")).select("*", F.explode("patterns").alias("pattern"))
-    trusted = pattern_scores(seen.select("pattern", "value", "kind"), rounds, least_seeds, least_score).toDF("pattern", "found")
+    trusted = trusted_patterns(seen.select("pattern", "value", "kind"), least_seeds, least_score).toDF("pattern", "found")
     likely = (seen.where("kind is null").join(trusted, "pattern").groupBy("doc_id", "version", "start", "end").agg(F.min("found").alias("found"))
               .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
               .agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("rank"), F.concat("found", F.lit("_like")).alias("kind"), "end")).alias("more")))
