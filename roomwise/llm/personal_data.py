@@ -87,9 +87,14 @@ def patterns(text: str, start: int) -> list[str]:
     return list(dict.fromkeys([*left[-1:], " ".join(left)])) if left else []
 
 
+def value(match: str, rank: int) -> str:
+    """One value for all ways to write the same address or number."""
+    return match.lower() if KINDS[rank] == "email" else NO_DIGIT.sub("", match)
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """All seeds and all other longer numbers, with the patterns before them."""
-    out = [{"start": a, "end": b, "kind": KINDS[rank], "value": text[a:b].lower(), "patterns": patterns(text, a)} for a, rank, b in known]
+    out = [{"start": a, "end": b, "kind": KINDS[rank], "value": value(text[a:b], rank), "patterns": patterns(text, a)} for a, rank, b in known]
     taken, k = sorted((a, b) for a, _, b in known), 0
     for m in NUMBER.finditer(text):
         while k < len(taken) and taken[k][1] <= m.start():

@@ -13,3 +13,12 @@ def test_contexts_rich_in_unseen_numbers_are_trusted(spark):
     orders = [f"We shipped order {n + 70000} today." for n in range(30)]
     likes = found(spark, seeds + unseen + orders)
     assert [likes[n] for n in range(90)] == [[]] * 30 + [["phone_like"]] * 30 + [[]] * 30
+
+
+def test_discovered_numbers_lead_to_further_contexts(spark):
+    texts = [f"Please call me at +1 555 100 {n:04}." for n in range(8)]
+    texts += [f"Please call me at 555 867 {n:04}." for n in range(8)]
+    texts += [f"Her pager is 555-867-{n:04}." for n in range(8)] + [f"Her pager is 555-222-{n:04}." for n in range(6)]
+    texts += [f"Ring Bob via 555.222.{n:04}." for n in range(6)] + ["Ring Bob via 555 333 0001."]
+    likes = found(spark, texts)
+    assert [likes[n] for n in range(len(texts))] == [[]] * 8 + [["phone_like"]] * 29
