@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.llm import bpe, decontamination, line_dedup, main_text, near_duplicates, personal_data, quality_rules, secrets_ledger, token_files
+from roomwise.llm import bpe, decontamination, line_dedup, main_text, near_duplicates, personal_data, quality_rules, secrets_ledger, simhash, token_files
 from roomwise.llm.pieces import gather
 from roomwise.session import scratch_dir
 from roomwise.sources.tables import read_table
@@ -121,3 +121,9 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
     model = quality_rules.fit(documents, read_table(spark, base, "labels"))
     return quality_rules.verdicts(documents.select("doc_id", "text"), model).select(
         "doc_id", *[F.col(f"rules.{c}").alias(c) for c in quality_rules.BASE], "base_failed", "kept")
+
+
+def group_by_fingerprint(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of similar fingerprints it belongs to."""
+    found = simhash.components(read_table(spark, base, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

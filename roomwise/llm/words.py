@@ -8,6 +8,7 @@ through ``BLOCK`` bytes at a time, cut at white space.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 BLOCK = 1 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = re.compile(rb"[ \t-\r]")
 
 _RNG = np.random.default_rng(20240131)
 EXACT = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -127,3 +129,13 @@ def windows_within(first: np.ndarray, size: int) -> np.ndarray:
     n = max(0, int(first[-1]) - size + 1)
     last = np.repeat(first[1:], np.diff(first))[:n]
     return np.arange(n) + size <= last
+
+
+def segments(text: bytes, most: int = BLOCK) -> Iterator[bytes]:
+    """A text in parts of about ``most`` bytes that are cut before white space, so that no word is split."""
+    start = 0
+    while start < len(text):
+        cut = SPACE.search(text, start + most)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
