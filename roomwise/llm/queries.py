@@ -16,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.llm import bpe, decontamination, line_dedup, main_text, near_duplicates, personal_data, quality_rules, secrets_ledger, simhash, token_files
+from roomwise.llm import (
+    bpe, collocations, decontamination, line_dedup, main_text, near_duplicates, personal_data, quality_rules, secrets_ledger, simhash,
+    source_divergence, token_files,
+)
 from roomwise.llm.pieces import gather
 from roomwise.session import scratch_dir
 from roomwise.sources.tables import read_table
@@ -127,3 +130,13 @@ def group_by_fingerprint(spark: SparkSession, base: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of similar fingerprints it belongs to."""
     found = simhash.components(read_table(spark, base, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compare_sources(spark: SparkSession, base: str) -> DataFrame:
+    """For every source of a language: how much its word use differs from each other source, and the words it prefers."""
+    return source_divergence.audit(read_table(spark, base, "documents"))
+
+
+def mine_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, base, "documents"))
