@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
 
-_ORDINARY = r"\A\s*\{[^{}]*(?:\{[^{}]*\}[^{}]*)?\}\s*\z"
+# Numbers that the feeds may hold and strict JSON lacks, after what may stand before a value.
+_NOT_STRICT = r"([:\[,]\s*)[+-]?(?:NaN|INF|Infinity)\b"
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
@@ -46,21 +47,24 @@ def is_one_object(body: Column) -> Column:
     return F.coalesce((F.size(objects) == 1) & objects[0].isNotNull(), F.lit(False))
 
 
-def is_unparsable(body: Column, parsed: Column) -> Column:
+def is_unparsable(body: Column, parsed: Column, nested: Column | None = None) -> Column:
     """True when the body is not one complete JSON object.
 
-    Ordinary bodies hold braces around the object and around one nested object at most, so a
-    look at their shape is enough. Only others are parsed a second time.
+    A body that parsed and whose first closing brace is its last character holds nothing else; with an
+    object in it (``nested``, null if it has none), the same holds for the last two. Only others are
+    parsed a second time.
     """
-    odd = is_corrupt(parsed) | ~body.rlike(_ORDINARY)
-    return F.when(~odd, F.lit(False)).otherwise(~is_one_object(body))
+    first, last = F.instr(body, "}"), F.length(body)
+    closed = first == last
+    if nested is not None:
+        closed = closed | (nested.isNotNull() & (first == last - 1) & body.endswith("}"))
+    return F.when(~is_corrupt(parsed) & closed, F.lit(False)).otherwise(~(body.rlike(r"\}\s*\z") & is_one_object(body)))
 
 
 def is_text(body: Column, field: str) -> Column:
-    """Whether the field at a JSON path is text, null or missing; null for bodies that variants cannot hold."""
-    value = F.try_parse_json(body)
-    kind = F.schema_of_variant(F.try_variant_get(value, field, "variant"))
-    return F.when(value.isNotNull(), F.coalesce(kind.isin("STRING", "VOID"), F.lit(True)))
+    """Whether the field at a JSON path is text, rather than another value; null if it is null or missing."""
+    value = F.try_variant_get(F.try_parse_json(F.regexp_replace(body, _NOT_STRICT, "$1null")), field, "variant")
+    return F.nullif(F.schema_of_variant(value), F.lit("VOID")) == "STRING"
 
 
 def body_text(value: Column) -> Column:

@@ -14,7 +14,7 @@ def parse_instant(text: Column) -> Column:
     The text is pinned to UTC by appending 'Z', so the result does not depend on
     the session time zone.
     """
-    pinned = F.concat(F.regexp_replace(text, "Z\\z", ""), F.lit("Z"))
+    pinned = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), pinned.try_cast("timestamp"))
 
 

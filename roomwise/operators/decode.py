@@ -8,6 +8,8 @@ and the broker timestamp as ``broker_ts`` for ordering deliveries.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,55 +105,48 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> Dat
         pick("room_id").alias("room_id"),
         *[pick(m).alias(m) for m in S.ALL_MEASURES],
         any_topic(is_corrupt).alias("corrupt"),
-        any_topic(lambda j: is_unparsable(F.col("raw"), j)).alias("unparsable"),
+        F.coalesce(*[F.when(F.col("topic") == t, is_unparsable(F.col("raw"), F.col(f"p_{t}"), _NESTED.get(t, lambda j: None)(F.col(f"p_{t}"))))
+                     for t in topics]).alias("unparsable"),
     ]
     out = parsed.select(
         "topic", "partition", "offset", "broker_ts", "value", "raw", F.inline(F.array(F.struct(*fields))))
-    return _finalise(out, [m for t in topics for m in _JSON_MEASURES.get(t, [])])
-
+    return _finalise(out, {m: path for t in topics for m, path in _JSON_MEASURES.get(t, {}).items()})
 
-# Measures read from JSON numbers (temperature comes from CSV text instead).
-_JSON_MEASURES = {"co2": ["co2"], "humidity": ["humidity", "humidity_ratio"], "light": ["light_level"]}
 
-
-# A JSON value that is present and is neither a string nor null.
-_NON_TEXT = r'\s*:\s*(?!"|null\b)\S'
+# Paths in the body of what the feeds read as JSON numbers (temperature comes from CSV text instead).
+_JSON_MEASURES = {"co2": {"co2": "$.co2"}, "humidity": {"humidity": "$.humidity", "humidity_ratio": "$.humidity_ratio"},
+                  "light": {"light_level": "$.measurements.light_level"}}
+# The object that ordinary bodies hold besides their own.
+_NESTED = {"light": lambda j: j["measurements"]}
 # Text that Spark may have rendered from a non-string JSON value (number, boolean, object, array).
 _LOOKS_RENDERED = r"^(-?[0-9]|true\z|false\z|\{|\[)"
 
 
-def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
+def _finalise(decoded: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Apply the rules ``from_json`` alone does not give.
 
-    * Text after the closing brace makes the body unparsable.
-    * A body that does not parse yields no fields at all (the parser keeps top-level
+    * A body that is not one complete object yields no fields at all (the parser keeps top-level
       fields read before a failure inside a nested object).
-    * A number, boolean, object or array where text is expected (room_id, timestamp,
-      column1) is a wrong type: the field is null and the row corrupt. The parser renders
-      such values as text, so the body is only inspected when the field looks rendered or
-      is missing, which ordinary rows never are.
-    * A quoted "NaN" or "Infinity" is text, not a number: it is nulled and marks the row
-      corrupt. The check only runs when the value is NaN or infinite.
+    * A number, boolean, object or array where text is expected (room_id, timestamp, column1) is a
+      wrong type: the field is null and the row corrupt. The parser renders such values as text.
+    * A quoted "NaN" or "Infinity" is text, not a number: it is nulled and marks the row corrupt.
+
+    The types are read from the body a second time, but only where a value looks odd or is missing.
+    Each such look stands behind a ``when``, because Spark may work out both sides of an ``and`` first.
     """
-    raw, topic = F.col("raw"), F.col("topic")
-    trailing = F.coalesce(~raw.rlike(r"\}\s*\z"), F.lit(True))
-    unparsable = F.col("unparsable") | trailing
-    json_key = topic.isin("co2", "humidity", "light")
+    raw, topic, unparsable = F.col("raw"), F.col("topic"), F.col("unparsable")
+
+    def only(odd: Column, wrong: Column) -> Column:
+        return F.coalesce(F.when(odd, wrong), F.lit(False))
 
-    def non_text(name: str) -> Column:
-        field = F.when(topic == "light", is_text(raw, f"$.measurements.{name}")).otherwise(is_text(raw, f"$.{name}")) if name == "timestamp" else is_text(raw, f"$.{name}")
-        return F.coalesce(~field, raw.rlike(f'"{name}"' + _NON_TEXT))
-
-    bad_room = json_key & F.coalesce(F.col("room_id").rlike(_LOOKS_RENDERED) & non_text("room_id"), F.lit(False))
-    bad_ts = json_key & F.col("timestamp").isNull() & non_text("timestamp")
-    bad_line = (topic == "temperature") & F.col("temperature_in_fahrenheit").isNull() & non_text("column1")
-    quoted = {}
-    for m in measures:
-        special = F.isnan(F.col(m)) | (F.abs(F.col(m)) == F.lit(float("inf")))
-        quoted[m] = F.coalesce(special & raw.rlike(rf'"{m}"\s*:\s*"'), F.lit(False))
-    wrong = bad_room | bad_ts | bad_line
-    for q in quoted.values():
-        wrong = wrong | q
+    json_key = topic.isin("co2", "humidity", "light")
+    time_is_text = F.when(topic == "light", is_text(raw, "$.measurements.timestamp")).otherwise(is_text(raw, "$.timestamp"))
+    bad_room = only(json_key & F.col("room_id").rlike(_LOOKS_RENDERED), ~is_text(raw, "$.room_id"))
+    bad_ts = only(json_key & F.col("timestamp").isNull(), ~time_is_text)
+    bracket = F.contains(raw, F.lit("[")) | (F.locate("{", raw, 2) > 0)
+    bad_line = only((topic == "temperature") & (F.col("temperature_in_fahrenheit").isNull() | bracket), ~is_text(raw, "$.column1"))
+    quoted = {m: only(F.isnan(m) | (F.abs(m) == float("inf")), is_text(raw, path)) for m, path in measures.items()}
+    wrong = reduce(lambda a, b: a | b, quoted.values(), bad_room | bad_ts | bad_line)
     cols = []
     for c in decoded.columns:
         if c in ("timestamp", "room_id", *S.ALL_MEASURES):
@@ -162,9 +157,7 @@ def _finalise(decoded: DataFrame, measures: list[str]) -> DataFrame:
                 keep = keep & ~quoted[c]
             cols.append(F.when(keep, F.col(c)).alias(c))
         elif c == "corrupt":
-            cols.append((F.col("corrupt") | unparsable | F.coalesce(wrong, F.lit(False))).alias("corrupt"))
-        elif c == "unparsable":
-            cols.append(unparsable.alias("unparsable"))
+            cols.append((F.col("corrupt") | unparsable | wrong).alias("corrupt"))
         else:
             cols.append(F.col(c))
     return decoded.select(*cols)

@@ -12,8 +12,9 @@ from roomwise.operators.decode import fahrenheit_to_celsius
 CSV_SUFFIX = ".csv"
 # Fields of one thermostat CSV line: row index, timestamp, room, degrees Fahrenheit.
 _LINE_SCHEMA = "c0 STRING, c1 STRING, c2 STRING, c3 STRING"
-# An empty CSV field is read as an empty string, never as null.
-_CSV_OPTIONS = {"nullValue": "\u0000", "mode": "PERMISSIVE", "escape": '"'}
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+# A line with at least three fields.
+_HAS_ROOM = r"""^(?:(?:"(?:[^"]|"")*"|[^,"][^,]*)?,){2}"""
 
 
 def _lines(content: Column) -> Column:
@@ -24,6 +25,11 @@ def _is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*\z")
 
 
+def room_field(room: Column, line: Column) -> Column:
+    """The third field of a line: the CSV parser gives null for an empty field as for a missing one."""
+    return F.coalesce(room, F.when(line.rlike(_HAS_ROOM), ""))
+
+
 def parse_thermo_lines(files: DataFrame) -> DataFrame:
     """Data lines of CSV objects: path, line_number (header is 1) and the typed fields."""
     csv = files.where(F.col("path").endswith(CSV_SUFFIX)).select("path", F.posexplode(_lines(F.col("content"))))
@@ -31,12 +37,12 @@ def parse_thermo_lines(files: DataFrame) -> DataFrame:
     csv = csv.where((F.col("line_number") > 1) & ~_is_blank(F.col("line")))
     f = F.from_csv(F.col("line"), _LINE_SCHEMA, _CSV_OPTIONS)
     fahrenheit = F.when(F.col("f.c3").isNotNull(), decimal_or_null(F.col("f.c3")))
-    return csv.select("path", "line_number", f.alias("f")).select(
+    return csv.select("path", "line_number", "line", f.alias("f")).select(
         "path",
         F.col("line_number").cast("int").alias("line_number"),
         F.when(F.col("f.c0").rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim(F.col("f.c0")).try_cast("int")).alias("row_index"),
         parse_instant(F.col("f.c1")).alias("timestamp"),
-        F.col("f.c2").alias("room_id"),
+        room_field(F.col("f.c2"), F.col("line")).alias("room_id"),
         fahrenheit.alias("temperature_in_fahrenheit"),
         fahrenheit_to_celsius(fahrenheit).alias("temperature_in_celsius"),
     )
@@ -49,7 +55,7 @@ def ingest_thermo_drop(files: DataFrame) -> DataFrame:
 
 def _data_lines(content: Column) -> Column:
     lines = F.slice(_lines(content), 2, 1 << 30)
-    return F.size(F.filter(lines, lambda x: F.trim(x) != ""))
+    return F.size(F.filter(lines, lambda line: ~_is_blank(line)))
 
 
 def thermo_drop_audit(files: DataFrame) -> DataFrame:

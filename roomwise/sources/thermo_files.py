@@ -15,12 +15,14 @@ from pyspark.sql import types as T
 from roomwise.functions.text import decimal_or_null
 from roomwise.functions.timestamps import parse_instant
 from roomwise.operators.decode import fahrenheit_to_celsius
+from roomwise.operators.thermo import room_field
 
 THERMO_CSV = T.StructType([
     T.StructField("row_index", T.StringType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("room_id", T.StringType()),
     T.StructField("temperature", T.StringType()),
+    T.StructField("short_line", T.StringType()),
 ])
 
 
@@ -36,7 +38,7 @@ def read_thermo_stream(spark: SparkSession, folder: str, clean_source: str | Non
          .option("pathGlobFilter", "*.csv")
          .option("recursiveFileLookup", "true")
          .option("escape", '"')
-         .option("nullValue", "\u0000"))
+         .option("columnNameOfCorruptRecord", "short_line"))
     if clean_source:
         r = r.option("cleanSource", clean_source)
         if archive_dir:
@@ -47,7 +49,8 @@ def read_thermo_stream(spark: SparkSession, folder: str, clean_source: str | Non
         F.input_file_name().alias("path"),
         F.when(F.col("row_index").rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim("row_index").try_cast("int")).alias("row_index"),
         parse_instant(F.col("timestamp")).alias("timestamp"),
-        F.col("room_id"),
+        # Lines with a field too few or too many are kept as text; all others have a room, if only an empty one.
+        F.when(F.col("short_line").isNull(), F.coalesce("room_id", F.lit(""))).otherwise(room_field(F.col("room_id"), F.col("short_line"))).alias("room_id"),
         fahrenheit.alias("temperature_in_fahrenheit"),
         fahrenheit_to_celsius(fahrenheit).alias("temperature_in_celsius"),
     )

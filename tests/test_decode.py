@@ -148,6 +148,15 @@ def test_strict_json_rules_match_duckdb(spark, tmp_path):
         ("temperature", '{"column1": {"a": "0,2024-01-01T10:00:00,k,68"}}'),
         ("temperature", '{"column1": "0,2024-01-01T10:00:00,k,68"}  '),
         ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": "k", "co2": 1.0, "diag": "\\"room_id\\": 5"}'),
+        ("temperature", '{"column1": [1, 2, 3, 4, 5]}'),
+        ("temperature", '{"column1": "0,2024-01-01T10:00:00,k,68", "diag": [1]}'),
+        ("temperature", '{"column1": "[0,2024-01-01T10:00:00,k,68"}'),
+        ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": "7", "co2": NaN, "meta": {"room_id": 5}}'),
+        ("co2", '{"timestamp": "2024-01-01T10:00:00", "room_id": 7, "co2": NaN}'),
+        ("humidity", '{"timestamp": "2024-01-01T10:00:00", "room_id": "k", "humidity": NaN, "humidity_ratio": 0.1, "meta": {"humidity": "x"}}'),
+        ("light", '{"room_id": "k", "measurements": {"timestamp": "2024-01-01T10:00:00", "light_level": 1}, "meta": {"timestamp": 5}}'),
+        ("light", '{"room_id": "k", "measurements": {"timestamp": "2024-01-01T10:00:00", "light_level": 1}} }'),
+        ("light", '{"room_id": "k"}}'),
     ]
     rows = [record(t, b, i) for i, (t, b) in enumerate(bodies)]
     df = messages(spark, rows)
@@ -160,11 +169,12 @@ def test_strict_json_rules_match_duckdb(spark, tmp_path):
     want = {r[2]: r for r in con.execute(DECODED_MESSAGES_SQL + """
         SELECT topic, "partition", "offset", "timestamp", room_id, co2, humidity, light_level,
                temperature_in_fahrenheit, corrupt, unparsable FROM decoded""").fetchall()}
+    same = lambda x: "NaN" if x != x else x
     assert set(got) == set(want)
     for off, w in want.items():
         g = got[off]
-        assert (g.timestamp, g.room_id, g.co2, g.humidity, g.light_level, g.temperature_in_fahrenheit,
-                g.corrupt, g.unparsable) == tuple(w[3:]), (bodies[off], w)
+        values = (g.timestamp, g.room_id, g.co2, g.humidity, g.light_level, g.temperature_in_fahrenheit, g.corrupt, g.unparsable)
+        assert [*map(same, values)] == [*map(same, w[3:])], (bodies[off], w)
 
 
 def test_bodies_are_one_complete_object(spark):

@@ -21,3 +21,25 @@ def test_csv_drop_stream_reads_csv_once(spark):
         q.awaitTermination()
     rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.row_index)
     assert [(r.room_id, r.temperature_in_celsius) for r in rows] == [("kitchen", 20.0), ("bedroom", 0.0)]
+
+
+def test_empty_fields_are_not_missing_fields(spark):
+    """Made-up lines: an empty room, quoted or not, is an empty text; only a line that ends before it has none."""
+    import datetime as dt
+
+    from roomwise.operators.thermo import ingest_thermo_drop, thermo_drop_audit
+
+    lines = ["0,2024-01-01T10:00:00,,68", '1,2024-01-01T10:00:00,"",68', "2,2024-01-01T10:00:00", '3,"a,b"', "4,2024-01-01T10:00:00,", "5,2024-01-01T10:00:00,k,68,extra", "\t"]
+    expected = {0: "", 1: "", 2: None, 3: None, 4: "", 5: "k"}
+    content = "\n".join([",timestamp,room_id,temperature", *lines]).encode()
+    files = spark.createDataFrame([("x.csv", dt.datetime(2024, 1, 1), len(content), content)], "path string, modification_time timestamp, length long, content binary")
+    assert {r.row_index: r.room_id for r in ingest_thermo_drop(files).collect()} == expected
+    assert thermo_drop_audit(files).first().data_lines == 6
+
+    work = scratch_dir(spark, "t-thermo")
+    os.makedirs(f"{work}/drops")
+    with open(f"{work}/drops/x.csv", "wb") as f:
+        f.write(b"\n".join(content.split(b"\n")[:-1]))
+    q = read_thermo_stream(spark, f"{work}/drops").writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/ck")
+    q.trigger(availableNow=True).start().awaitTermination()
+    assert {r.row_index: r.room_id for r in spark.read.parquet(f"{work}/out").collect()} == expected
