@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roomwise import schemas as S
 from roomwise.operators import fusion, model, quality
-from roomwise.operators.decode import decode_messages, keyed_readings
+from roomwise.operators.decode import decode_messages
 from roomwise.operators.store import resolve_readings
 from roomwise.sources import batch_log
 from roomwise.sources import store as minute_store
@@ -68,19 +68,43 @@ def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quaranti
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def _timed_feed(messages: DataFrame, feed: str, lateness: str) -> DataFrame:
+    """One feed's keyed readings, watermarked on their own time.
+
+    Records of the other topics tick along with their broker time until the watermark is taken, so
+    state is given up even while this feed is silent.
+    """
+    own = F.when(F.col("topic") == feed, F.col("value"))
+    decoded = decode_messages(messages.withColumns({"value": own, "topic": F.lit(feed)}), [feed])
+    keyed = F.col("timestamp").isNotNull() & F.col("room_id").isNotNull()
+    timed = decoded.select(F.when(keyed, F.col("timestamp")).otherwise(F.col("broker_ts")).alias("timestamp"),
+                           F.coalesce("room_id", F.lit("")).alias("room_id"), *S.FEED_MEASURES[feed], keyed.alias("keyed"))
+    # Spark moves a filter before the watermark, and the ticks out of it, unless the filter reads the time.
+    return timed.withWatermark("timestamp", lateness).where(F.when(F.col("keyed"), F.col("timestamp")).isNotNull()).drop("keyed")
+
+
+def _clock(messages: DataFrame, like: DataFrame, lateness: str) -> DataFrame:
+    """No rows, but a watermark on the broker's clock: the least of a query's watermarks counts for all of it."""
+    clock = messages.select((F.col("timestamp") - F.expr("interval 1 millisecond")).alias("timestamp")).withWatermark("timestamp", lateness)
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) if f.name != "room_id" else F.lit("").alias("room_id") for f in like.schema if f.name != "timestamp"]
+    return clock.where(F.year("timestamp") < 0).select("timestamp", *rest)
+
+
 def fused_stream(messages: DataFrame, lateness: str | None = LATENESS, dedupe: bool = False) -> DataFrame:
-    """Four watermarked feed streams joined on (timestamp, room_id).
+    """Four feed streams joined on (timestamp, room_id); state is kept until ``lateness`` after the reading's time.
+
+    What counts is the broker's clock: a device whose clock runs ahead sends readings of the future, which
+    wait for their time and do not make other rooms' readings late.
 
     With ``lateness=None`` no watermark is set and join state is unbounded (every late row
     still joins). With ``dedupe`` each feed keeps only its first row per key within the
     watermark, so repeated deliveries no longer multiply.
     """
-    decoded = decode_messages(messages)
     feeds = []
     for feed in S.FEEDS:
-        f = keyed_readings(decoded.where(F.col("topic") == feed)).select(*S.KEY, *S.FEED_MEASURES[feed])
-        if lateness:
-            f = f.withWatermark("timestamp", lateness)
+        f = _timed_feed(messages, feed, lateness) if lateness else fusion.feed_readings(messages, feed)
+        if lateness and not feeds:
+            f = f.unionByName(_clock(messages, f, lateness))
         if dedupe:
             f = f.dropDuplicatesWithinWatermark(S.KEY) if lateness else f.dropDuplicates(S.KEY)
         feeds.append(f)
