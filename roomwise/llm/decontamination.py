@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from roomwise.llm import words as W
 from roomwise.llm.bloom import Filter
+from roomwise.session import scratch_dir
 
 WINDOW = 8
 LITERALS = 4
@@ -193,5 +194,8 @@ def matches(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, run:
 
 def without_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no question of the benchmark; those without an id cannot be told apart and stay or go together."""
-    held = matches(documents, benchmark).select(F.col("doc_id").alias("_held")).distinct()
-    return documents.join(held, F.col("doc_id").eqNullSafe(F.col("_held")), "left_anti")
+    spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "held")
+    # Once written, their size is known: as few as there should be, they go to all documents instead of the reverse.
+    matches(documents, benchmark).select(F.col("doc_id").alias("held")).distinct().write.parquet(path)
+    held = spark.read.parquet(path).alias("found")
+    return documents.alias("rows").join(held, F.col("rows.doc_id").eqNullSafe(F.col("found.held")), "left_anti")

@@ -153,14 +153,14 @@ def kept_text(text: Column, keep: Column) -> Column:
         pairs = zip(texts.to_pylist(), keeps.to_pylist(), strict=True)
         return pa.array([b"\n".join(kept_lines(t, k)[0]) for t, k in pairs], pa.binary()).cast(pa.string())
 
-    return F.when(keep.isNull(), text).otherwise(F.arrow_udf(rebuild, "string")(text.cast("binary"), keep))
+    # Python gets all rows, but the text only of those that lose lines.
+    return F.when(keep.isNull(), text).otherwise(F.arrow_udf(rebuild, "string")(F.when(keep.isNotNull(), text.cast("binary")), keep))
 
 
 def without_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     """All documents with the lines that an earlier one holds taken out of ``text``, and ``n_chars`` to match if there is one."""
-    columns = documents.columns
-    rows = with_bitmaps(documents.select(F.struct("*").alias("row"), "doc_id", "text"), min_chars)
-    text = kept_text(F.col("text"), F.col("keep"))
-    rows = rows.select("row", text.alias("text"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(documents.schema["n_chars"].dataType)} if "n_chars" in columns else {"text": F.col("text")}
-    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in columns])
+    maps = keep_bitmaps(documents.select("doc_id", "text"), min_chars).alias("maps")
+    rows = documents.alias("rows").join(maps, (_id("rows.doc_id") == F.col("maps.doc")) & (F.xxhash64("rows.text") == F.col("maps.version")), "left")
+    text = kept_text(F.col("rows.text"), F.col("maps.keep")).alias("text")
+    rows = rows.select(*[text if c == "text" else F.col(f"rows.`{c}`") for c in documents.columns])
+    return rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else rows

@@ -229,5 +229,15 @@ def verdicts(documents: DataFrame, model: Model | None) -> DataFrame:
 
 
 def good(documents: DataFrame, model: Model | None) -> DataFrame:
-    """The documents that the verdicts keep, with their own columns."""
-    return verdicts(documents.select(F.struct("*").alias("row"), "text"), model).where("kept").select("row.*")
+    """The documents that the verdicts keep, with their own columns.
+
+    Only the verdict comes back from Python, so each text is held once.
+    """
+
+    def keeps(texts: pa.Array) -> pa.Array:
+        rules = statistics(texts)
+        s = {c: rules.field(c).to_numpy() for c in BASE + SHAPE}
+        failed = (s["n_words"] < 20) | (100 * s["n_repeat_words"] > 30 * s["n_words"])
+        return pa.array(~failed if model is None else ~failed & model.keeps(s))
+
+    return documents.where(F.arrow_udf(keeps, "boolean")("text"))
