@@ -119,8 +119,8 @@ def kept_lines(text: bytes | None, keep: bytes | None) -> tuple[list[bytes], int
 def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     """(doc, version, keep) for every document that loses lines; ``version`` is the hash of its text.
 
-    The streamed ranges are written to the shared scratch folder, so that a lost executor costs
-    only its own part.
+    The streamed ranges and the bitmaps are written to the shared scratch folder, so that a lost
+    executor costs only its own part.
     """
     spark = documents.sparkSession
     found = line_keys(documents, min_chars).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(later_occurrences, FOUND)
@@ -134,8 +134,10 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     def pack(lines: pa.Array) -> pa.Array:
         return pa.array([bitmap(x) for x in lines.to_pylist()], pa.binary())
 
-    return (dropped.groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
-            .select("doc", "version", F.arrow_udf(pack, "binary")("lines").alias("keep")))
+    path = scratch_dir(spark, "bitmaps")
+    (dropped.groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
+     .select("doc", "version", F.arrow_udf(pack, "binary")("lines").alias("keep"))).write.parquet(path)
+    return spark.read.schema("doc long, version long, keep binary").parquet(path)
 
 
 def with_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:

@@ -264,7 +264,8 @@ def grouped(documents: DataFrame, percent: int = 75) -> DataFrame:
     known = Filter.build(chosen.select(F.xxhash64("_doc", "_version")))
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text").where(known.passes(F.xxhash64("doc_id", "version")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    sets = _saved(texts.join(chosen, same).select("class", F.arrow_udf(shingle_sets, SETS)("text").alias("s")).select("class", "s.*").dropDuplicates(["class"]), "sets")
+    # The hint puts a shuffle between the filter and the sets, so that no task runs two Python workers side by side.
+    sets = _saved(texts.join(chosen.hint("merge"), same).select("class", F.arrow_udf(shingle_sets, SETS)("text").alias("s")).select("class", "s.*").dropDuplicates(["class"]), "sets")
 
     def links(candidates: DataFrame) -> DataFrame:
         with_sets = (candidates.join(sets.select(F.col("class").alias("node"), F.col("set").alias("set_a")), "node")

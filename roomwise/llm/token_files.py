@@ -85,16 +85,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                part, segment, docs, lengths, blocks = (c[k] for c in batch.columns)
-                ids = range_coder.decode(blocks.as_py())
+                start, docs, lengths, blocks = (c[k] for c in batch.columns)
+                ids = range_coder.decode(blocks.as_py()).view(np.int32)
                 ends = np.append(0, np.cumsum(lengths.values.to_numpy()))
                 for a in range(0, len(docs), 1000):
                     b = min(a + 1000, len(docs))
-                    lists = pa.ListArray.from_arrays(pa.array((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.array(ids[ends[a] : ends[b]].astype(np.int32)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part.as_py()] * (b - a), pa.int32()), pa.array([segment.as_py()] * (b - a), pa.int32()),
-                         docs.values.slice(a, b - a), pa.array(ends[a:b]), lists], ["part", "segment", "doc_id", "offset", "ids"])
-
-    decoded = files.select("part", "segment", "doc_ids", "lengths", "blocks").mapInArrow(
-        documents, "part int, segment int, doc_id bigint, offset bigint, ids array<int>")
-    return decoded.join(starts, ["part", "segment"]).select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
+                    lists = pa.ListArray.from_arrays(pa.array((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.array(ids[ends[a] : ends[b]]))
+                    yield pa.RecordBatch.from_arrays([docs.values.slice(a, b - a), pa.array(start.as_py() + ends[a:b]), lists], ["doc_id", "start", "ids"])
+
+    # Segments get their starts while they are still compressed.
+    placed = files.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "blocks")
+    return placed.mapInArrow(documents, "doc_id long, start long, ids array<int>")
