@@ -107,8 +107,11 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def rule_statistics(text: Column | str) -> Column:
-    """The statistics of a text column, computed in Arrow batches."""
-    return F.arrow_udf(statistics, SCHEMA)(text)
+    """The statistics of a text column, computed in Arrow batches.
+
+    Filters on them stay behind their computation; Spark would otherwise repeat it for the filter.
+    """
+    return F.arrow_udf(statistics, SCHEMA).asNondeterministic()(text)
 
 
 def base_failed(rules: str) -> Column:
