@@ -9,6 +9,8 @@ when its measured size allows and splits skewed keys (one address under attack)
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,12 @@ def import_accounts(accounts: DataFrame, signups: DataFrame) -> DataFrame:
     New ids follow the largest existing id, offset by the request id, so they are unique,
     unused and the same on every run.
     """
-    v = validate_signups(signups, accounts).where("accepted").select("request_id", "email", "username")
+    return with_new_accounts(accounts, signups, validate_signups(signups, accounts).where("accepted"))
+
+
+def with_new_accounts(accounts: DataFrame, signups: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The account table and one account for each accepted request, as ``validate_signups`` gives them."""
+    v = accepted.select("request_id", "email", "username")
     req = signups.select("request_id", "is_superuser", "requested_at")
     new = v.join(req, "request_id")
     max_id = accounts.agg(F.max("id")).scalar()
@@ -195,10 +202,14 @@ def social_accounts(identities: DataFrame, accounts: DataFrame, checkpoint=None)
     """Accounts to append for identities whose email is new: verified, active, with the
     identity's provider and an assigned username. Ids follow the largest existing id."""
     new = reconcile_social_logins(identities, accounts).where(F.col("outcome") == "new").select("identity_id")
-    ids = identities.join(new, "identity_id", "left_semi")
+    return created_accounts(identities.join(new, "identity_id", "left_semi"), accounts, checkpoint)
+
+
+def created_accounts(ids: DataFrame, accounts: DataFrame, checkpoint=None) -> DataFrame:
+    """An account for each of these identities, with a username that no account and no other identity has."""
     names = assign_usernames(ids, accounts, checkpoint=checkpoint)
     max_id = accounts.agg(F.max("id")).scalar()
-    min_identity = identities.agg(F.min("identity_id")).scalar()
+    min_identity = ids.agg(F.min("identity_id")).scalar()
     rows = ids.join(names.select("identity_id", "username"), "identity_id")
     return rows.select(
         (F.coalesce(max_id, F.lit(0)) + F.lit(1) + F.col("identity_id") - min_identity).cast("long").alias("id"),
@@ -220,6 +231,27 @@ def verified_accounts(accounts: DataFrame, clicks: DataFrame) -> DataFrame:
         if c == "updated_at" else F.col(c) for c in ACCOUNT_COLUMNS])
 
 
+def updated_accounts(accounts: DataFrame, signups: DataFrame, identities: DataFrame, clicks: DataFrame,
+                     saved: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
+    """The account table after registrations, social identities and email verifications, in this order.
+
+    Returns ``accounts``, ``refused`` (registrations with their errors) and ``conflicts`` (identities whose email
+    belongs to another provider). Identities are matched with the accounts that registrations just
+    created, so no two sources give away the same email or username. Clicks verify only accounts that were
+    there before. ``saved`` writes an intermediate table under a name and reads it again.
+    """
+    judged = saved(validate_signups(signups, accounts), "signups")
+    known = saved(with_new_accounts(accounts, signups, judged.where("accepted")), "imported")
+    outcomes = saved(reconcile_social_logins(identities, known), "identities")
+    new = identities.join(outcomes.where("outcome = 'new'"), "identity_id", "left_semi")
+    created = created_accounts(new, known, checkpoint=lambda rows: saved(rows, "usernames"))
+    verified = apply_verifications(accounts, clicks).where("verified_now").select("id", "verified_at")
+    merged = known.unionByName(created).join(verified, "id", "left").withColumns({
+        "is_verified": F.col("is_verified") | F.col("verified_at").isNotNull(), "updated_at": F.greatest("updated_at", "verified_at")})
+    return {"accounts": merged.select(*ACCOUNT_COLUMNS), "refused": judged.where("not accepted").drop("accepted"),
+            "conflicts": identities.join(outcomes.where("outcome = 'conflict'"), "identity_id", "left_semi").select("identity_id", "provider", "email", "seen_at")}
+
+
 def match_reset_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Reset requests whose trimmed email is an account's email, with that account's id."""
     r = requests.select("request_id", strip_space(F.col("email")).alias("email"))

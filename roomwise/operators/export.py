@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.functions.timestamps import format_instant
+from roomwise.functions.timestamps import format_instant, parse_instant
+from roomwise.operators.decode import split_temperature_line
+from roomwise.operators.thermo import data_lines
 
 
 def _json_number(c: Column) -> Column:
@@ -27,10 +31,10 @@ def json_object(fields: list[tuple[str, Column, bool]]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
-def encode_fused_messages(fused: DataFrame) -> DataFrame:
-    """One JSON message body per fused reading (``value``); parsing it gives the row back."""
+def encode_fused_messages(fused: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """One JSON message body per fused reading (``value``); parsing it gives the row back. ``flags`` are boolean columns to add."""
     fields = [("timestamp", format_instant(F.col("timestamp")), False), ("room_id", F.col("room_id"), False)]
-    fields += [(c, F.col(c), True) for c in S.FUSED_COLUMNS[2:]]
+    fields += [(c, F.col(c), True) for c in [*S.FUSED_COLUMNS[2:], *flags]]
     return fused.select(json_object(fields).alias("value"))
 
 
@@ -82,10 +86,50 @@ def write_device_feeds(feeds: DataFrame, out: str) -> None:
      .option("header", "true").option("emptyValue", "").partitionBy("minute").csv(f"{out}/temperature"))
 
 
-def light_bodies(fresh: DataFrame) -> DataFrame:
-    """Light-topic messages for fresh device readings: topic, room_id, timestamp, poll_id, value."""
+def _light_body() -> Column:
     stamp = ("timestamp", format_instant(F.col("timestamp")), False)
     measurement = json_object([stamp, ("light_level", F.col("light_level"), True)])
     head = json_object([("room_id", F.col("room_id"), False)])
-    body = F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"measurements":'), measurement, F.lit("}"))
-    return fresh.select(F.lit("light").alias("topic"), "room_id", "timestamp", "poll_id", body.alias("value"))
+    return F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"measurements":'), measurement, F.lit("}"))
+
+
+def light_bodies(fresh: DataFrame) -> DataFrame:
+    """Light-topic messages for fresh device readings: topic, room_id, timestamp, poll_id, value."""
+    return fresh.select(F.lit("light").alias("topic"), "room_id", "timestamp", "poll_id", _light_body().alias("value"))
+
+
+# --- messages to publish: their topic, where they come from, the body, and what readers will decode from it ---
+
+MESSAGE = ("topic string, source string, line int, value string, timestamp timestamp, room_id string, "
+           "light_level double, temperature_in_fahrenheit double")
+
+
+def _message(topic: str, source: Column, line: Column, value: Column, **measures: Column) -> list[Column]:
+    given = {"topic": F.lit(topic), "source": source, "line": line, "value": value, "timestamp": F.col("timestamp"), "room_id": F.col("room_id"), **measures}
+    kinds = dict(field.split() for field in MESSAGE.split(", "))
+    return [given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()]
+
+
+def light_messages(readings: DataFrame) -> DataFrame:
+    """Device readings for the light topic; ``source`` is the poll that brought them."""
+    return readings.select(*_message("light", F.col("poll_id"), F.lit(0), _light_body(), light_level=F.col("light_level")))
+
+
+def temperature_messages(files: DataFrame) -> DataFrame:
+    """Each data line of dropped thermostat files for the temperature topic, as it is; ``source`` is the file."""
+    time, room, fahrenheit = split_temperature_line(F.col("line"))
+    lines = data_lines(files).select("path", "line_number", "line", parse_instant(time).alias("timestamp"), room.alias("room_id"), fahrenheit.alias("fahrenheit"))
+    return lines.select(*_message("temperature", F.col("path"), F.col("line_number"), json_object([("column1", F.col("line"), False)]),
+                                  temperature_in_fahrenheit=F.col("fahrenheit")))
+
+
+def fused_messages(fused: DataFrame, topic: str) -> DataFrame:
+    """Fused readings, scored or not, for a topic of their own."""
+    return encode_fused_messages(fused, ["is_occupied"] if "is_occupied" in fused.columns else []).select(F.lit(topic).alias("topic"), "value")
+
+
+def as_records(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Messages in the shape of landed broker records, each with a place of its own within the batch."""
+    return messages.select("topic", F.spark_partition_id().alias("partition"),
+                           (F.shiftleft(F.lit(int(batch_id)).cast("long"), 33) + F.monotonically_increasing_id() % (1 << 33)).alias("offset"),
+                           F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))

@@ -123,16 +123,11 @@ def train_and_evaluate(training: DataFrame) -> tuple[RandomForestClassificationM
     """Split, fit on the training side, score the held-out side; one summary row."""
     split = holdout_split(valid_training_rows(training))
     model = train_classifier(split.where(~F.col("held_out")))
-    scored = predict(model, split, S.TRAINING_FEATURES)
-    held = F.col("held_out")
     label, pred = F.col("Occupancy"), F.col("predicted")
-    g = scored.agg(
-        F.count_if(~held).alias("n_train"), F.count_if(held).alias("n_test"),
-        F.count_if(held & (label == 1) & (pred == 1)).alias("tp"),
-        F.count_if(held & (label == 0) & (pred == 1)).alias("fp"),
-        F.count_if(held & (label == 1) & (pred == 0)).alias("fn"),
-    )
-    summary = g.select("n_train", "n_test", *_ratios())
+    sizes = split.agg(F.count_if(~F.col("held_out")).alias("n_train"), F.count_if("held_out").alias("n_test"))
+    g = predict(model, split.where("held_out"), S.TRAINING_FEATURES).agg(
+        F.count_if((label == 1) & (pred == 1)).alias("tp"), F.count_if((label == 0) & (pred == 1)).alias("fp"), F.count_if((label == 1) & (pred == 0)).alias("fn"))
+    summary = sizes.crossJoin(g).select("n_train", "n_test", *_ratios())
     return model, summary
 
 

@@ -24,7 +24,8 @@ def with_registration(decoded: DataFrame, registry: DataFrame) -> DataFrame:
     return j.withColumn("accepted", F.col("_reg_room").isNotNull()).drop("_reg_room")
 
 
-def _missing_measure():
+def missing_measure():
+    """True when a measure of the row's own feed is missing or NaN."""
     return F.coalesce(*[F.when(F.col("topic") == f, ~usable_measures(f)) for f in S.FEEDS])
 
 
@@ -35,7 +36,7 @@ def checked_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
         F.when(F.col("unparsable"), "unparsable")
         .when(F.col("corrupt"), "wrong_type")
         .when(F.col("timestamp").isNull() | F.col("room_id").isNull() | (F.col("room_id") == ""), "missing_key")
-        .when(_missing_measure(), "missing_measure")
+        .when(missing_measure(), "missing_measure")
         .when(~F.col("accepted"), "unknown_room")
     )
     return d.withColumn("reason", reason)

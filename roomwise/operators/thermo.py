@@ -30,15 +30,20 @@ def room_field(room: Column, line: Column) -> Column:
     return F.coalesce(room, F.when(line.rlike(_HAS_ROOM), ""))
 
 
+def data_lines(files: DataFrame) -> DataFrame:
+    """Data lines of CSV objects: path, modification_time, line_number (header is 1) and the line's text."""
+    csv = files.where(F.col("path").endswith(CSV_SUFFIX)).select("path", "modification_time", F.posexplode(_lines(F.col("content"))))
+    csv = csv.select("path", "modification_time", (F.col("pos") + 1).alias("line_number"), F.col("col").alias("line"))
+    return csv.where((F.col("line_number") > 1) & ~_is_blank(F.col("line")))
+
+
 def parse_thermo_lines(files: DataFrame) -> DataFrame:
-    """Data lines of CSV objects: path, line_number (header is 1) and the typed fields."""
-    csv = files.where(F.col("path").endswith(CSV_SUFFIX)).select("path", F.posexplode(_lines(F.col("content"))))
-    csv = csv.select("path", (F.col("pos") + 1).alias("line_number"), F.col("col").alias("line"))
-    csv = csv.where((F.col("line_number") > 1) & ~_is_blank(F.col("line")))
+    """Data lines of CSV objects: path, modification_time, line_number (header is 1) and the typed fields."""
+    csv = data_lines(files)
     f = F.from_csv(F.col("line"), _LINE_SCHEMA, _CSV_OPTIONS)
     fahrenheit = F.when(F.col("f.c3").isNotNull(), decimal_or_null(F.col("f.c3")))
-    return csv.select("path", "line_number", "line", f.alias("f")).select(
-        "path",
+    return csv.select("path", "modification_time", "line_number", "line", f.alias("f")).select(
+        "path", "modification_time",
         F.col("line_number").cast("int").alias("line_number"),
         F.when(F.col("f.c0").rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim(F.col("f.c0")).try_cast("int")).alias("row_index"),
         parse_instant(F.col("f.c1")).alias("timestamp"),
@@ -50,7 +55,7 @@ def parse_thermo_lines(files: DataFrame) -> DataFrame:
 
 def ingest_thermo_drop(files: DataFrame) -> DataFrame:
     """Typed temperature readings of every '.csv' object, one row per data line."""
-    return parse_thermo_lines(files)
+    return parse_thermo_lines(files).drop("modification_time")
 
 
 def _data_lines(content: Column) -> Column:

@@ -16,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomwise import schemas as S
 from roomwise.operators import devices
-from roomwise.operators.export import light_bodies
+from roomwise.operators.export import MESSAGE, light_bodies
 from roomwise.plans.jobs import trained_model
 from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
 from roomwise.sources.tables import read_table, room_registry
-from roomwise.sources.topics import read_landed_stream
-from roomwise.streaming import pipeline
+from roomwise.sources.topics import landing_sink, read_landed_stream
+from roomwise.streaming import pipeline, publish
 
 MESSAGES_FILE = "sensor_messages.parquet"
 # State stores of a new query over one landing folder; pass more for a large fleet.
@@ -100,3 +100,15 @@ def poll_light_devices(spark: SparkSession, base: str) -> DataFrame:
     """
     use_utc(spark)
     return light_bodies(devices.fresh_light_readings(read_table(spark, base, "light_polls")))
+
+
+def relay_landing_to_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Landed device polls and thermostat files forwarded to the light and temperature topics; returns the messages sent."""
+    use_utc(spark)
+    work = scratch_dir(spark, "relay")
+    send = landing_sink(f"{work}/topics/light"), landing_sink(f"{work}/topics/temperature")
+    for table, relay, sink in (("light_polls", publish.relay_polls, send[0]), ("thermo_files", publish.relay_files, send[1])):
+        rows = lambda own, table=table: own.readStream.schema(read_table(own, base, table).schema).option("pathGlobFilter", f"{table}.parquet").parquet(base)
+        _run(spark, lambda own, rows=rows, relay=relay, sink=sink, table=table: relay(
+            rows(own), f"{work}/sent/{table}", sink, f"{work}/checkpoint/{table}", available_now=True), STATE_PARTITIONS)
+    return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(f"{work}/sent")

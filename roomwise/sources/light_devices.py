@@ -1,9 +1,11 @@
 """Live polling of light devices as a Structured Streaming source.
 
-Each micro-batch covers the minutes since the last committed offset. A minute's rooms are
-split into groups, one input partition each, so polling runs on executors in parallel;
-each room is asked up to ``retries`` times, ``retry_seconds`` apart, until its answer's
-last reading belongs to the minute being polled. Every answer (or timeout) becomes one
+Each micro-batch polls for the newest minute. Minutes missed before it, during a stop or a slow
+batch, are not polled for: an answer holds the device's last readings, from which
+``roomwise.operators.devices.missed_light_readings`` makes up for them. Rooms are split into
+groups, one input partition each, so polling runs on executors in parallel; each room is asked
+up to ``retries`` times, ``retry_seconds`` apart, until its answer's last reading belongs to the
+minute being polled. Every answer (or timeout) becomes one
 raw poll row, the same shape as the ``light_polls`` table, so fresh readings are chosen
 downstream by ``roomwise.operators.devices.fresh_light_readings`` and raw answers are
 landed before anything is derived from them.
@@ -79,11 +81,9 @@ class LightDeviceReader(DataSourceStreamReader):
         return {"minute": self._now_minute()}
 
     def partitions(self, start: dict, end: dict):
-        parts = []
-        for minute in range(start["minute"] + 1, end["minute"] + 1):
-            for i in range(0, len(self.rooms), self.group_size):
-                parts.append(_Minutes(minute, i, self.rooms[i:i + self.group_size]))
-        return parts
+        if end["minute"] <= start["minute"]:
+            return []
+        return [_Minutes(end["minute"], i, self.rooms[i:i + self.group_size]) for i in range(0, len(self.rooms), self.group_size)]
 
     def commit(self, end: dict) -> None:
         pass

@@ -6,9 +6,13 @@ the decoders are shared between live and replayed input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomwise import schemas as S
+from roomwise.operators.export import as_records
 
 FEED_TOPICS = ",".join(S.FEEDS)
 
@@ -33,18 +37,31 @@ def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     """
     r = (spark.readStream.schema(S.LANDED_RECORD)
          .option("pathGlobFilter", file_glob)
+         .option("recursiveFileLookup", "true")
          .option("latestFirst", "false"))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(folder)
 
 
-def write_topic(values: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Append each ``value`` as one unkeyed message to a broker topic (Kafka connector)."""
-    (values.select("value").write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+Sink = Callable[[DataFrame, int], None]
+
+
+def broker_sink(bootstrap_servers: str, **options: str) -> Sink:
+    """Appends messages (topic, value) to broker topics, unkeyed (needs the Kafka connector on the cluster).
+
+    A batch that runs again after a failure is sent again: every message arrives at least once.
+    """
+    def send(messages: DataFrame, batch_id: int) -> None:
+        (messages.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).options(**options).save())
+
+    return send
+
 
+def landing_sink(folder: str) -> Sink:
+    """Appends messages as landed broker records, which ``read_landed_stream`` takes in; a repeated batch replaces itself."""
+    def send(messages: DataFrame, batch_id: int) -> None:
+        as_records(messages, batch_id).write.mode("overwrite").parquet(f"{folder}/batch-{int(batch_id):012}")
 
-def append_messages(values: DataFrame, folder: str) -> None:
-    """Append each ``value`` as one line to a landing folder (replayable message log)."""
-    values.select("value").write.mode("append").text(folder)
+    return send

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from roomwise import schemas as S
 from roomwise.operators import fusion, model, quality
 from roomwise.operators.decode import decode_messages
+from roomwise.operators.export import MESSAGE
 from roomwise.operators.store import resolve_readings
 from roomwise.sources import batch_log
 from roomwise.sources import store as minute_store
@@ -207,18 +208,22 @@ def complete_minutes(fused: DataFrame, registry: DataFrame, out_path: str, check
 
 def poll_devices(polls: DataFrame, raw_path: str, light_topic_path: str, checkpoint: str,
                  available_now: bool = False):
-    """Land every raw poll answer, then forward each room-minute's fresh reading once.
+    """Land every raw poll answer, then forward each room-minute's reading once.
 
     ``polls`` is the ``light_devices`` stream. Each batch appends its raw answers and the
-    light-topic bodies of its fresh readings; batch partitions make replays idempotent.
+    light-topic bodies of its fresh readings, and of those missed since the first batch that the answers
+    still hold; batch partitions make replays idempotent.
     """
-    from roomwise.operators.devices import fresh_light_readings
-    from roomwise.operators.export import light_bodies
+    from roomwise.streaming.publish import light_of_polls
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         _write_batch(batch, raw_path, batch_id)
-        fresh = fresh_light_readings(batch.sparkSession.read.parquet(raw_path).where(F.col("batch_id") == batch_id))
-        _write_batch(light_bodies(fresh), light_topic_path, batch_id)
+        landed = spark.read.parquet(raw_path).where(F.col("batch_id") == batch_id)
+        sent = spark.createDataFrame([], f"{MESSAGE}, batch_id long")
+        if batch_log.exists(spark, light_topic_path):
+            sent = spark.read.schema(sent.schema).parquet(light_topic_path).where(F.col("batch_id") != batch_id)
+        _write_batch(light_of_polls(landed, sent), light_topic_path, batch_id)
 
     w = polls.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
