@@ -141,7 +141,7 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
 
 
 def with_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
-    """All documents with a column ``keep``: the bitmap of kept lines, or null where all stay."""
+    """All documents with a column ``keep``: the bitmap of kept lines, or null where all stay. A column of that name is replaced."""
     maps = keep_bitmaps(documents, min_chars).toDF("_doc", "_version", "keep")
     rows = documents.drop("keep")
     same = (_id() == F.col("_doc")) & (F.xxhash64("text") == F.col("_version"))

@@ -7,7 +7,8 @@ wrapper such as "has-sidebar". Every other node of the page
 gets a density: its characters per tag, lowered by the share of them that stand in links. The node
 whose children have the largest density sum is the core of the article. The lowest density on
 the path from the core up to the body is the threshold for everything beside that path; an
-``article`` or ``main`` element on the path bounds the text. Nothing inside the core is dropped.
+``article`` or ``main`` element on the path bounds the text, together with elements of its kind right beside
+it that reach the threshold. Nothing inside the core is dropped.
 
 Pages may be cut off anywhere, leave tags open or hold no markup at all. Null and empty pages give
 an empty text. White space within a block becomes one space, as do the gaps between blocks.
@@ -36,7 +37,7 @@ BOILERPLATE = frozenset("head nav header footer aside form button select menu di
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 # Words that mark an element as something else than the article when they stand in its class or id.
 HINTS = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "ad adbox ads adsbygoogle adslot adunit adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices overlay popup promo promotion "
     "promoted related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 # Of these, the words for what readers write, which may be longer than the article.
@@ -185,9 +186,13 @@ class Page:
             else:
                 inside[k] = inside[self.parent[k]]
         if bound is not None:
-            inside = [k == bound for k in range(len(density))]
-            for k in range(bound + 1, len(density)):
-                inside[k] = inside[self.parent[k]]
+            # An article can be split into several elements of one kind.
+            beside = [k for k in range(1, len(density)) if self.parent[k] == self.parent[bound] and self.tag[k] == self.tag[bound] and density[k] >= threshold]
+            inside = [False] * len(density)
+            for k in {bound, *beside}:
+                inside[k] = True
+            for k in range(1, len(density)):
+                inside[k] = inside[k] or inside[self.parent[k]]
         blocks: dict[int, list[str]] = {}
         for node, block, text in self.texts:
             if inside[node]:

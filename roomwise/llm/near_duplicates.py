@@ -280,10 +280,11 @@ def grouped(documents: DataFrame, percent: int = 75) -> DataFrame:
         compared = classes.select("class", "n_shingles", "registers").join(sets.select("class", "least"), "class")
         left = placed.where("size > 2").join(mixed, "key").join(compared, "class")
         blocks = (left.withColumn("block", F.pmod(F.xxhash64("class"), F.ceil(F.col("size") / BLOCK))).groupBy("key", "block")
-                  .agg(F.collect_list(F.struct("class", "hub", "n_shingles", "registers", "least")).alias("members")))
+                  .agg(F.collect_list(F.struct("class", "hub", "n_shingles", "registers", "least")).alias("members"), F.min("hub").alias("low"), F.max("hub").alias("high")))
         blocks = _saved(blocks, "blocks")
-        others = blocks.toDF("key", "other", "others")
-        return (blocks.join(others, "key").where("block <= other")
+        others = blocks.toDF("key", "other", "others", "other_low", "other_high")
+        # Two blocks within one and the same component have nothing left to link.
+        return (blocks.join(others, "key").where("block <= other and least(low, other_low) <> greatest(high, other_high)")
                 .select(F.inline(likely_pairs(percent)("key", "members", "others"))).distinct())
 
     reached = stars(links(pairs))

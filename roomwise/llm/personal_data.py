@@ -2,7 +2,8 @@
 
 Addresses, card and phone numbers have forms of their own. These seeds show in which contexts
 personal data stands: the one or two words to the left of a match are a lexical pattern. All other
-longer numbers with such words before them are candidates. Patterns and numbers form a graph that
+longer numbers, codes of letters and digits (as passports and accounts have), and addresses spelt out
+("ann at mail dot example") with such words before them are candidates. Patterns and numbers form a graph that
 Spark scores in turns: numbers known for one kind speak for a pattern, numbers of other kinds or
 with another use speak against it, and unknown ones say little. Numbers behind trusted patterns are
 known from then on and speak for further patterns, until no more are found. They are reported as
@@ -15,6 +16,7 @@ spans. Offsets are code points, ends exclusive. Rows that repeat an id keep thei
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,9 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ./-]?[0-9]){4,}")
+CODE = re.compile(r"(?<![\w-])(?=[\w-]{0,30}[0-9])(?=[\w-]{0,30}[^\W\d_])[\w-]{5,32}(?![\w-])")
+SPELT = re.compile(r"([\w.+-]{1,64})\s?[(\[]?\bat\b[)\]]?\s?([\w-]{1,63}(?:\s?[(\[]?\bdot\b[)\]]?\s?[\w-]{1,63}){1,4})", re.I)
+DOT = re.compile(r"\s?[(\[]?\bdot\b[)\]]?\s?", re.I)
 DIGIT = re.compile(r"[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -92,15 +97,28 @@ def value(match: str, rank: int) -> str:
     return match.lower() if KINDS[rank] == "email" else NO_DIGIT.sub("", match)
 
 
+def unknown(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, value) of what may identify someone without having a form of its own."""
+    if " dot " in text or "dot)" in text or "dot]" in text:
+        for m in SPELT.finditer(text):
+            yield m.start(), m.end(), f"{m[1]}@{DOT.sub('.', m[2])}".lower()
+    if DIGIT.search(text):
+        for m in NUMBER.finditer(text):
+            yield m.start(), m.end(), NO_DIGIT.sub("", m[0])
+        for m in CODE.finditer(text):
+            yield m.start(), m.end(), m[0].lower()
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """All seeds and all other longer numbers, with the patterns before them."""
+    """All seeds and all other identifiers, with the patterns before them. Of two that overlap, the first counts."""
     out = [{"start": a, "end": b, "kind": KINDS[rank], "value": value(text[a:b], rank), "patterns": patterns(text, a)} for a, rank, b in known]
-    taken, k = sorted((a, b) for a, _, b in known), 0
-    for m in NUMBER.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
+    taken, k, last = sorted((a, b) for a, _, b in known), 0, 0
+    for start, end, what in sorted(unknown(text), key=lambda c: (c[0], -c[1])):
+        while k < len(taken) and taken[k][1] <= start:
             k += 1
-        if k == len(taken) or taken[k][0] >= m.end():
-            out.append({"start": m.start(), "end": m.end(), "kind": None, "value": NO_DIGIT.sub("", m[0]), "patterns": patterns(text, m.start())})
+        if start >= last and (k == len(taken) or taken[k][0] >= end):
+            out.append({"start": start, "end": end, "kind": None, "value": what, "patterns": patterns(text, start)})
+            last = end
     return out
 
 

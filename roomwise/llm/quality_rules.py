@@ -220,7 +220,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> M
 
 
 def verdicts(documents: DataFrame, model: Model | None) -> DataFrame:
-    """Add ``rules`` (struct of statistics), ``base_failed`` and ``kept`` to all rows."""
+    """Add ``rules`` (struct of statistics), ``base_failed`` and ``kept`` to all rows, in place of columns of these names."""
 
     def keeps(rules: pa.Array) -> pa.Array:
         if model is None:

@@ -1,12 +1,10 @@
 """Secret scans that look at every distinct text once for each version of the rules.
 
-Every version of a file is named by the hash of its content, its blob. A ledger records which
-blobs were scanned by which rules, and what was found in them. A scan hashes all versions it is
-given, reads only the blobs that the ledger lacks for the present rules, adds them to it, and joins
-the findings back to all paths. Copies, old versions and unchanged files cost a hash.
-
-A run writes its findings before its list of scanned blobs, both in a folder of its own. Findings
-count only if that list exists, so a run that is lost half way is simply repeated.
+Every version of a file is named by the hash of its content, its blob. A ledger has one row for each
+blob and version of the rules: where the matches lie, and never any text, so that no secret is
+copied. A scan hashes all versions it is given, reads only the blobs that the ledger lacks for
+the present rules, adds them to it, and joins the findings back to all paths. Copies, old versions
+and unchanged files cost a hash. A run adds its rows all at once, so one that is lost half way is simply repeated.
 
 Everything runs inside Spark's own expressions. Null texts are scanned as empty ones; offsets are
 code points, ends exclusive. Repeated rows and paths keep a result each.
@@ -15,14 +13,15 @@ code points, ends exclusive. Repeated rows and paths keep a result each.
 from __future__ import annotations
 
 import hashlib
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCANS = "blob string, rules string, run string"
-FINDINGS = "blob string, kind string, start long, end long, run string"
+#: Of each match: its rule and number there, the characters before it since the last one, its own, and those that count.
+MATCHES = "array<struct<rank: int, n: int, gap: int, size: int, counted: int>>"
+SCANS = f"blob string, rules string, matches {MATCHES}"
 
 
 @dataclass(frozen=True)
@@ -56,65 +55,58 @@ def blob(text: Column | str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def scan(blobs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(blob, kind, start, end) of every match in (blob, text), leftmost first and without overlaps for each rule.
+def _lengths(strings: Column) -> Column:
+    return F.transform(strings, F.length)
+
+
+def _numbered(rank: int) -> Callable[[Column, Column], Column]:
+    """A match with its rule and its number."""
+    return lambda m, n: F.struct(F.lit(rank).alias("rank"), n.cast("int").alias("n"), *[m[c].alias(c) for c in ("gap", "size", "counted")])
+
+
+def scan(texts: DataFrame, rules: list[Rule]) -> DataFrame:
+    """(blob, matches) of (blob, text): all matches, leftmost first and without overlaps for each rule.
 
-    Spark returns matched strings without their places. The gaps between matches come from
-    splitting at the same pattern, and adding up gaps and matches gives the places.
+    Spark returns matched strings without their places. The gaps between them come from splitting at
+    the same pattern, and adding up gaps and matches gives the places.
     """
-    found = []
-    for rule in rules:
-        pattern = F.lit(rule.pattern)
-        counted = F.regexp_extract_all("text", pattern, F.lit(rule.group)) if rule.group else F.col("matches")
-        matches = blobs.withColumn("matches", F.regexp_extract_all("text", pattern, F.lit(0))).where(F.size("matches") > 0)
-        pieces = F.arrays_zip(
-            F.transform("matches", F.length).alias("size"), F.transform(counted, F.length).alias("counted"),
-            F.transform(F.slice(F.split("text", rule.pattern, -1), F.lit(1), F.size("matches")), F.length).alias("gap"))
-        pieces = matches.select("blob", F.posexplode(pieces).alias("n", "m")).select("blob", "n", "m.*")
-        so_far = Window.partitionBy("blob").orderBy("n")
-        end = F.sum(F.col("gap") + F.col("size")).over(so_far)
-        found.append(pieces.withColumn("end", end).where(F.col("counted") >= rule.least).select(
-            "blob", F.lit(rule.kind).alias("kind"), (F.col("end") - F.col("size")).alias("start"), "end"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def create_ledger(spark: SparkSession, path: str) -> None:
-    """An empty ledger; an existing one stays as it is."""
-    for name, schema in (("scans", SCANS), ("findings", FINDINGS)):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{name}")
+    found = texts.select("blob", "text", *[F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)).alias(f"rule_{k}") for k, rule in enumerate(rules)])
+    lists = []
+    for k, rule in enumerate(rules):
+        name = f"rule_{k}"
+        counted = F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)) if rule.group else F.col(name)
+        gaps = F.slice(F.split("text", rule.pattern, -1), F.lit(1), F.size(name))
+        zipped = F.arrays_zip(_lengths(gaps).alias("gap"), _lengths(F.col(name)).alias("size"), _lengths(counted).alias("counted"))
+        lists.append(F.when(F.size(name) > 0, F.transform(zipped, _numbered(k))).otherwise(F.array().cast(MATCHES)))
+    return found.select("blob", F.concat(*lists).alias("matches"))
 
 
 def update_ledger(versions: DataFrame, path: str, rules: list[Rule]) -> None:
-    """Scan what the ledger at ``path`` does not know yet of the texts in ``versions``."""
-    spark, run, version = versions.sparkSession, uuid.uuid4().hex, rules_version(rules)
+    """Scan what the ledger at ``path`` does not know yet of the texts in ``versions``; a missing ledger is created."""
+    spark, version = versions.sparkSession, rules_version(rules)
+    spark.createDataFrame([], SCANS).write.mode("ignore").parquet(f"{path}/scans")
     known = spark.read.schema(SCANS).parquet(f"{path}/scans").where(F.col("rules") == version).select("blob")
     texts = versions.select(blob("text").alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     unseen = texts.join(known, "blob", "left_anti").dropDuplicates(["blob"])
-    staged = f"{path}/unseen/{run}"
-    unseen.write.parquet(staged)
-    unseen = spark.read.schema("blob string, text string").parquet(staged)
-    scan(unseen, rules).withColumn("run", F.lit(run)).write.mode("append").parquet(f"{path}/findings")
-    unseen.select("blob", F.lit(version).alias("rules"), F.lit(run).alias("run")).write.mode("append").parquet(f"{path}/scans")
+    scan(unseen, rules).select("blob", F.lit(version).alias("rules"), "matches").write.mode("append").parquet(f"{path}/scans")
 
 
 def findings(spark: SparkSession, path: str, rules: list[Rule]) -> DataFrame:
     """(blob, spans) of all blobs with findings: an array of (start, rank, kind, end), in order."""
-    ranks = F.create_map(*[F.lit(x) for n, rule in enumerate(rules) for x in (rule.kind, n)])
-    runs = spark.read.schema(SCANS).parquet(f"{path}/scans").where(F.col("rules") == rules_version(rules)).select("blob", "run").distinct()
-    found = spark.read.schema(FINDINGS).parquet(f"{path}/findings").join(runs, ["blob", "run"], "left_semi")
-    return found.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", ranks[F.col("kind")].alias("rank"), "kind", "end"))).alias("spans"))
+    of_rule = lambda values: F.array(*map(F.lit, values))[F.col("rank")]
+    scanned = spark.read.schema(SCANS).parquet(f"{path}/scans").where((F.col("rules") == rules_version(rules)) & (F.size("matches") > 0))
+    so_far = Window.partitionBy("blob", "rank").orderBy("n")
+    places = scanned.dropDuplicates(["blob"]).select("blob", F.inline("matches")).withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", of_rule([r.kind for r in rules]).alias("kind"), "end")
+    return places.where(F.col("counted") >= of_rule([r.least for r in rules])).groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def scan_versions(versions: DataFrame, path: str, rules: list[Rule] = RULES) -> DataFrame:
     """All rows of ``versions`` with the ``spans`` of secrets in their text (an empty array without any).
 
-    ``path`` is the ledger's folder on storage that all executors share.
+    ``path`` is the ledger's folder on storage that all executors share. A column ``spans`` is replaced.
     """
     spark = versions.sparkSession
-    create_ledger(spark, path)
     update_ledger(versions, path, rules)
     found = findings(spark, path, rules).toDF("_blob", "spans")
     rows = versions.drop("spans").withColumn("_id", blob("text")).drop("text")

@@ -44,6 +44,7 @@ def _labels(name: Column) -> Column:
 def judge(urls: DataFrame, rules: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the deciding one, or null) and ``verdict`` to rows with a column ``url``.
 
+    Columns of these names are replaced.
     ``rules`` has (host, path, verdict) with verdict ``allow`` or ``block``; ``listed`` has (url).
     Only the different lengths of the rules' paths and names are gathered to form the candidates.
     """

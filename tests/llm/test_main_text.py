@@ -60,3 +60,10 @@ def test_deep_and_long_pages():
 def test_column(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>"), (1, None)], "page_id int, html string")
     assert [r[0] for r in pages.select(main_text("html")).collect()] == ["a", ""]
+
+
+def test_split_articles_stay_whole_and_adverts_go():
+    parts = [f"Part {n} of the story goes on for a while by the river." for n in range(3)]
+    advert = '<div class="adsbygoogle">Buy this now, it is cheap.</div>'
+    page = f"<body>{NAV}<div>" + "".join(f"<article><p>{p}</p>{advert}</article>" for p in parts) + f"</div>{FOOT}</body>"
+    assert extract(page) == " ".join(parts)

@@ -22,3 +22,14 @@ def test_discovered_numbers_lead_to_further_contexts(spark):
     texts += [f"Ring Bob via 555.222.{n:04}." for n in range(6)] + ["Ring Bob via 555 333 0001."]
     likes = found(spark, texts)
     assert [likes[n] for n in range(len(texts))] == [[]] * 8 + [["phone_like"]] * 29
+
+
+def test_identifiers_with_letters_are_discovered(spark):
+    texts = [f"Her mail address is ann{n}@mail.example now." for n in range(12)]
+    texts += [f"Her mail address is bob{n} at post dot example now." for n in range(6)]
+    texts += [f"His account at +1 555 100 {n:04} works." for n in range(12)] + [f"His account at XK-{n}204Q works." for n in range(6)]
+    texts += [f"The model A{n}00x is sold out." for n in range(12)]
+    likes = found(spark, texts)
+    assert [likes[n] for n in range(len(texts))] == [[]] * 12 + [["email_like"]] * 6 + [[]] * 12 + [["phone_like"]] * 6 + [[]] * 12
+    [row] = P.find(spark.createDataFrame([(0, texts[12])], "doc_id int, text string"), least_seeds=1).collect()
+    assert row.spans == []
