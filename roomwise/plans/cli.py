@@ -3,13 +3,17 @@
     python -m roomwise.plans.cli fuse    --tables <dir> --out <dir> [--backfill]
     python -m roomwise.plans.cli train   (--data <dir> | --csv <file>) [--save] [--model-dir <dir>]
     python -m roomwise.plans.cli store   --tables <dir> --model-dir <dir> --store <dir> --batch-id N
+    python -m roomwise.plans.cli rebuild --tables <dir> --model-dir <dir> --store <dir> --batch-id N --rejects <dir>
+    python -m roomwise.plans.cli repair  --tables <dir> --model-dir <dir> --store <dir> --batch-id N
     python -m roomwise.plans.cli compact --store <dir> [--feed-log <dir>]
+    python -m roomwise.plans.cli dashboard --store <dir> --tables <dir> --out <dir>
+    python -m roomwise.plans.cli relay   (--polls <dir> | --files <dir>) --work <dir> (--broker <servers> | --topic-dir <dir>) [--once]
     python -m roomwise.plans.cli live    --landing <dir> --tables <dir> --model-dir <dir> --work <dir> [--once]
     python -m roomwise.plans.cli poll    --endpoint <url> --rooms a,b,c --work <dir>
     python -m roomwise.plans.cli thermo  --landing <dir> --work <dir> [--once]
     python -m roomwise.plans.cli feeds   --tables <dir> --out <dir>
     python -m roomwise.plans.cli state   --store <dir> --tables <dir> --out <dir> [--since yyyy-mm-dd]
-    python -m roomwise.plans.cli accounts {import,verify,social} --tables <dir> --out <dir>
+    python -m roomwise.plans.cli accounts {update,import,verify,social} --tables <dir> --out <dir>
 """
 
 from __future__ import annotations
@@ -20,14 +24,18 @@ import logging
 from pyspark.sql import functions as F
 
 from roomwise import schemas as S
-from roomwise.operators import export, fusion, model, quality, store
+from roomwise.operators import export, fusion, model, quality, readings, store
+from roomwise.operators.decode import decode_messages
+from roomwise.plans import upkeep
 from roomwise.session import build_session
 from roomwise.sources import store as minute_store
+from roomwise.sources.batch_log import compacted_upto
+from roomwise.sources.light_devices import POLL_SCHEMA
 from roomwise.sources.tables import read_table, room_registry, sensor_messages
 from roomwise.sources.thermo_files import read_thermo_stream
-from roomwise.sources.topics import read_landed_stream
+from roomwise.sources.topics import broker_sink, landing_sink, read_landed_stream
 from roomwise.sources.training import read_training_csv
-from roomwise.streaming import pipeline
+from roomwise.streaming import pipeline, publish
 
 log = logging.getLogger("roomwise")
 
@@ -64,9 +72,57 @@ def train_job(args) -> None:
         model.save_model(fitted, args.model_dir)
 
 
+def _new_batch(spark, args) -> None:
+    """Refuse a batch number that a compaction covers: readers would never see the batch."""
+    if args.batch_id <= (last := compacted_upto(spark, args.store)):
+        raise SystemExit(f"--batch-id must be above {last}, up to which the store is compacted")
+
+
+def _score(args):
+    fitted = model.load_model(args.model_dir)
+    return lambda rows: model.score_readings(fitted, rows)
+
+
+def rebuild_job(args) -> None:
+    """Write the whole store anew from the topics, device polls and thermostat files, as one batch."""
+    spark = build_session("roomwise-rebuild")
+    _new_batch(spark, args)
+    upkeep.rebuild_store(spark, args.tables, _score(args), args.store, args.rejects, args.batch_id)
+
+
+def repair_job(args) -> None:
+    """Upsert store entries that are missing or outdated because messages came late."""
+    spark = build_session("roomwise-repair")
+    _new_batch(spark, args)
+    registry = room_registry(spark, args.tables)
+    found = readings.counting(readings.message_readings(decode_messages(sensor_messages(spark, args.tables))), registry)
+    log.info("%d entries repaired", upkeep.repair_store(spark, readings.late_repairs(found, registry), _score(args), args.store, args.batch_id))
+
+
+def dashboard_job(args) -> None:
+    """Write what dashboards show from the store as one version."""
+    spark = build_session("roomwise-dashboard")
+    log.info("version %d", upkeep.publish_dashboard(spark, args.store, room_registry(spark, args.tables), args.out))
+
+
+def relay_job(args) -> None:
+    """Forward device polls or thermostat files that land in a folder to their topic; restarts resume."""
+    spark = build_session("roomwise-relay")
+    send = broker_sink(args.broker) if args.broker else landing_sink(args.topic_dir)
+    landed = spark.readStream.option("recursiveFileLookup", "true")
+    if args.polls:
+        rows, relay = landed.schema(POLL_SCHEMA).parquet(args.polls), publish.relay_polls
+    else:
+        landed = landed.schema("path string, modificationTime timestamp, length long, content binary").format("binaryFile")
+        rows = landed.option("pathGlobFilter", "*.csv").load(args.files).withColumnRenamed("modificationTime", "modification_time")
+        relay = publish.relay_files
+    relay(rows, f"{args.work}/sent", send, f"{args.work}/checkpoint", available_now=args.once).awaitTermination()
+
+
 def store_job(args) -> None:
     """Upsert the scored readings of the landed topics as one store batch."""
     spark = build_session("roomwise-store")
+    _new_batch(spark, args)
     fitted = model.load_model(args.model_dir)
     rows = store.store_rows(sensor_messages(spark, args.tables), room_registry(spark, args.tables))
     minute_store.write_batch(spark, args.store, model.score_readings(fitted, rows).select(*S.STORE_COLUMNS),
@@ -135,6 +191,9 @@ def accounts_job(args) -> None:
 
     spark = build_session("roomwise-accounts")
     acc = read_table(spark, args.tables, "accounts")
+    if args.action == "update":
+        log.info("version %d", upkeep.update_accounts(spark, args.tables, args.out))
+        return
     if args.action == "import":
         out = A.import_accounts(acc, read_table(spark, args.tables, "signups"))
     elif args.action == "verify":
@@ -170,6 +229,26 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--store", required=True)
     s.add_argument("--batch-id", type=int, required=True)
     s.set_defaults(fn=store_job)
+    for name, job in (("rebuild", rebuild_job), ("repair", repair_job)):
+        r = sub.add_parser(name)
+        for option in ("--tables", "--model-dir", "--store", *(["--rejects"] if name == "rebuild" else [])):
+            r.add_argument(option, required=True)
+        r.add_argument("--batch-id", type=int, required=True)
+        r.set_defaults(fn=job)
+    d = sub.add_parser("dashboard")
+    for option in ("--store", "--tables", "--out"):
+        d.add_argument(option, required=True)
+    d.set_defaults(fn=dashboard_job)
+    rl = sub.add_parser("relay")
+    landed = rl.add_mutually_exclusive_group(required=True)
+    landed.add_argument("--polls", help="folder of landed poll answers (Parquet)")
+    landed.add_argument("--files", help="folder of dropped thermostat files")
+    target = rl.add_mutually_exclusive_group(required=True)
+    target.add_argument("--broker", help="bootstrap servers of the message broker")
+    target.add_argument("--topic-dir", help="folder that takes the messages as landed records")
+    rl.add_argument("--work", required=True)
+    rl.add_argument("--once", action="store_true")
+    rl.set_defaults(fn=relay_job)
     c = sub.add_parser("compact")
     c.add_argument("--store", required=True)
     c.add_argument("--feed-log")
@@ -205,7 +284,7 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--since", help="first day to read, yyyy-mm-dd")
     st.set_defaults(fn=state_job)
     ac = sub.add_parser("accounts")
-    ac.add_argument("action", choices=["import", "verify", "social"])
+    ac.add_argument("action", choices=["update", "import", "verify", "social"])
     ac.add_argument("--tables", required=True)
     ac.add_argument("--out", required=True)
     ac.set_defaults(fn=accounts_job)

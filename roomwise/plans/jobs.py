@@ -15,11 +15,12 @@ from roomwise import schemas as S
 from roomwise.operators import accounts as A
 from roomwise.operators import analytics, devices, drift, export, fusion, model, quality, readings, store, thermo, usage
 from roomwise.operators.decode import decode_feed, decode_messages
+from roomwise.plans import upkeep
 from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
-from roomwise.sources.batch_log import Writer, exists, files, generations
+from roomwise.sources.batch_log import Writer, generations
 from roomwise.sources.tables import read_table, room_registry, sensor_messages
-from roomwise.sources.versioned import read_version, write_version
+from roomwise.sources.versioned import read_version
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -345,73 +346,31 @@ def vacuum_minute_store(spark: SparkSession, base: str) -> DataFrame:
     """Per day: entries left after a compacted store's replaced files were deleted, and what that freed."""
     writer = _store_in_two_batches(spark, base)
     writer.compact(upto=1)
-    return remove_replaced_files(spark, writer, grace_seconds=0)
-
-
-def remove_replaced_files(spark: SparkSession, writer: Writer, grace_seconds: float) -> DataFrame:
-    """Delete what the writer replaced at least ``grace_seconds`` ago; per day: entries, files and bytes removed, files kept."""
-    removed = saved(spark, files(spark, writer.removable(grace_seconds)).groupBy("date").agg(
-        F.count("*").alias("files_removed"), F.sum("length").alias("bytes_removed")), "removed")
-    writer.remove_replaced(grace_seconds)
-    kept = files(spark, [f"{writer.root}/{kind}" for kind in ("batches", "compacted") if exists(spark, f"{writer.root}/{kind}")])
-    entries = minute_store.read_store(spark, writer.root).groupBy(F.to_date("timestamp").alias("date")).agg(F.count("*").alias("entries"))
-    number = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return entries.join(removed, "date", "left").join(kept.groupBy("date").agg(F.count("*").alias("files_kept")), "date", "left").select(
-        F.col("date").alias("day"), "entries", number("files_removed"), number("bytes_removed"), number("files_kept"))
-
-
-def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write to the shared scratch folder and read again."""
-    path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def _all_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Readings of the topics, the light-device polls and the thermostat files, each with the reason why it does not count."""
-    landed = readings.landed_readings(read_table(spark, base, "light_polls"), read_table(spark, base, "thermo_files"))
-    found = readings.message_readings(decode_messages(_messages(spark, base))).unionByName(landed)
-    return readings.checked(found, room_registry(spark, base))
-
-
-def rebuild_store(spark: SparkSession, base: str, score, root: str, rejects: str, batch_id: int = 0) -> None:
-    """Write the whole store anew from every source as one batch, and readings that do not count to ``rejects``."""
-    found = saved(spark, _all_readings(spark, base), "readings")
-    found.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejects)
-    entries = readings.complete_entries(found.where(F.col("reason").isNull()), room_registry(spark, base))
-    minute_store.write_batch(spark, root, score(entries), batch_id)
+    return upkeep.remove_replaced_files(spark, writer, grace_seconds=0)
 
 
 def rebuild_minute_store(spark: SparkSession, base: str) -> DataFrame:
     """The scored store from the four topics, the light-device polls and the thermostat files still in landing."""
     work = scratch_dir(spark, "rebuilt")
-    rebuild_store(spark, base, _scorer(spark, base), f"{work}/store", f"{work}/rejects")
+    upkeep.rebuild_store(spark, base, _scorer(spark, base), f"{work}/store", f"{work}/rejects")
     return minute_store.read_store(spark, f"{work}/store")
 
 
 def fill_missing_readings(spark: SparkSession, base: str) -> DataFrame:
     """Room-minutes that some feeds missed, completed with the room's values of up to 15 minutes before, and scored."""
-    found = _all_readings(spark, base).where(F.col("reason").isNull()).drop("reason")
+    found = upkeep.all_readings(spark, base).where(F.col("reason").isNull()).drop("reason")
     entries = _scorer(spark, base)(readings.filled_entries(found, room_registry(spark, base)))
     return entries.select(*S.STORE_COLUMNS, "filled")
 
 
-def repair_store(spark: SparkSession, repairs: DataFrame, score, root: str, batch_id: int) -> int:
-    """Upsert those repairs that the written store still lacks; returns how many. A second run finds none and writes nothing."""
-    due = saved(spark, readings.differing(repairs, minute_store.read_store(spark, root)), "repairs")
-    if n := due.count():
-        minute_store.write_batch(spark, root, score(due), batch_id)
-    return n
-
-
 def repair_late_minutes(spark: SparkSession, base: str) -> DataFrame:
     """Store entries missing or outdated because messages came late; a store without those messages is repaired."""
     reg, score = room_registry(spark, base), _scorer(spark, base)
-    found = saved(spark, _message_readings(spark, base), "readings")
-    repairs = saved(spark, readings.late_repairs(found, reg), "late")
+    found = upkeep.saved(spark, _message_readings(spark, base), "readings")
+    repairs = upkeep.saved(spark, readings.late_repairs(found, reg), "late")
     root = scratch_dir(spark, "live-store")
     minute_store.write_batch(spark, root, score(readings.complete_entries(found.where(readings.punctual()), reg)), 0)
-    repair_store(spark, repairs, score, root, 1)
+    upkeep.repair_store(spark, repairs, score, root, 1)
     return repairs
 
 
@@ -419,12 +378,7 @@ def refresh_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Per site: status, newest minutes and counts, refreshed from a written store together with its latest state and history page."""
     root, out = scratch_dir(spark, "minute-store"), scratch_dir(spark, "dashboard")
     minute_store.write_batch(spark, root, _scored_store(spark, base), 0)
-    return read_version(spark, out, "summary", publish_dashboard(spark, root, room_registry(spark, base), out))
-
-
-def publish_dashboard(spark: SparkSession, root: str, registry: DataFrame, out: str) -> int:
-    """Write what dashboards show as one version, all from the store's files of this moment; returns its number."""
-    return write_version(spark, out, usage.dashboard(minute_store.versions(spark, root), registry))
+    return read_version(spark, out, "summary", upkeep.publish_dashboard(spark, root, room_registry(spark, base), out))
 
 
 def room_usage_report(spark: SparkSession, base: str) -> DataFrame:
@@ -436,7 +390,7 @@ def model_input_drift(spark: SparkSession, base: str) -> DataFrame:
     """How far each model feature has moved between the training file and the live readings."""
     training = model.valid_training_rows(_training(spark, base))
     live = model.scorable_split(dedupe_last_write(spark, base)).where(F.col("reason").isNull())
-    return drift.input_drift(saved(spark, drift.feature_values(training, live), "features"))
+    return drift.input_drift(upkeep.saved(spark, drift.feature_values(training, live), "features"))
 
 
 def rescore_minute_store(spark: SparkSession, base: str) -> DataFrame:
@@ -449,7 +403,7 @@ def rescore_minute_store(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_dir(spark, "occupancy-model")
     model.save_model(model.train_classifier(model.valid_training_rows(_training(spark, base))), path)
     rows = minute_store.read_store(spark, root).withColumnRenamed("is_occupied", "before")
-    both = saved(spark, model.score_readings(model.load_model(path), rows), "rescored")
+    both = upkeep.saved(spark, model.score_readings(model.load_model(path), rows), "rescored")
     minute_store.write_batch(spark, root, both.where("before <> is_occupied"), 1)
     return both.groupBy("site_id", "room_id").agg(
         F.count("*").alias("entries"), F.count_if("before").alias("occupied_before"), F.count_if("is_occupied").alias("occupied_after"),
@@ -473,14 +427,8 @@ def import_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 def update_account_table(spark: SparkSession, base: str) -> DataFrame:
     """The account table after registrations, social identities and email verifications, written as one version."""
-    return read_version(spark, *update_accounts(spark, base, scratch_dir(spark, "accounts")))
-
-
-def update_accounts(spark: SparkSession, base: str, out: str) -> tuple[str, str, int]:
-    """Write the updated accounts, refused registrations and conflicting identities to ``out`` as one version."""
-    tables = A.updated_accounts(*[_t(spark, base, name) for name in ("accounts", "signups", "social_logins", "verify_clicks")],
-                                saved=lambda df, purpose: saved(spark, df, purpose))
-    return out, "accounts", write_version(spark, out, tables)
+    out = scratch_dir(spark, "accounts")
+    return read_version(spark, out, "accounts", upkeep.update_accounts(spark, base, out))
 
 
 def apply_verifications(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from roomwise.plans.cli import main
 from roomwise.sources import store as minute_store
 from roomwise.sources.store import SCHEMA
@@ -27,3 +29,22 @@ def test_state_reads_the_written_store(spark, tmp_path):
         main(["state", "--store", str(tmp_path / "store"), "--tables", str(tmp_path), "--out", str(tmp_path / "state"), "--since", since])
         found = {r.site_id: r.status for r in spark.read.parquet(str(tmp_path / "state")).collect()}
         assert found == {"s": expected, "t": "no_data"}
+
+
+def test_relay_store_and_dashboard_commands(spark, sf0001, tmp_path):
+    work = str(tmp_path)
+    (tmp_path / "drops").mkdir()
+    (tmp_path / "drops" / "made-up.csv").write_text(",timestamp,room_id,temperature\n0,2024-01-01T10:00:00,kitchen,68.0\n")
+    main(["relay", "--files", f"{work}/drops", "--work", f"{work}/relay", "--topic-dir", f"{work}/topics", "--once"])
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/topics").first().topic == "temperature"
+
+    main(["train", "--data", sf0001, "--save", "--model-dir", f"{work}/model"])
+    store = ["--tables", sf0001, "--model-dir", f"{work}/model", "--store", f"{work}/store", "--batch-id"]
+    main(["rebuild", *store, "0", "--rejects", f"{work}/rejects"])
+    main(["store", *store, "1"])
+    main(["repair", *store, "2"])
+    main(["compact", "--store", f"{work}/store"])
+    with pytest.raises(SystemExit, match="above 0"):
+        main(["store", *store, "0"])
+    main(["dashboard", "--store", f"{work}/store", "--tables", sf0001, "--out", f"{work}/dashboard"])
+    main(["accounts", "update", "--tables", sf0001, "--out", f"{work}/accounts"])

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from roomwise.operators import accounts, analytics, decode, devices, fusion, model, quality, store
+from roomwise.operators import accounts, analytics, decode, devices, fusion, model, quality, readings, store
 from roomwise.plans import jobs
 
 TABLES = ["accounts", "login_attempts", "reset_requests", "verify_clicks", "session_events", "social_logins",
@@ -50,6 +50,7 @@ CASES = {
     "snapshot_count": store.SNAPSHOT_COUNT_SQL,
     "snapshot_completeness": store.SNAPSHOT_COMPLETENESS_SQL,
     "history_page_summary": store.HISTORY_PAGE_SUMMARY_SQL,
+    "repair_late_minutes": readings.LATE_REPAIRS_SQL,
 }
 
 

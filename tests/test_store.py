@@ -114,3 +114,60 @@ def test_occupancy_sessions_end_at_gaps_and_vacant_minutes(spark):
     out = store.occupancy_sessions(st.withColumn("is_occupied", F.col("is_occupied") & (F.minute("timestamp") != 4))).collect()
     assert sorted((r.start_minute, r.end_minute, r.minutes, r.readings) for r in out) == [
         (M, M + dt.timedelta(minutes=2), 3, 4), (M + dt.timedelta(minutes=60), M + dt.timedelta(minutes=61), 2, 2)]
+
+
+def test_writer_removes_only_what_it_wrote_and_replaced(spark):
+    from roomwise.sources import batch_log
+
+    root = scratch_dir(spark, "store-clean")
+    minute_store.write_batch(spark, root, _store(spark, [("a", 0, ["1", "2"])]), 0)  # an earlier job's batch
+    writer = minute_store.writer(spark, root)
+    for n in (1, 2, 3):
+        writer.write_batch(minute_store.stored(_store(spark, [("a", n, ["1"]), ("a", 0, ["1"])])), n)
+    before = sorted(map(tuple, minute_store.read_store(spark, root).collect()))
+    assert writer.compact() == 2
+    writer.remove_replaced(grace_seconds=60)
+    assert batch_log.numbers(spark, f"{root}/batches", "batch_id") == [0, 1, 2, 3]
+    unused = batch_log.generations(spark, root).where("not in_use").collect()
+    assert {(r.kind, r.upto, r.n_rows) for r in unused} == {("batch", 0, 2), ("batch", 1, 2), ("batch", 2, 2)}
+    writer.remove_replaced(grace_seconds=0)
+    assert batch_log.numbers(spark, f"{root}/batches", "batch_id") == [0, 3]
+    writer.write_batch(minute_store.stored(_store(spark, [("a", 9, ["1"])])), 4)
+    assert writer.compact(upto=4) == 4 and len(writer.removable(0)) == 3
+    writer.remove_replaced(grace_seconds=0)
+    writer.remove_replaced(grace_seconds=0)
+    assert batch_log.numbers(spark, f"{root}/compacted", "upto") == [4]
+    assert len(minute_store.read_store(spark, root).collect()) == len(before) + 1
+
+
+def test_dashboard_shows_one_state_while_a_stream_writes(spark):
+    from roomwise.operators import usage
+    from roomwise.sources.versioned import current_version, read_version, write_version
+
+    root, out = scratch_dir(spark, "store-dash"), scratch_dir(spark, "dash")
+    minute_store.write_batch(spark, root, _store(spark, [("a", m, "1234") for m in range(40)]), 0)
+    views = usage.dashboard(minute_store.versions(spark, root), _registry(spark, ["a", "b"]))
+    minute_store.write_batch(spark, root, _store(spark, [("a", 41, "123")]), 1)
+    first = write_version(spark, out, views)
+    summary = {r.site_id: r for r in read_version(spark, out, "summary").collect()}
+    assert (summary["a"].status, summary["a"].newest, summary["a"].total_records, summary["b"].status) == ("ready", M + dt.timedelta(minutes=39), 40, "no_data")
+    assert {r.timestamp for r in read_version(spark, out, "latest_state").collect()} == {M + dt.timedelta(minutes=39)}
+    page = read_version(spark, out, "history")
+    assert page.count() == 120 and page.agg(F.min("timestamp")).first()[0] == M + dt.timedelta(minutes=10)
+    second = write_version(spark, out, usage.dashboard(minute_store.versions(spark, root), _registry(spark, ["a", "b"])))
+    assert second > first and current_version(spark, out) == second
+    assert read_version(spark, out, "summary").where("site_id = 'a'").first().status == "not_ready"
+    assert read_version(spark, out, "latest_state").count() == 0 and read_version(spark, out, "summary", first).where("status = 'ready'").count() == 1
+
+
+def test_usage_days_follow_the_clock_change(spark):
+    """Clocks in Berlin went forward at 01:00 UTC on 2024-03-31, a day of 23 hours that began at 23:00 UTC."""
+    from roomwise.operators import usage
+
+    start = int((dt.datetime(2024, 3, 30, 22, 58) - M).total_seconds() // 60)
+    st = _store(spark, [("a", start + m, ["1a"]) for m in range(5)] + [("a", start + 2 + 23 * 60 + m, ["1a"]) for m in (-1, 0)])
+    sites = spark.createDataFrame([("a", "Europe/Berlin"), ("b", "europe/berlin")], "site_id string, time_zone string")
+    out = {r.day.isoformat(): (r.minutes, r.sessions, r.longest_session) for r in usage.room_usage(st, sites).collect()}
+    assert out == {"2024-03-30": (2, 1, 2), "2024-03-31": (4, 2, 3), "2024-04-01": (1, 1, 1)}
+    utc = usage.room_usage(st.withColumn("site_id", F.lit("b")), sites).collect()
+    assert {r.day.isoformat() for r in utc} == {"2024-03-30", "2024-03-31"}
