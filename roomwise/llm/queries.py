@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +34,9 @@ def tokenizer_file() -> str:
 def compress_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Write the corpus as range-coded token files, read them back, and describe each document's ids."""
 
-    def checksum(ids: pa.Array) -> pa.Array:
-        values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
-
     path = scratch_dir(spark, "tokens")
     token_files.write_tokens(read_table(spark, base, "documents"), path, tokenizer_file())
-    return token_files.read_tokens(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(checksum, "long")("ids").alias("ids_crc32"))
+    return token_files.token_checksums(spark, path)
 
 
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:

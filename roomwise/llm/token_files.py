@@ -12,6 +12,7 @@ an id stand next to each other in the order of their texts. An empty table gives
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -70,8 +71,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     rows.mapInArrow(_segments(tokenizer, end_id), SCHEMA).write.option("compression", "none").parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) of every document: its ids, and how many ids stand before it in the whole corpus.
+def _placed(spark: SparkSession, path: str) -> DataFrame:
+    """Segments, still compressed, with the number of ids before each in the whole corpus.
 
     Only the sizes of segments are added up over the corpus: within each part, and over the parts.
     """
@@ -81,18 +82,35 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     within = F.coalesce(F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = (files.select("part", "segment", within.alias("within")).join(parts.select("part", before.alias("before")), "part")
               .select("part", "segment", (F.col("within") + F.col("before")).alias("start")))
+    return files.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "blocks")
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                start, docs, lengths, blocks = (c[k] for c in batch.columns)
-                ids = range_coder.decode(blocks.as_py()).view(np.int32)
-                ends = np.append(0, np.cumsum(lengths.values.to_numpy()))
-                for a in range(0, len(docs), 1000):
-                    b = min(a + 1000, len(docs))
-                    lists = pa.ListArray.from_arrays(pa.array((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.array(ids[ends[a] : ends[b]]))
-                    yield pa.RecordBatch.from_arrays([docs.values.slice(a, b - a), pa.array(start.as_py() + ends[a:b]), lists], ["doc_id", "start", "ids"])
-
-    # Segments get their starts while they are still compressed.
-    placed = files.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "blocks")
-    return placed.mapInArrow(documents, "doc_id long, start long, ids array<int>")
+
+def _documents(batches: Iterator[pa.RecordBatch], most: int = 1000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of up to ``most`` documents at a time: doc_ids, how many ids stand before each, all ids, and where each document ends in them."""
+    for batch in batches:
+        for k in range(len(batch)):
+            start, docs, lengths, blocks = (c[k] for c in batch.columns)
+            ids = range_coder.decode(blocks.as_py()).view(np.int32)
+            ends = np.append(0, np.cumsum(lengths.values.to_numpy()))
+            for a in range(0, len(docs), most):
+                b = min(a + most, len(docs))
+                yield docs.values.slice(a, b - a), start.as_py() + ends[a:b], ids[ends[a] : ends[b]], ends[a : b + 1] - ends[a]
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, ids) of every document: its ids, and how many ids stand before it in the whole corpus."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, starts, ids, ends in _documents(batches):
+            yield pa.RecordBatch.from_arrays([docs, pa.array(starts), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], ["doc_id", "start", "ids"])
+
+    return _placed(spark, path).mapInArrow(run, "doc_id long, start long, ids array<int>")
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) of every document, from its ids as read back; the ids stay where they are decoded."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, starts, ids, ends in _documents(batches):
+            sums = [zlib.crc32(ids[a:b].astype("<i4")) for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([docs, pa.array(starts), pa.array(np.diff(ends)), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return _placed(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
