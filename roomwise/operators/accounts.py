@@ -114,9 +114,9 @@ def apply_verifications(accounts: DataFrame, clicks: DataFrame) -> DataFrame:
                     now.alias("verified_now"), F.when(now, F.col("first_use")).alias("verified_at"))
 
 
-def login_outcomes(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each attempt's outcome by the ordered rules, with the matched account id."""
-    a = attempts.select("attempt_id", "credentials_ok", strip_space(F.col("email")).alias("email"))
+def login_outcomes(attempts: DataFrame, accounts: DataFrame, *keep: str) -> DataFrame:
+    """Each attempt's outcome by the ordered rules, with the matched account id and the columns to ``keep``."""
+    a = attempts.select("attempt_id", "credentials_ok", strip_space(F.col("email")).alias("email"), *keep)
     acc = accounts.select(F.col("email").alias("_acc_email"), F.col("id").alias("account_id"),
                           "auth_provider", "is_active", "is_verified")
     j = a.join(acc, a["email"] == acc["_acc_email"], "left")
@@ -129,18 +129,18 @@ def login_outcomes(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(~F.col("is_verified"), "unverified")
         .otherwise("success")
     )
-    return j.select("attempt_id", "account_id", outcome.alias("outcome"))
+    return j.select("attempt_id", "account_id", outcome.alias("outcome"), *keep)
 
 
-def reconcile_social_logins(identities: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each identity matched, in conflict, or new, in (seen_at, identity_id) order.
+def reconcile_social_logins(identities: DataFrame, accounts: DataFrame, *keep: str) -> DataFrame:
+    """Each identity matched, in conflict, or new, in (seen_at, identity_id) order, with the columns to ``keep``.
 
     An email unknown to the account table is created by its first identity; later
     identities with that email compare their provider with the one it was created with.
     """
     acc = accounts.select(F.col("email").alias("_acc_email"), F.col("id").alias("_acc_id"),
                           F.col("auth_provider").alias("_acc_provider"))
-    i = identities.select("identity_id", "provider", "email", F.struct("seen_at", "identity_id").alias("_order"))
+    i = identities.select("identity_id", "provider", "email", F.struct("seen_at", "identity_id").alias("_order"), *keep)
     j = i.join(acc, i["email"] == acc["_acc_email"], "left")
     unknown = j.where(F.col("_acc_id").isNull())
     creators = unknown.groupBy(F.col("email").alias("_new_email")).agg(
@@ -154,7 +154,7 @@ def reconcile_social_logins(identities: DataFrame, accounts: DataFrame) -> DataF
         .when(F.col("provider") == F.col("_new_provider"), "match")
         .otherwise("conflict")
     )
-    return j.select("identity_id", outcome.alias("outcome"), F.col("_acc_id").alias("account_id"))
+    return j.select("identity_id", outcome.alias("outcome"), F.col("_acc_id").alias("account_id"), *keep)
 
 
 def username_base(name: Column) -> Column:
@@ -280,6 +280,34 @@ def active_sessions(events: DataFrame, as_of: Column | None = None) -> DataFrame
                          (issued_at + F.expr(SESSION_LIFETIME)).alias("expires_at"))
 
 
+def account_activity(accounts: DataFrame, attempts: DataFrame, identities: DataFrame, events: DataFrame,
+                     requests: DataFrame) -> DataFrame:
+    """Per account: its last use and how often it was signed in to, refused, and asked to be reset.
+
+    Successful logins, matched social identities and sessions issued or refreshed are use; logouts,
+    failures and reset requests are not. Every source becomes rows of (id, used_at, counts), which one
+    aggregation adds up before they are shuffled, so an account under attack is no hot key.
+    """
+    counts = ["logins", "failed_logins", "social_logins", "sessions", "reset_requests"]
+
+    def rows(source: DataFrame, account: str, used_at: Column, **counted: Column) -> DataFrame:
+        return source.where(F.col(account).isNotNull()).select(
+            F.col(account).alias("id"), used_at.cast("timestamp").alias("used_at"), *[counted.get(c, F.lit(False)).cast("long").alias(c) for c in counts])
+
+    success, refused = F.col("outcome") == "success", F.col("outcome") == "bad_credentials"
+    logins = login_outcomes(attempts, accounts, "attempted_at").where(success | refused)
+    social = reconcile_social_logins(identities, accounts, "seen_at").where(F.col("outcome") == "match")
+    sessions = events.where(F.col("kind").isin("issued", "refreshed")).groupBy("user_id", "session_id").agg(
+        F.max("at").alias("at"), F.max(F.col("kind") == "issued").alias("issued"))
+    used = (rows(logins, "account_id", F.when(success, F.col("attempted_at")), logins=success, failed_logins=refused)
+            .unionByName(rows(social, "account_id", F.col("seen_at"), social_logins=F.lit(True)))
+            .unionByName(rows(sessions, "user_id", F.col("at"), sessions=F.col("issued")))
+            .unionByName(rows(match_reset_requests(requests, accounts), "account_id", F.lit(None), reset_requests=F.lit(True))))
+    total = used.groupBy("id").agg(F.max("used_at").alias("last_used_at"), *[F.sum(c).alias(c) for c in counts])
+    return accounts.select("id", "auth_provider").join(total, "id", "left").select(
+        "id", "auth_provider", "last_used_at", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 def account_listing(accounts: DataFrame) -> DataFrame:
     """Administrator listing; no credential column is ever selected."""
     return accounts.select("id", "username", "email", "auth_provider", "created_at")
@@ -439,3 +467,21 @@ SELECT a.attempt_id, acc.id AS account_id, CASE
     ELSE 'success' END AS outcome
 FROM a LEFT JOIN accounts acc ON acc.email = a.email
 """
+
+ACCOUNT_ACTIVITY_SQL = f"""
+WITH l AS (SELECT o.*, t.attempted_at FROM ({LOGIN_OUTCOMES_SQL}) o JOIN login_attempts t USING (attempt_id)),
+s AS (SELECT o.*, t.seen_at FROM ({RECONCILE_SOCIAL_LOGINS_SQL}) o JOIN social_logins t USING (identity_id) WHERE outcome = 'match'),
+logins AS (
+  SELECT account_id AS id, count(*) FILTER (WHERE outcome = 'success') AS n, count(*) FILTER (WHERE outcome = 'bad_credentials') AS failed,
+         max(attempted_at) FILTER (WHERE outcome = 'success') AS used_at
+  FROM l GROUP BY 1),
+social AS (SELECT account_id AS id, count(*) AS n, max(seen_at) AS used_at FROM s GROUP BY 1),
+sessions AS (
+  SELECT user_id AS id, count(DISTINCT session_id) FILTER (WHERE kind = 'issued') AS n, max("at") AS used_at
+  FROM session_events WHERE kind IN ('issued', 'refreshed') GROUP BY 1),
+resets AS (SELECT account_id AS id, count(*) AS n FROM ({MATCH_RESET_REQUESTS_SQL}) GROUP BY 1)
+SELECT a.id, a.auth_provider, greatest(l.used_at, s.used_at, e.used_at) AS last_used_at, coalesce(l.n, 0) AS logins,
+       coalesce(l.failed, 0) AS failed_logins, coalesce(s.n, 0) AS social_logins, coalesce(e.n, 0) AS sessions, coalesce(r.n, 0) AS reset_requests
+FROM accounts a LEFT JOIN logins l ON l.id = a.id LEFT JOIN social s ON s.id = a.id
+LEFT JOIN sessions e ON e.id = a.id LEFT JOIN resets r ON r.id = a.id
+"""

@@ -9,6 +9,7 @@
     python -m roomwise.plans.cli dashboard --store <dir> --tables <dir> --out <dir>
     python -m roomwise.plans.cli relay   (--polls <dir> | --files <dir>) --work <dir> (--broker <servers> | --topic-dir <dir>) [--once]
     python -m roomwise.plans.cli live    --landing <dir> --tables <dir> --model-dir <dir> --work <dir> [--once]
+    python -m roomwise.plans.cli silences --landing <dir> --tables <dir> --work <dir> [--once]
     python -m roomwise.plans.cli poll    --endpoint <url> --rooms a,b,c --work <dir>
     python -m roomwise.plans.cli thermo  --landing <dir> --work <dir> [--once]
     python -m roomwise.plans.cli feeds   --tables <dir> --out <dir>
@@ -35,7 +36,7 @@ from roomwise.sources.tables import read_table, room_registry, sensor_messages
 from roomwise.sources.thermo_files import read_thermo_stream
 from roomwise.sources.topics import broker_sink, landing_sink, read_landed_stream
 from roomwise.sources.training import read_training_csv
-from roomwise.streaming import pipeline, publish
+from roomwise.streaming import pipeline, publish, silence_alerts
 
 log = logging.getLogger("roomwise")
 
@@ -149,6 +150,14 @@ def live_job(args) -> None:
     q.awaitTermination()
 
 
+def silences_job(args) -> None:
+    """Raise and close alerts for silent feeds while messages land; ``<work>/alerts`` holds them."""
+    spark = build_session("roomwise-silences")
+    w = args.work.rstrip("/")
+    silence_alerts.watch(read_landed_stream(spark, args.landing, args.glob), room_registry(spark, args.tables), f"{w}/runs", f"{w}/alerts",
+                         f"{w}/checkpoint", available_now=args.once).awaitTermination()
+
+
 def poll_job(args) -> None:
     """Poll light devices every minute; land raw answers and forward fresh readings."""
     from roomwise.sources.light_devices import LightDeviceSource
@@ -261,6 +270,12 @@ def main(argv: list[str] | None = None) -> None:
     lv.add_argument("--once", action="store_true")
     lv.add_argument("--glob", default="*.parquet", help="names of landed record files in the landing folder")
     lv.set_defaults(fn=live_job)
+    si = sub.add_parser("silences")
+    for option in ("--landing", "--tables", "--work"):
+        si.add_argument(option, required=True)
+    si.add_argument("--once", action="store_true")
+    si.add_argument("--glob", default="*.parquet", help="names of landed record files in the landing folder")
+    si.set_defaults(fn=silences_job)
     pl = sub.add_parser("poll")
     pl.add_argument("--endpoint", required=True)
     pl.add_argument("--rooms", required=True)

@@ -459,6 +459,10 @@ def active_sessions(spark: SparkSession, base: str) -> DataFrame:
     return A.active_sessions(_t(spark, base, "session_events"))
 
 
+def account_activity(spark: SparkSession, base: str) -> DataFrame:
+    return A.account_activity(*[_t(spark, base, name) for name in ("accounts", "login_attempts", "social_logins", "session_events", "reset_requests")])
+
+
 def account_listing(spark: SparkSession, base: str) -> DataFrame:
     return A.account_listing(_t(spark, base, "accounts"))
 

@@ -22,7 +22,7 @@ from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
 from roomwise.sources.tables import read_table, room_registry
 from roomwise.sources.topics import landing_sink, read_landed_stream
-from roomwise.streaming import pipeline, publish
+from roomwise.streaming import pipeline, publish, silence_alerts
 
 MESSAGES_FILE = "sensor_messages.parquet"
 # State stores of a new query over one landing folder; pass more for a large fleet.
@@ -90,6 +90,14 @@ def stream_complete_minutes(spark: SparkSession, base: str, state_partitions: in
     return spark.read.parquet(f"{work}/minutes")
 
 
+def stream_silent_sensors(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+    """Silences of registered rooms' feeds, as the alerts stand after all landed messages."""
+    work = scratch_dir(spark, "silences")
+    _run(spark, lambda own: silence_alerts.watch(_stream(own, base), room_registry(own, base), f"{work}/runs", f"{work}/alerts",
+                                             f"{work}/checkpoint"), state_partitions)
+    return silence_alerts.read_alerts(spark, f"{work}/alerts")
+
+
 def poll_light_devices(spark: SparkSession, base: str) -> DataFrame:
     """Fresh readings of the recorded device polls as light-topic messages (topic, room_id, value).
 

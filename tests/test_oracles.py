@@ -15,6 +15,7 @@ TABLES = ["accounts", "login_attempts", "reset_requests", "verify_clicks", "sess
 
 CASES = {
     "account_listing": accounts.ACCOUNT_LISTING_SQL,
+    "account_activity": accounts.ACCOUNT_ACTIVITY_SQL,
     "validate_signups": accounts.VALIDATE_SIGNUPS_SQL,
     "login_outcomes": accounts.LOGIN_OUTCOMES_SQL,
     "failed_logins_per_email": accounts.FAILED_LOGINS_PER_EMAIL_SQL,
