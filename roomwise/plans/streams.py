@@ -20,7 +20,7 @@ from roomwise.operators.export import MESSAGE, light_bodies
 from roomwise.plans.jobs import trained_model
 from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
-from roomwise.sources.tables import read_table, room_registry
+from roomwise.sources.tables import read_table, room_registry, stream_table
 from roomwise.sources.topics import landing_sink, read_landed_stream
 from roomwise.streaming import pipeline, publish, silence_alerts
 
@@ -116,7 +116,6 @@ def relay_landing_to_topics(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_dir(spark, "relay")
     send = landing_sink(f"{work}/topics/light"), landing_sink(f"{work}/topics/temperature")
     for table, relay, sink in (("light_polls", publish.relay_polls, send[0]), ("thermo_files", publish.relay_files, send[1])):
-        rows = lambda own, table=table: own.readStream.schema(read_table(own, base, table).schema).option("pathGlobFilter", f"{table}.parquet").parquet(base)
-        _run(spark, lambda own, rows=rows, relay=relay, sink=sink, table=table: relay(
-            rows(own), f"{work}/sent/{table}", sink, f"{work}/checkpoint/{table}", available_now=True), STATE_PARTITIONS)
+        _run(spark, lambda own, relay=relay, sink=sink, table=table: relay(
+            stream_table(own, base, table), f"{work}/sent/{table}", sink, f"{work}/checkpoint/{table}", available_now=True), STATE_PARTITIONS)
     return spark.read.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(f"{work}/sent")
