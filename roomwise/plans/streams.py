@@ -20,18 +20,17 @@ from roomwise.operators.export import MESSAGE, light_bodies
 from roomwise.plans.jobs import trained_model
 from roomwise.session import scratch_dir, use_utc
 from roomwise.sources import store as minute_store
-from roomwise.sources.tables import read_table, room_registry, stream_table
+from roomwise.sources.tables import read_table, room_registry, stream_table, table_path
 from roomwise.sources.topics import landing_sink, read_landed_stream
 from roomwise.streaming import pipeline, publish, silence_alerts
 
-MESSAGES_FILE = "sensor_messages.parquet"
 # State stores of a new query over one landing folder; pass more for a large fleet.
 STATE_PARTITIONS = 8
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_landed_stream(spark, base, MESSAGES_FILE)
+    return read_landed_stream(spark, table_path(base, "sensor_messages"), "*")
 
 
 def _run(spark: SparkSession, start: Callable[[SparkSession], StreamingQuery], state_partitions: int) -> None:

@@ -30,7 +30,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str =
 
 def read_landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed broker records (Parquet files in ``folder`` matching ``file_glob``) as a stream.
+    """Landed broker records (Parquet files in ``folder`` matching ``file_glob``) as a stream; a single file may stand for the folder.
 
     Files are taken oldest first; the checkpoint remembers which files were processed, so
     a restart neither loses nor repeats records.

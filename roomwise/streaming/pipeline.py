@@ -33,6 +33,8 @@ LATENESS = "15 minutes"
 FEED_LOG = ("topic string, timestamp timestamp, room_id string, partition int, offset long, broker_ts timestamp, "
             + ", ".join(f"{m} double" for m in S.ALL_MEASURES) + ", unparsable boolean, corrupt boolean")
 DECODED_COLUMNS = ["topic", "partition", "offset", "timestamp", "room_id", *S.ALL_MEASURES, "corrupt"]
+DECODED = ("topic string, partition int, offset long, timestamp timestamp, room_id string, "
+           + ", ".join(f"{m} double" for m in S.ALL_MEASURES) + ", corrupt boolean")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -41,14 +43,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[st
      .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by a foreachBatch writer, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Rows written by a foreachBatch writer, without the batch column; outputs without any row need the ``schema``."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).drop("batch_id")
 
 
 def read_decoded(spark: SparkSession, path: str) -> DataFrame:
     """The decoded table written by ``ingest`` (columns of DECODED_COLUMNS)."""
-    return read_output(spark, path).select(*DECODED_COLUMNS)
+    return read_output(spark, path, DECODED).select(*DECODED_COLUMNS)
 
 
 def ingest(messages: DataFrame, registry: DataFrame, decoded_path: str, quarantine_path: str,

@@ -24,3 +24,18 @@ def _rows(df, *columns):
 def test_relay_takes_in_folders(spark, sf0001, folders):
     got = _rows(streams.relay_landing_to_topics(spark, folders))
     assert got and got == _rows(streams.relay_landing_to_topics(spark, sf0001))
+
+
+def test_ingest_takes_in_folders(spark, sf0001, folders):
+    got = _rows(streams.stream_ingest_topics(spark, folders))
+    assert len(got) == read_table(spark, sf0001, "sensor_messages").count()
+    assert got == _rows(streams.stream_ingest_topics(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [streams.stream_ingest_topics])
+def test_no_messages_give_no_rows(spark, sf0001, job):
+    base = scratch_dir(spark, "t-empty")
+    for name in TABLES:
+        rows = read_table(spark, sf0001, name)
+        (rows.limit(0) if name == "sensor_messages" else rows).write.parquet(f"{base}/{name}.parquet")
+    assert job(spark, base).count() == 0
