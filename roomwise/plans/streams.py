@@ -18,7 +18,7 @@ from roomwise import schemas as S
 from roomwise.operators import devices
 from roomwise.operators.export import MESSAGE, light_bodies
 from roomwise.plans.jobs import trained_model
-from roomwise.session import scratch_dir, use_utc
+from roomwise.session import DISK_STATE, scratch_dir, use_utc
 from roomwise.sources import store as minute_store
 from roomwise.sources.tables import read_table, room_registry, stream_table, table_path
 from roomwise.sources.topics import landing_sink, read_landed_stream
@@ -38,9 +38,12 @@ def _run(spark: SparkSession, start: Callable[[SparkSession], StreamingQuery], s
 
     A stateful query splits its state into as many stores as the session has shuffle partitions.
     The checkpoint fixes that number at the first start, so it has to fit the state expected later.
+    One batch may hold all that has landed, so the state is kept on local disk and not in the heap.
     """
     own = use_utc(spark.newSession())
     own.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    for name, value in DISK_STATE.items():
+        own.conf.set(name, value)
     query = start(own)
     query.awaitTermination()
     if query.exception() is not None:
@@ -86,7 +89,7 @@ def stream_complete_minutes(spark: SparkSession, base: str, state_partitions: in
     work = scratch_dir(spark, "complete")
     _run(spark, lambda own: pipeline.complete_minutes(pipeline.fused_stream(_stream(own, base)), room_registry(own, base),
                                                   f"{work}/minutes", f"{work}/checkpoint"), state_partitions)
-    return spark.read.parquet(f"{work}/minutes")
+    return spark.read.schema(pipeline.COMPLETE_MINUTES).parquet(f"{work}/minutes")
 
 
 def stream_silent_sensors(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:

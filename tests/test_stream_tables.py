@@ -32,7 +32,12 @@ def test_ingest_takes_in_folders(spark, sf0001, folders):
     assert got == _rows(streams.stream_ingest_topics(spark, sf0001))
 
 
-@pytest.mark.parametrize("job", [streams.stream_ingest_topics])
+def test_complete_minutes_take_in_folders(spark, sf0001, folders):
+    got = _rows(streams.stream_complete_minutes(spark, folders))
+    assert got and got == _rows(streams.stream_complete_minutes(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [streams.stream_ingest_topics, streams.stream_complete_minutes])
 def test_no_messages_give_no_rows(spark, sf0001, job):
     base = scratch_dir(spark, "t-empty")
     for name in TABLES:
