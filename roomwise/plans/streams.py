@@ -71,7 +71,7 @@ def stream_score(spark: SparkSession, base: str, state_partitions: int = STATE_P
     work = scratch_dir(spark, "score")
     _run(spark, lambda own: pipeline.score(pipeline.fused_stream(_stream(own, base)), fitted, f"{work}/scored",
                                        f"{work}/rejects", f"{work}/checkpoint"), state_partitions)
-    return pipeline.read_output(spark, f"{work}/scored")
+    return pipeline.read_output(spark, f"{work}/scored", pipeline.SCORED)
 
 
 def stream_score_and_store(spark: SparkSession, base: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:

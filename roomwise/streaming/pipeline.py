@@ -35,6 +35,7 @@ FEED_LOG = ("topic string, timestamp timestamp, room_id string, partition int, o
 DECODED_COLUMNS = ["topic", "partition", "offset", "timestamp", "room_id", *S.ALL_MEASURES, "corrupt"]
 DECODED = ("topic string, partition int, offset long, timestamp timestamp, room_id string, "
            + ", ".join(f"{m} double" for m in S.ALL_MEASURES) + ", corrupt boolean")
+SCORED = "timestamp timestamp, room_id string, " + ", ".join(f"{c} double" for c in S.FUSED_COLUMNS[2:]) + ", is_occupied boolean"
 COMPLETE_MINUTES = "site_id string, window_start timestamp, room_count int"
 
 

@@ -37,7 +37,13 @@ def test_complete_minutes_take_in_folders(spark, sf0001, folders):
     assert got and got == _rows(streams.stream_complete_minutes(spark, sf0001))
 
 
-@pytest.mark.parametrize("job", [streams.stream_ingest_topics, streams.stream_complete_minutes])
+def test_scores_take_in_folders(spark, sf0001, folders):
+    columns = ("timestamp", "room_id", "co2", "humidity", "humidity_ratio", "light_level", "temperature_in_fahrenheit")
+    got = _rows(streams.stream_score(spark, folders), *columns)
+    assert got and got == _rows(streams.stream_score(spark, sf0001), *columns)
+
+
+@pytest.mark.parametrize("job", [streams.stream_ingest_topics, streams.stream_complete_minutes, streams.stream_score])
 def test_no_messages_give_no_rows(spark, sf0001, job):
     base = scratch_dir(spark, "t-empty")
     for name in TABLES:
