@@ -4,6 +4,7 @@ import pytest
 
 from roomwise.operators.decode import decode_feed, decode_messages
 from roomwise.operators.quality import quarantine_bad_messages
+from roomwise.sources.tables import sensor_messages
 from tests.helpers import messages, record
 
 BASE = {"timestamp": "2024-01-01T10:00:00", "room_id": "kitchen"}
@@ -184,3 +185,9 @@ def test_bodies_are_one_complete_object(spark):
     out = _decode(spark, "co2", [good, nested, good + ' {"x": 1}', good + " junk}", good + "}", "[" + good + "]", good.replace('"', "'"), good + "\n"])
     assert [r.corrupt for r in out] == [False, False, True, True, True, True, True, False]
     assert [r.room_id for r in out] == ["7", "7", None, None, None, None, None, "7"]
+
+
+def test_fields_are_typed_before_the_generator(spark, sf0001):
+    """A generator interprets its expressions row by row, so it should only hand on fields that are ready."""
+    plan = decode_messages(sensor_messages(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline(array(fields#" in plan
