@@ -79,7 +79,8 @@ def train_classifier(train_rows: DataFrame, num_trees: int = NUM_TREES, max_dept
                      seed: int = SEED) -> RandomForestClassificationModel:
     """Fit the random forest on training rows (features by name, label Occupancy)."""
     data = assemble(train_rows, S.TRAINING_FEATURES).select(FEATURES_COL, F.col("Occupancy").cast("double").alias("label"))
-    rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed,
+    # Each row's place in every tree is kept between levels; the trees are the same without.
+    rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed, cacheNodeIds=True,
                                 featuresCol=FEATURES_COL, labelCol="label")
     return rf.fit(data)
 

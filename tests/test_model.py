@@ -49,3 +49,8 @@ def test_scorable_reasons(spark):
             (None, "k", 1.0, float("nan"), 1.0, 1.0, 1.0, 1.0), (None, "k", 1.0, 1.0, 1.0, 1.0, None, 1.0)]
     out = model.scorable_split(spark.createDataFrame(rows, cols)).select("reason").collect()
     assert [r.reason for r in out] == ["missing_room", "missing_feature", "nan_feature", None]
+
+
+def test_forest_keeps_rows_places_between_levels(spark, sf0001):
+    rows = model.valid_training_rows(read_table(spark, sf0001, "occupancy_training"))
+    assert model.train_classifier(rows, num_trees=2, max_depth=2).getCacheNodeIds()
