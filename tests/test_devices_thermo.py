@@ -30,6 +30,8 @@ def test_fresh_readings_and_outcomes(spark):
     df = spark.createDataFrame(rows, "poll_id bigint, room_id string, polled_at timestamp, status_code int, body string")
     fresh = devices.fresh_light_readings(df).collect()
     assert [(r.room_id, r.poll_id, r.light_level) for r in fresh] == [("k", 1, 5.0)]
+    plan = devices.fresh_light_readings(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1  # however many parts of an answer are read
     out = {r.room_id: r for r in devices.device_poll_outcomes(df).collect()}
     assert (out["k"].polls, out["k"].fresh) == (2, 2)
     assert (out["b"].stale, out["b"].empty, out["b"].error, out["b"].timeout) == (1, 1, 1, 1)
