@@ -124,16 +124,19 @@ def filled_entries(readings: DataFrame, registry: DataFrame, minutes: int = FILL
     """Rooms and instants that some feeds missed, completed with the room's last values of up to ``minutes`` before.
 
     ``filled`` names the feeds filled in. A room's readings are worked through in pieces of an hour, each
-    with the last ``minutes`` of the one before, so that one busy room does not fall to one task.
+    with the last ``minutes`` of the one before, so that one busy room does not fall to one task. The
+    window reads the feeds' columns as they are: what it would have to derive from them, Spark works out
+    before the shuffle and sends along.
     """
     rows = readings.groupBy(*S.KEY).agg(*[_last(feed).alias(feed) for feed in S.FEEDS])
     seconds = F.unix_micros("timestamp") / 1_000_000
     own, reach = F.floor(seconds / 3600), F.floor((seconds + 60 * minutes) / 3600)
-    rows = rows.select("*", own.alias("own"), F.explode(F.sequence(own, reach)).alias("piece"))
+    rows = rows.select("*", F.explode(F.sequence(own, reach)).alias("piece"))
     before = Window.partitionBy("room_id", "piece").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    known = {feed: F.last(F.when(F.col(feed).isNotNull(), F.struct("timestamp", F.col(feed).alias("v"))), ignorenulls=True).over(before) for feed in S.FEEDS}
-    rows = rows.select("*", *[column.alias(f"last_{feed}") for feed, column in known.items()]).where(F.col("own") == F.col("piece")).where(~_all(S.FEEDS))
-    recent = {feed: F.when(F.col(f"last_{feed}.timestamp") >= F.col("timestamp") - F.expr(f"INTERVAL {minutes} MINUTES"), F.col(f"last_{feed}.v")) for feed in S.FEEDS}
+    known = [F.last(feed, ignorenulls=True).over(before).alias(f"last_{feed}") for feed in S.FEEDS]
+    since = [F.max(F.when(F.col(feed).isNotNull(), F.col("timestamp"))).over(before).alias(f"since_{feed}") for feed in S.FEEDS]
+    rows = rows.select("*", *known, *since).where(own == F.col("piece")).where(~_all(S.FEEDS))
+    recent = {feed: F.when(F.col(f"since_{feed}") >= F.col("timestamp") - F.expr(f"INTERVAL {minutes} MINUTES"), F.col(f"last_{feed}")) for feed in S.FEEDS}
     filled = F.array_compact(F.array(*[F.when(F.col(feed).isNull(), feed) for feed in S.FEEDS])).alias("filled")
     rows = rows.select(*S.KEY, filled, *[F.coalesce(feed, recent[feed]).alias(feed) for feed in S.FEEDS])
     return _with_site(rows.where(_all(S.FEEDS)), registry, "filled")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from zoneinfo import ZoneInfo, available_timezones
@@ -88,6 +89,29 @@ def test_filled_entries(spark, folder, chosen):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_filling_moves_each_measure_once(spark, folder):
+    """What a window derives from its columns is worked out before its shuffle and sent along, so it derives only times."""
+    reg = room_registry(spark, folder)
+    plan = readings.filled_entries(jobs._message_readings(spark, folder), reg)._jdf.queryExecution().optimizedPlan()
+    derived = re.findall(r" AS _w\d+", plan.toString())
+    measures = re.findall(r"struct\(timestamp, [^)]*\) END AS _w\d+", plan.toString())
+    assert len(derived) == len(S.FEEDS) and not measures
+
+
+def test_filled_values_reach_exactly_fifteen_minutes_and_past_the_hour(spark):
+    """Made-up readings: humidity is missing 15 minutes, and in the other room a second more, after its last value."""
+    at = dt.datetime(2024, 1, 1, 9, 50)
+    rows = []
+    for room, gap in (("near", dt.timedelta(minutes=15)), ("far", dt.timedelta(minutes=15, seconds=1))):
+        rows += [("humidity", at, room, None, 30.0, 0.004, None, None, None), ("humidity", at, None, None, 31.0, 0.004, None, None, None)]
+        rows += [("co2", at + gap, room, 500.0, None, None, None, None, None), ("light", at + gap, room, None, None, None, 7.0, None, None),
+                 ("temperature", at + gap, room, None, None, None, None, 68.0, 20.0)]
+    found = spark.createDataFrame([(*r, (at,)) for r in rows + rows], "topic string, timestamp timestamp, room_id string, "
+                                  + ", ".join(f"{m} double" for m in S.ALL_MEASURES) + ", delivered struct<at: timestamp>")
+    reg = spark.createDataFrame([("near", "a"), ("far", "a")], "room_id string, site_id string")
+    assert [(r.room_id, r.humidity, r.co2, r.filled) for r in readings.filled_entries(found, reg).collect()] == [("near", 30.0, 500.0, ["humidity"])]
+
+
 def test_repairs_make_the_late_store_whole_and_come_once(spark, folder):
     reg = room_registry(spark, folder)
     found = jobs._message_readings(spark, folder)
