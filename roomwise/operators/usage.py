@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, Window
@@ -34,15 +35,18 @@ def room_usage(store: DataFrame, sites: DataFrame) -> DataFrame:
         F.max(F.when(used, F.col("last"))).alias("last_occupied"), F.count("run").alias("sessions"), total(F.max(F.when(used, F.col("n")))).alias("longest_session"))
 
 
-def dashboard(versions: DataFrame, registry: DataFrame, n_rooms: int = N_ROOMS, per_page: int = PER_PAGE) -> dict[str, DataFrame]:
+def dashboard(versions: DataFrame, registry: DataFrame, n_rooms: int = N_ROOMS, per_page: int = PER_PAGE,
+              saved: Callable[[DataFrame, str], DataFrame] = lambda df, purpose: df) -> dict[str, DataFrame]:
     """What a dashboard shows first: ``summary`` of each site, its ``latest_state`` and its ``history`` page, room by room.
 
     ``versions`` are the store's rows with all their versions, as listed at one moment; everything is
     derived from them and so describes the same state. Sites and minutes are counted on the
     key columns alone. Measures are read, and versions resolved, only for the minutes on the page.
+    ``saved`` keeps what several of the tables need, so that it is worked out once. The page read back
+    has a known size, and while it is small the store's rows are picked without a shuffle.
     """
     minute = ["site_id", "timestamp", "date"]
-    minutes = versions.select(*KEY, "date").distinct().groupBy(*minute).agg(F.count("*").cast("int").alias("room_count"))
+    minutes = saved(versions.select(*KEY, "date").distinct().groupBy(*minute).agg(F.count("*").cast("int").alias("room_count")), "minutes")
     complete = F.col("room_count") == n_rooms
     counted = minutes.groupBy("site_id").agg(
         F.max("timestamp").alias("newest"), F.max(F.when(complete, F.col("timestamp"))).alias("newest_complete"),
@@ -54,8 +58,8 @@ def dashboard(versions: DataFrame, registry: DataFrame, n_rooms: int = N_ROOMS,
         F.coalesce(F.col("total_records") > per_page, F.lit(False)).alias("has_more"))
 
     newest_first = Window.partitionBy("site_id").orderBy(F.desc("timestamp"))
-    page = minutes.withColumn("position", F.row_number().over(newest_first)).where(F.col("position") <= per_page)
+    page = saved(minutes.withColumn("position", F.row_number().over(newest_first)).where(F.col("position") <= per_page), "page")
     rows = resolve(versions.join(page.select(*minute), minute, "left_semi")).select(*S.STORE_COLUMNS)
-    history = page.drop("date").join(rows, ["site_id", "timestamp"])
+    history = saved(page.drop("date").join(rows, ["site_id", "timestamp"]), "history")
     latest = history.where((F.col("position") == 1) & complete).drop("position", "room_count")
     return {"summary": summary, "latest_state": latest, "history": history}

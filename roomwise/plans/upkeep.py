@@ -65,7 +65,7 @@ def remove_replaced_files(spark: SparkSession, writer: Writer, grace_seconds: fl
 
 def publish_dashboard(spark: SparkSession, root: str, registry: DataFrame, out: str) -> int:
     """Write what dashboards show as one version, all from the store's files of this moment; returns its number."""
-    return write_version(spark, out, usage.dashboard(minute_store.versions(spark, root), registry))
+    return write_version(spark, out, usage.dashboard(minute_store.versions(spark, root), registry, saved=lambda df, purpose: saved(spark, df, purpose)))
 
 
 def update_accounts(spark: SparkSession, base: str, out: str) -> int:

@@ -160,6 +160,22 @@ def test_dashboard_shows_one_state_while_a_stream_writes(spark):
     assert read_version(spark, out, "latest_state").count() == 0 and read_version(spark, out, "summary", first).where("status = 'ready'").count() == 1
 
 
+def test_dashboard_counts_the_stored_minutes_once(spark):
+    """The tables share what is saved: none of them goes back to the store's rows. Repeated and empty sites included."""
+    from roomwise.operators import usage
+    from roomwise.plans import upkeep
+
+    root = scratch_dir(spark, "store-dash-once")
+    for batch in (0, 1):
+        minute_store.write_batch(spark, root, _store(spark, [("a", m, "1234") for m in range(40)]), batch)
+    versions, reg = minute_store.versions(spark, root), _registry(spark, ["a", "a", "b"])
+    views = usage.dashboard(versions, reg, saved=lambda df, purpose: upkeep.saved(spark, df, purpose))
+    assert all(root not in file for view in views.values() for file in view.inputFiles())
+    plain = usage.dashboard(versions, reg)
+    for name, view in views.items():
+        assert view.count() > 0 and sorted(view.collect()) == sorted(plain[name].select(view.columns).collect())
+
+
 def test_usage_days_follow_the_clock_change(spark):
     """Clocks in Berlin went forward at 01:00 UTC on 2024-03-31, a day of 23 hours that began at 23:00 UTC."""
     from roomwise.operators import usage
