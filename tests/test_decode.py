@@ -1,8 +1,9 @@
 import math
+import re
 
 import pytest
 
-from roomwise.operators.decode import decode_feed, decode_messages
+from roomwise.operators.decode import decode_feed, decode_messages, keyed_readings
 from roomwise.operators.quality import quarantine_bad_messages
 from roomwise.sources.tables import sensor_messages
 from tests.helpers import messages, record
@@ -191,3 +192,11 @@ def test_fields_are_typed_before_the_generator(spark, sf0001):
     """A generator interprets its expressions row by row, so it should only hand on fields that are ready."""
     plan = decode_messages(sensor_messages(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "Generate inline(array(fields#" in plan
+
+
+def test_generated_methods_can_be_compiled(spark, sf0001):
+    """The JVM leaves methods of 8,000 bytes and more to its interpreter, which then runs for every message."""
+    keyed = keyed_readings(decode_messages(sensor_messages(spark, sf0001)))
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(keyed._jdf.queryExecution().executedPlan())
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
